@@ -9,7 +9,18 @@ independent tests of the Spark plans.
 
 from __future__ import annotations
 
-from shelfwise.operators import gold, insights, scenarios, silver, trends
+from shelfwise.operators import (
+    breakdowns,
+    gold,
+    insights,
+    profiling,
+    quality,
+    questions,
+    rankings,
+    scenarios,
+    silver,
+    trends,
+)
 
 
 def with_relations(relations: dict[str, str], body: str) -> str:
@@ -75,7 +86,38 @@ SELECT 'PRICE_HIKE' AS intent,
 FROM hike
 """
 
+PROMOTION_WHAT_IF_SQL = """
+SELECT *, CASE WHEN NOT is_promo THEN CAST(price AS DOUBLE) * (1 - 10 / 100.0) ELSE CAST(price AS DOUBLE) END
+              AS sim_price,
+       CASE WHEN NOT is_promo THEN CAST(units_sold AS DOUBLE) * (1 + 20 / 100.0) ELSE CAST(units_sold AS DOUBLE) END
+              AS sim_units,
+       CASE WHEN NOT is_promo THEN CAST(price AS DOUBLE) * (1 - 10 / 100.0) ELSE CAST(price AS DOUBLE) END
+       * CASE WHEN NOT is_promo THEN CAST(units_sold AS DOUBLE) * (1 + 20 / 100.0) ELSE CAST(units_sold AS DOUBLE) END
+              AS sim_revenue
+FROM silver
+"""
+
+RECONCILE_GOLD_TOTALS_SQL = """
+WITH s AS (SELECT CAST(sum(revenue) AS DECIMAL(38,4)) AS rev, CAST(sum(units_sold) AS DECIMAL(38,4)) AS units,
+                  CAST(count(*) AS DECIMAL(38,4)) AS n FROM silver),
+     m AS (SELECT CAST(sum(total_revenue) AS DECIMAL(38,4)) AS rev, CAST(sum(total_units) AS DECIMAL(38,4)) AS units
+           FROM monthly),
+     p AS (SELECT CAST(sum(n_rows) AS DECIMAL(38,4)) AS n FROM promo),
+     rc AS (SELECT CAST(sum(total_revenue) AS DECIMAL(38,4)) AS rev, CAST(sum(n_rows) AS DECIMAL(38,4)) AS n
+            FROM region_category),
+     c AS (SELECT 'monthly_revenue' AS check_name, coalesce(s.rev, 0) AS expected, coalesce(m.rev, 0) AS observed
+           FROM s, m
+           UNION ALL SELECT 'region_category_revenue', coalesce(s.rev, 0), coalesce(rc.rev, 0) FROM s, rc
+           UNION ALL SELECT 'monthly_units', coalesce(s.units, 0), coalesce(m.units, 0) FROM s, m
+           UNION ALL SELECT 'promo_rows', coalesce(s.n, 0), coalesce(p.n, 0) FROM s, p
+           UNION ALL SELECT 'region_category_rows', coalesce(s.n, 0), coalesce(rc.n, 0) FROM s, rc)
+SELECT check_name, CAST(expected AS DECIMAL(38,4)) AS expected, CAST(observed AS DECIMAL(38,4)) AS observed,
+       expected = observed AS passed
+FROM c
+"""
+
 GROWTH = {**MONTHLY, "growth": trends.SALES_GROWTH_SQL}
+LABELS = {"labels": insights.CLASSIFY_INTENT_SQL}
 UPLIFT = {**PROMO, "uplift": trends.PROMO_UPLIFT_SQL}
 HIKE = {**SILVER, "hike": scenarios.PRICE_HIKE_REVENUE_SQL}
 
@@ -133,4 +175,37 @@ def reference_sql() -> dict[str, str]:
         "scenario_monthly_projection": with_relations(SILVER, scenarios.SCENARIO_MONTHLY_PROJECTION_SQL),
         "price_elasticity_by_category": with_relations(SILVER, scenarios.PRICE_ELASTICITY_BY_CATEGORY_SQL),
         "rejected_rows_by_reason": silver.REJECTED_BY_REASON_SQL,
+        "category_revenue_share": with_relations(SILVER, breakdowns.CATEGORY_REVENUE_SHARE_SQL),
+        "region_category_rollup": with_relations(SILVER, breakdowns.REGION_CATEGORY_ROLLUP_SQL),
+        "seasonality_by_category": with_relations(SILVER, breakdowns.SEASONALITY_BY_CATEGORY_SQL),
+        "promo_uplift_by_category": with_relations(SILVER, breakdowns.PROMO_UPLIFT_BY_CATEGORY_SQL),
+        "group_revenue_anomalies": with_relations(SILVER, breakdowns.GROUP_REVENUE_ANOMALIES_SQL),
+        "promo_holiday_breakdown": with_relations(SILVER, breakdowns.PROMO_HOLIDAY_BREAKDOWN_SQL),
+        "top_skus_by_region": with_relations(SILVER, rankings.TOP_SKUS_BY_REGION_SQL),
+        "top_stores_by_revenue": with_relations(SILVER, rankings.TOP_STORES_BY_REVENUE_SQL),
+        "store_yoy_growth": with_relations(SILVER, rankings.STORE_YOY_GROWTH_SQL),
+        "sku_price_history": with_relations(SILVER, quality.SKU_PRICE_HISTORY_SQL),
+        "promotion_what_if": with_relations(SILVER, PROMOTION_WHAT_IF_SQL),
+        "reconcile_gold_totals": with_relations(
+            {**MONTHLY, "promo": gold.GOLD_PROMO_SQL, "region_category": gold.GOLD_REGION_CATEGORY_SQL},
+            RECONCILE_GOLD_TOTALS_SQL),
+        "profile_volume": profiling.PROFILE_VOLUME_SQL,
+        "profile_dates": profiling.PROFILE_DATES_SQL,
+        "profile_missing": profiling.PROFILE_MISSING_SQL,
+        "profile_distribution": profiling.PROFILE_DISTRIBUTION_SQL,
+        "profile_histogram": profiling.PROFILE_HISTOGRAM_SQL,
+        "sales_by_region": profiling.breakdown_sql("region"),
+        "sales_by_category": profiling.breakdown_sql("category"),
+        "sales_by_store_size": profiling.breakdown_sql("store_size"),
+        "promo_impact": profiling.flag_impact_sql("promo_flag"),
+        "holiday_impact": profiling.flag_impact_sql("holiday_flag"),
+        "duplicate_sales_report": quality.DUPLICATE_SALES_REPORT_SQL,
+        "late_arrivals": quality.LATE_ARRIVALS_SQL,
+        "revenue_mismatch": quality.REVENUE_MISMATCH_SQL,
+        "store_date_gaps": quality.STORE_DATE_GAPS_SQL,
+        "dimension_spellings": quality.DIMENSION_SPELLINGS_SQL,
+        "store_attribute_conflicts": quality.STORE_ATTRIBUTE_CONFLICTS_SQL,
+        "question_intent_mix": with_relations(LABELS, questions.QUESTION_INTENT_MIX_SQL),
+        "intent_rule_review": with_relations(LABELS, questions.INTENT_RULE_REVIEW_SQL),
+        "unanswered_questions": with_relations(LABELS, questions.UNANSWERED_QUESTIONS_SQL),
     }

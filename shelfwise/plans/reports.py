@@ -10,9 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import gold, insights, scenarios, trends
+from shelfwise.operators import (
+    approx,
+    breakdowns,
+    gold,
+    insights,
+    quality,
+    questions,
+    rankings,
+    robust,
+    scenarios,
+    trends,
+)
 from shelfwise.operators.silver import to_silver
-from shelfwise.sources.tables import read_pos_sales, read_questions
+from shelfwise.sources.tables import read_pos_sales, read_questions, read_scenarios
 
 
 def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,3 +176,121 @@ def price_hike_revenue_report(spark: SparkSession, data_dir: str, hike_pct: floa
                               demand_drop_pct: float = 5) -> DataFrame:
     """Mean projected revenue per Silver row under one price hike."""
     return scenarios.price_hike_revenue(silver_of(spark, data_dir), hike_pct, demand_drop_pct)
+
+
+def category_revenue_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of its region's revenue."""
+    return breakdowns.category_revenue_share(silver_of(spark, data_dir))
+
+
+def region_category_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-category totals with region subtotals and a grand total."""
+    return breakdowns.region_category_rollup(silver_of(spark, data_dir))
+
+
+def seasonality_by_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean row revenue per category and month of the year."""
+    return breakdowns.seasonality_by_category(silver_of(spark, data_dir))
+
+
+def promo_uplift_by_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotion uplift in mean units per category."""
+    return breakdowns.promo_uplift_by_category(silver_of(spark, data_dir))
+
+
+def group_revenue_anomalies_report(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """Silver rows above ``factor`` times their region-category mean."""
+    return breakdowns.group_revenue_anomalies(silver_of(spark, data_dir), factor)
+
+
+def promo_holiday_breakdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean units and revenue per promotion and holiday combination."""
+    return breakdowns.promo_holiday_breakdown(silver_of(spark, data_dir))
+
+
+def top_skus_by_region_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The highest-revenue SKUs of each region."""
+    return rankings.top_skus_by_region(silver_of(spark, data_dir), k)
+
+
+def top_stores_by_revenue_report(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The highest-revenue stores of each year."""
+    return rankings.top_stores_by_revenue(silver_of(spark, data_dir), k)
+
+
+def store_yoy_growth_report(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    """Stores ranked by revenue growth into ``year``."""
+    return rankings.store_yoy_growth(silver_of(spark, data_dir), year)
+
+
+def approx_distinct_store_sku_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct store-SKU pairs per month."""
+    return approx.approx_distinct_store_sku(silver_of(spark, data_dir))
+
+
+def approx_revenue_quantiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate revenue percentiles per category."""
+    return approx.approx_revenue_quantiles(silver_of(spark, data_dir))
+
+
+def approx_top_skus_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs with at least one percent of Silver rows."""
+    return approx.approx_top_skus(silver_of(spark, data_dir))
+
+
+def robust_revenue_anomalies_report(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
+    """Anomalies against a mean and spread that exclude the anomalies."""
+    return robust.robust_revenue_anomalies(silver_of(spark, data_dir), k)
+
+
+def sku_price_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days at one price per store and SKU."""
+    return quality.sku_price_history(silver_of(spark, data_dir))
+
+
+def reconcile_gold_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold sums checked against Silver totals."""
+    silver = silver_of(spark, data_dir)
+    return quality.reconcile_gold_totals(silver, gold.gold_monthly(silver), gold.gold_promo(silver),
+                                         gold.gold_region_category(silver))
+
+
+def promotion_what_if_report(spark: SparkSession, data_dir: str, discount_pct: float = 10,
+                             demand_lift_pct: float = 20) -> DataFrame:
+    """Every Silver row projected under one promotion scenario."""
+    return scenarios.promotion_what_if(silver_of(spark, data_dir), discount_pct, demand_lift_pct)
+
+
+def scenario_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected revenue and change for every stored scenario."""
+    return scenarios.scenario_impact(silver_of(spark, data_dir), read_scenarios(spark, data_dir))
+
+
+def scenario_impact_by_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected revenue and change per stored scenario and region."""
+    return scenarios.scenario_impact_by_region(silver_of(spark, data_dir), read_scenarios(spark, data_dir))
+
+
+def scenario_monthly_projection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly projected revenue per stored scenario."""
+    return scenarios.scenario_monthly_projection(silver_of(spark, data_dir), read_scenarios(spark, data_dir))
+
+
+def price_elasticity_by_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Own-price elasticity of demand per category."""
+    return scenarios.price_elasticity_by_category(silver_of(spark, data_dir))
+
+
+def question_intent_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily questions per channel and intent."""
+    return questions.question_intent_mix(read_questions(spark, data_dir))
+
+
+def intent_rule_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword rules against reviewers' intents."""
+    return questions.intent_rule_review(read_questions(spark, data_dir))
+
+
+def unanswered_questions_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions the assistant routes to its help text, grouped by normalised text."""
+    return questions.unanswered_questions(read_questions(spark, data_dir))
