@@ -113,8 +113,8 @@ def rejected_by_reason(rejected: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference for Silver over the ``pos_sales`` view.
-SILVER_SQL = """
+# DuckDB reference for Silver over the ``pos_sales`` view (or another Bronze relation).
+SILVER_TEMPLATE_SQL = """
 SELECT record_id, sale_date, store_id, sku_id,
        trim(region, ' ' || chr(9) || chr(13) || chr(10) || chr(160)) AS region,
        trim(category, ' ' || chr(9) || chr(13) || chr(10) || chr(160)) AS category,
@@ -125,9 +125,10 @@ SELECT record_id, sale_date, store_id, sku_id,
        coalesce(promo_flag = 1, false) AS is_promo,
        CASE WHEN units_sold <> 0 THEN CAST(revenue AS DOUBLE) / CAST(units_sold AS DOUBLE) END
            AS revenue_per_unit
-FROM pos_sales
+FROM {source}
 WHERE sale_date IS NOT NULL AND units_sold >= 0 AND price >= 0 AND revenue >= 0
 """
+SILVER_SQL = SILVER_TEMPLATE_SQL.format(source="pos_sales")
 
 # DuckDB reference: rejected rows by first failing rule.
 REJECTED_BY_REASON_SQL = """

@@ -141,7 +141,19 @@ def _answers(basic: bool) -> str:
 
 def reference_sql() -> dict[str, str]:
     """Job name to DuckDB SQL."""
+    from shelfwise.plans import current_state
+
+    gold_counts = with_relations(
+        {**SILVER, "m": gold.GOLD_MONTHLY_SQL, "p": gold.GOLD_PROMO_SQL, "rc": gold.GOLD_REGION_CATEGORY_SQL},
+        "SELECT 'cpg_sales_gold_monthly' AS table_name, count(*) AS n_rows FROM m "
+        "UNION ALL SELECT 'cpg_sales_gold_promo', count(*) FROM p "
+        "UNION ALL SELECT 'cpg_sales_gold_region_category', count(*) FROM rc")
     return {
+        "build_silver": silver.SILVER_SQL,
+        "build_gold_tables": gold_counts,
+        "upsert_redelivered_sales": with_relations(
+            {"latest": current_state.LATEST_DELIVERIES_SQL},
+            silver.SILVER_TEMPLATE_SQL.format(source="latest")),
         "gold_monthly": with_relations(SILVER, gold.GOLD_MONTHLY_SQL),
         "gold_promo": with_relations(SILVER, gold.GOLD_PROMO_SQL),
         "gold_region_category": with_relations(SILVER, gold.GOLD_REGION_CATEGORY_SQL),

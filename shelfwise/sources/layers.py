@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,12 +33,38 @@ class LayerStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def exists(self, table: str) -> bool:
+    def _in_catalog(self, table: str) -> bool:
         if self.database:
-            return self.spark.catalog.tableExists(table, self.database)
+            return self.spark.catalog.tableExists(f"{self.database}.{table}")
         return self.spark.catalog.tableExists(table)
 
+    def _stored(self, table: str) -> bool:
+        try:
+            self.spark.read.parquet(self.path(table)).schema
+        except AnalysisException:
+            return False
+        return True
+
+    def exists(self, table: str) -> bool:
+        """True when the table is in the catalog or its folder holds a stored table.
+
+        A table written by an earlier session is registered again from its folder.
+        """
+        if self._in_catalog(table):
+            return True
+        if not self._stored(table):
+            return False
+        self.spark.catalog.createTable(self.name(table).replace("`", ""), path=self.path(table),
+                                       source="parquet")
+        try:
+            self.spark.catalog.recoverPartitions(self.name(table))
+        except AnalysisException:
+            pass
+        return True
+
     def read(self, table: str) -> DataFrame:
+        if not self.exists(table):
+            raise AnalysisException(f"table {table} has not been written under {self.root}")
         return self.spark.table(self.name(table))
 
     def write(self, df: DataFrame, table: str, mode: str = "overwrite",
