@@ -142,6 +142,7 @@ def _answers(basic: bool) -> str:
 def reference_sql() -> dict[str, str]:
     """Job name to DuckDB SQL."""
     from shelfwise.plans import current_state
+    from shelfwise.streaming import feed as feed_streams
 
     gold_counts = with_relations(
         {**SILVER, "m": gold.GOLD_MONTHLY_SQL, "p": gold.GOLD_PROMO_SQL, "rc": gold.GOLD_REGION_CATEGORY_SQL},
@@ -150,6 +151,11 @@ def reference_sql() -> dict[str, str]:
         "UNION ALL SELECT 'cpg_sales_gold_region_category', count(*) FROM rc")
     return {
         "build_silver": silver.SILVER_SQL,
+        "stream_sales_to_silver": silver.SILVER_SQL,
+        "stream_monthly_revenue": with_relations(SILVER, gold.GOLD_MONTHLY_SQL),
+        "stream_store_daily_revenue": with_relations(SILVER, feed_streams.STREAM_STORE_DAILY_REVENUE_SQL),
+        "stream_revenue_anomalies": with_relations(SILVER, feed_streams.STREAM_REVENUE_ANOMALIES_SQL),
+        "stream_question_answers": "SELECT DISTINCT * FROM (" + _answers(basic=False) + ")",
         "build_gold_tables": gold_counts,
         "upsert_redelivered_sales": with_relations(
             {"latest": current_state.LATEST_DELIVERIES_SQL},

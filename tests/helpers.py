@@ -55,11 +55,14 @@ def _sort_key(row):
     for v in row:
         n = _norm(v)
         if v is None:
-            key.append((0, ""))
+            key.append((0, Decimal(0), ""))
+        elif n[0] == "n" and n[2] is not None:
+            key.append((1, n[2], ""))
         elif n[0] == "n":
-            key.append((1, f"{n[1]:.6g}"))
+            x = n[1]
+            key.append((1, Decimal(f"{x:.6g}") if math.isfinite(x) else Decimal(0), repr(x)))
         else:
-            key.append((2, repr(n[1])))
+            key.append((2, Decimal(0), repr(n[1])))
     return tuple(key)
 
 
