@@ -6,7 +6,7 @@ is found by narrowing a value window in rounds: an approximate quantile sketch
 (``percentile_approx``, merged across tasks) brackets the wanted rank, two
 counts check that the rank really lies inside the bracket, and the window
 shrinks by a factor of about ``accuracy / 4`` per round.  Once a window holds
-at most ``final_rows`` rows (or a single value) it is ranked exactly.  Every
+at most ``final_rows`` rows it is ranked exactly.  Every
 round is a distributed aggregate over the rows and only a few numbers per
 wanted rank reach the driver, so the method works however many rows there
 are and however often one value repeats.
@@ -25,66 +25,83 @@ from pyspark.sql import functions as F
 @dataclass
 class _Target:
     key: object
-    rank: int              # 0-based rank wanted within its key
-    lo: float = -math.inf  # inclusive value window known to hold the rank
+    rank: int                 # 0-based rank wanted within its key
+    lo: float = -math.inf     # value window known to hold the rank
     hi: float = math.inf
-    below: int = 0         # rows of the key with a value under ``lo``
-    inside: int = 0        # rows of the key inside [lo, hi]
-    margin: float = 2.0    # bracket half-width, in units of 1 / accuracy
+    lo_open: bool = False     # window excludes ``lo`` itself
+    hi_open: bool = False
+    below: int = 0            # rows of the key under the window
+    inside: int = 0           # rows of the key inside the window
+    value: float | None = None
 
 
 def _in_window(t: _Target) -> Column:
+    v = F.col("_v")
     cond = F.col("_key").eqNullSafe(F.lit(t.key))
     if t.lo != -math.inf:
-        cond = cond & (F.col("_v") >= F.lit(t.lo))
+        cond = cond & ((v > F.lit(t.lo)) if t.lo_open else (v >= F.lit(t.lo)))
     if t.hi != math.inf:
-        cond = cond & (F.col("_v") <= F.lit(t.hi))
+        cond = cond & ((v < F.lit(t.hi)) if t.hi_open else (v <= F.lit(t.hi)))
     return cond
 
 
+def _narrow(t: _Target, a: float, b: float, lt_a: int, eq_a: int, lt_b: int, eq_b: int) -> None:
+    """Move the window to the part holding the rank, given counts in the window around [a, b]."""
+    r = t.rank - t.below
+    if r < lt_a:                      # below the bracket
+        t.hi, t.hi_open, t.inside = a, True, lt_a
+    elif r < lt_a + eq_a:             # the bracket's lower value itself
+        t.value = a
+    elif r < lt_b:                    # strictly inside the bracket
+        t.lo, t.lo_open, t.hi, t.hi_open = a, True, b, True
+        t.below, t.inside = t.below + lt_a + eq_a, lt_b - lt_a - eq_a
+    elif r < lt_b + eq_b:             # the bracket's upper value itself
+        t.value = b
+    else:                             # above the bracket
+        t.lo, t.lo_open = b, True
+        t.below, t.inside = t.below + lt_b + eq_b, t.inside - lt_b - eq_b
+
+
 def select_ranks(values: DataFrame, wanted: dict[object, Sequence[int]], counts: dict[object, int],
                  final_rows: int = 100_000, accuracy: int = 10_000) -> dict[tuple[object, int], float]:
     """The value at each wanted 0-based rank of each key.
 
     ``values`` has columns ``_key`` and ``_v`` (double, no nulls); ``counts``
-    gives each key's row count.
+    gives each key's row count.  Each round brackets every open rank with two
+    sketch quantiles, then counts the rows under and at both bracket values:
+    the rank is then either one of the two values or lies in a window that
+    excludes at least one of them, so every round makes progress even when a
+    single value fills most of the column.
     """
+    v = F.col("_v")
     targets = [_Target(key, r, inside=counts[key]) for key, ranks in wanted.items() for r in ranks]
     while True:
-        open_targets = [t for t in targets if t.inside > final_rows and t.lo != t.hi]
+        open_targets = [t for t in targets if t.value is None and t.inside > final_rows]
         if not open_targets:
             break
         brackets = []
         for i, t in enumerate(open_targets):
             rel = (t.rank - t.below) / max(t.inside - 1, 1)
-            step = t.margin / accuracy
+            step = 2.0 / accuracy
             probs = [max(0.0, rel - step), min(1.0, rel + step)]
-            brackets.append(
-                F.percentile_approx(F.when(_in_window(t), F.col("_v")), probs, accuracy).alias(f"b{i}")
-            )
+            brackets.append(F.percentile_approx(F.when(_in_window(t), v), probs, accuracy).alias(f"b{i}"))
         bounds = values.agg(*brackets).first()
         checks = []
         for i, t in enumerate(open_targets):
             a, b = bounds[f"b{i}"]
             win = _in_window(t)
-            checks.append(F.count_if(win & (F.col("_v") < F.lit(a))).alias(f"u{i}"))
-            checks.append(F.count_if(win & (F.col("_v") >= F.lit(a)) & (F.col("_v") <= F.lit(b)))
-                          .alias(f"w{i}"))
+            checks += [
+                F.count_if(win & (v < F.lit(a))).alias(f"la{i}"),
+                F.count_if(win & (v == F.lit(a))).alias(f"ea{i}"),
+                F.count_if(win & (v < F.lit(b))).alias(f"lb{i}"),
+                F.count_if(win & (v == F.lit(b))).alias(f"eb{i}"),
+            ]
         got = values.agg(*checks).first()
         for i, t in enumerate(open_targets):
             a, b = bounds[f"b{i}"]
-            under, within = got[f"u{i}"], got[f"w{i}"]
-            if t.below + under <= t.rank < t.below + under + within:
-                t.lo, t.hi, t.below, t.inside = float(a), float(b), t.below + under, within
-            else:
-                t.margin *= 4  # the sketch missed: try again with a wider bracket
-    exact: dict[tuple[object, int], float] = {}
-    pending = []
-    for i, t in enumerate(targets):
-        if t.lo == t.hi:
-            exact[(t.key, t.rank)] = t.lo
-        else:
-            pending.append((i, t))
+            _narrow(t, float(a), float(b), got[f"la{i}"], got[f"ea{i}"], got[f"lb{i}"], got[f"eb{i}"])
+    exact: dict[tuple[object, int], float] = {(t.key, t.rank): t.value for t in targets if t.value is not None}
+    pending = [(i, t) for i, t in enumerate(targets) if t.value is None]
     if pending:
         parts = None
         for i, t in pending:

@@ -81,8 +81,10 @@ def merge_batch(store: LayerStore, batch: DataFrame, batch_id: str, buckets: int
         _bucketed(merged, buckets).write.mode("overwrite").partitionBy("bucket").parquet(staging)
         staged = spark.read.parquet(staging)
         (staged.select(*state.columns).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").insertInto(store.name(STATE_TABLE)))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+         .parquet(store.path(STATE_TABLE)))
         spark.catalog.refreshTable(store.name(STATE_TABLE))
+        spark.catalog.recoverPartitions(store.name(STATE_TABLE))
     else:
         store.write(incoming, STATE_TABLE, partition_by=("bucket",))
     store.write(spark.createDataFrame([(batch_id,)], "batch_id string"), BATCH_LOG_TABLE, mode="append")
