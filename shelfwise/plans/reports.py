@@ -294,3 +294,24 @@ def intent_rule_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def unanswered_questions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions the assistant routes to its help text, grouped by normalised text."""
     return questions.unanswered_questions(read_questions(spark, data_dir))
+
+
+def revenue_forecast_report(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
+    """Six-month revenue forecast per region."""
+    from shelfwise.operators.forecast import revenue_forecast
+
+    return revenue_forecast(silver_of(spark, data_dir), horizon)
+
+
+def store_segments_report(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Stores grouped into segments by k-means."""
+    from shelfwise.operators.segments import store_segments
+
+    return store_segments(silver_of(spark, data_dir), k)
+
+
+def learned_intent_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every question labelled by a classifier trained on reviewed questions."""
+    from shelfwise.operators.intent_model import learned_intent_classifier
+
+    return learned_intent_classifier(read_questions(spark, data_dir))
