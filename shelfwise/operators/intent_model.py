@@ -4,16 +4,17 @@ Reviewers label about a quarter of the questions by meaning.  A text model
 trained on those labels catches phrasings and languages the keyword rules
 miss ("Would a price rise hurt sales?", questions in Spanish or Chinese).
 Features are hashed word unigrams and character trigrams of the normalised
-question (character n-grams carry over to scripts without spaces), weighted
-by inverse document frequency; the classifier is a multinomial logistic
-regression.  Training and scoring are Spark ML stages, distributed over the
-question table.
+question (character n-grams carry over to scripts without spaces); the
+classifier is multinomial naive Bayes, trained in a single aggregation pass,
+or optionally a multinomial logistic regression over TF-IDF features.
+Training and scoring are Spark ML stages, distributed over the question
+table.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -37,20 +38,37 @@ def labelled_questions(questions: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def train_intent_model(labelled: DataFrame, num_features: int = 1 << 16, reg: float = 0.01) -> PipelineModel:
-    """Fit the feature and classifier stages on ``(question, reviewed_intent)`` rows."""
+def train_intent_model(labelled: DataFrame, method: str = "naive_bayes", num_features: int = 1 << 16,
+                       smoothing: float = 0.5, reg: float = 0.01) -> PipelineModel:
+    """Fit the feature and classifier stages on ``(question, reviewed_intent)`` rows.
+
+    ``naive_bayes`` (the default) is trained by one aggregation pass over the
+    labelled questions; ``logistic`` runs an iterative multinomial logistic
+    regression, a few points more accurate but one pass per iteration.
+    """
     stages = [
         NGram(n=3, inputCol="_chars", outputCol="_trigrams"),
         HashingTF(inputCol="_words", outputCol="_tf_words", numFeatures=num_features),
         HashingTF(inputCol="_trigrams", outputCol="_tf_chars", numFeatures=num_features),
-        IDF(inputCol="_tf_words", outputCol="_idf_words"),
-        IDF(inputCol="_tf_chars", outputCol="_idf_chars"),
         StringIndexer(inputCol="reviewed_intent", outputCol="_label", handleInvalid="keep"),
     ]
-    stages.append(VectorAssembler(inputCols=["_idf_words", "_idf_chars"], outputCol="_features"))
-    stages.append(LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
-                                     regParam=reg, elasticNetParam=0.0, maxIter=50,
-                                     predictionCol="_pred", probabilityCol="_prob"))
+    if method == "naive_bayes":
+        stages += [
+            VectorAssembler(inputCols=["_tf_words", "_tf_chars"], outputCol="_features"),
+            NaiveBayes(featuresCol="_features", labelCol="_label", modelType="multinomial",
+                       smoothing=smoothing, predictionCol="_pred", probabilityCol="_prob"),
+        ]
+    elif method == "logistic":
+        stages += [
+            IDF(inputCol="_tf_words", outputCol="_idf_words"),
+            IDF(inputCol="_tf_chars", outputCol="_idf_chars"),
+            VectorAssembler(inputCols=["_idf_words", "_idf_chars"], outputCol="_features"),
+            LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
+                               regParam=reg, elasticNetParam=0.0, maxIter=50,
+                               predictionCol="_pred", probabilityCol="_prob"),
+        ]
+    else:
+        raise ValueError(f"unknown method {method!r}")
     return Pipeline(stages=stages).fit(_tokens(labelled))
 
 

@@ -63,10 +63,11 @@ def test_segments_are_stable_assignments(spark):
     assert set(FEATURES) <= set(seg.columns)
 
 
-def test_classifier_beats_the_keyword_rules_on_held_out_questions(spark):
+@pytest.mark.parametrize("method", ["naive_bayes", "logistic"])
+def test_classifier_beats_the_keyword_rules_on_held_out_questions(spark, method):
     labelled = intent_model.labelled_questions(read_questions(spark, dataset("sf0.1")))
     held_out = F.pmod(F.xxhash64("question_id"), F.lit(5)) == 0
-    model = intent_model.train_intent_model(labelled.where(~held_out))
+    model = intent_model.train_intent_model(labelled.where(~held_out), method=method)
     test = labelled.where(held_out)
     scored = intent_model.predict_intents(model, test.drop("reviewed_intent")).join(
         test.select("question_id", "reviewed_intent"), "question_id")
