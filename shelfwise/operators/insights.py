@@ -1,10 +1,10 @@
 """One-sentence answers to business questions, and question answering over tables.
 
 The assistant knows three insights: the sales trend, the promotion uplift and
-a price-hike projection.  They are computed from one small aggregate of
-Silver per (year, month, is_promo), so a whole table of questions costs one
-scan of Silver however many questions there are, and the questions are never
-shuffled: the at most three insight rows are broadcast to them.
+a price-hike projection.  All three come from one aggregate of Silver (per
+month, then a single row), so a whole table of questions costs one scan of
+Silver however many questions there are, and the questions are never
+shuffled: the three insight rows are broadcast to them.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from shelfwise.functions.intents import (
     IntentRules,
     intent_of,
 )
-from shelfwise.functions.numbers import fixed_decimal, sentence
-from shelfwise.operators.trends import promo_uplift, sales_growth
+from shelfwise.functions.numbers import fixed_decimal, pct_change, ratio, sentence
 
 # Answer to questions the assistant cannot route, in its two wordings.
 HELP_TEXT = (
@@ -62,36 +61,38 @@ PRICE_TEMPLATE_BASIC = (
 )
 
 
-def insight_base(silver: DataFrame) -> DataFrame:
-    """Revenue, units, rows and shelf value (price x units) per (year, month, is_promo)."""
-    return silver.groupBy("year", "month", "is_promo").agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("units_sold").alias("units"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.col("price") * F.col("units_sold")).alias("shelf_value"),
-    )
-
+def insight_metrics(silver: DataFrame, hike_pct: int = 10, demand_drop_pct: int = 5) -> DataFrame:
+    """One row with every figure the three insights need, from one scan of Silver.
 
-def monthly_revenue_from_base(base: DataFrame) -> DataFrame:
-    return base.groupBy("year", "month").agg(
-        F.sum("revenue").cast("decimal(28,4)").alias("total_revenue")
-    )
-
-
-def promo_means_from_base(base: DataFrame) -> DataFrame:
-    return base.groupBy("is_promo").agg(
-        F.try_divide(F.sum("units").cast("double"), F.sum("n_rows").cast("double"))
-        .alias("avg_units_sold")
+    Silver is reduced to one row per month (with promotion and shelf-value
+    sums) and then to a single row: first and last month revenue with growth
+    and direction, mean units on and off promotion with the uplift, and the
+    mean projected revenue of a price hike.
+    """
+    on, off = F.col("is_promo"), ~F.col("is_promo")
+    months = silver.groupBy("year", "month").agg(
+        F.sum("revenue").cast("decimal(28,4)").alias("revenue"),
+        F.sum(F.when(on, F.col("units_sold"))).alias("promo_units"),
+        F.count_if(on).alias("promo_rows"),
+        F.sum(F.when(off, F.col("units_sold"))).alias("other_units"),
+        F.count_if(off).alias("other_rows"),
+        F.sum(F.col("price") * F.col("units_sold")).alias("shelf_value"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
-
-
-def price_hike_revenue_from_base(base: DataFrame, hike_pct: int = 10,
-                                 demand_drop_pct: int = 5) -> DataFrame:
+    key = F.col("year") * 100 + F.col("month")
     factor = (1 + hike_pct / 100) * (1 - demand_drop_pct / 100)
-    return base.agg(
-        (F.try_divide(F.sum("shelf_value").cast("double"), F.sum("n_rows").cast("double"))
-         * F.lit(factor)).alias("avg_sim_revenue")
+    one = months.agg(
+        F.min_by("revenue", key).alias("first_revenue"),
+        F.max_by("revenue", key).alias("last_revenue"),
+        ratio(F.sum("promo_units"), F.sum("promo_rows")).alias("promo_avg_units"),
+        ratio(F.sum("other_units"), F.sum("other_rows")).alias("non_promo_avg_units"),
+        (ratio(F.sum("shelf_value"), F.sum("n_rows")) * F.lit(factor)).alias("avg_sim_revenue"),
     )
+    growth = pct_change(F.col("last_revenue"), F.col("first_revenue"))
+    return one.withColumn("growth_pct", growth).withColumn(
+        "direction",
+        F.when(F.col("growth_pct") > 0, "positive").when(F.col("growth_pct").isNotNull(), "negative"),
+    ).withColumn("uplift_pct", pct_change(F.col("promo_avg_units"), F.col("non_promo_avg_units")))
 
 
 def trend_insight(growth: DataFrame) -> DataFrame:
@@ -147,20 +148,26 @@ def price_insight_basic(avg_sim: DataFrame) -> DataFrame:
 
 
 def assistant_insights(silver: DataFrame, basic: bool = False) -> DataFrame:
-    """The three insight answers as ``(intent, answer)`` rows, from one Silver aggregate."""
-    base = insight_base(silver)
-    growth = sales_growth(monthly_revenue_from_base(base))
-    uplift = promo_uplift(promo_means_from_base(base))
-    avg_sim = price_hike_revenue_from_base(base)
+    """The three insight answers as ``(intent, answer)`` rows, from one Silver aggregate.
+
+    The answers are built on the single metrics row and exploded into rows,
+    so the plan scans Silver once.
+    """
     if basic:
-        parts = (trend_insight_basic(growth), promo_insight(uplift, basic=True),
-                 price_insight_basic(avg_sim))
+        trend = sentence(TREND_TEMPLATE_BASIC, fixed_decimal("first_revenue", 2),
+                         fixed_decimal("last_revenue", 2), F.col("growth_pct"), F.col("direction"))
+        promo = sentence(PROMO_TEMPLATE_BASIC, F.col("uplift_pct"))
+        price = sentence(PRICE_TEMPLATE_BASIC, F.col("avg_sim_revenue"))
     else:
-        parts = (trend_insight(growth), promo_insight(uplift), price_insight(avg_sim))
-    out = parts[0].select("intent", "answer")
-    for p in parts[1:]:
-        out = out.unionByName(p.select("intent", "answer"))
-    return out
+        trend = sentence(TREND_TEMPLATE, F.col("direction"), F.col("growth_pct"))
+        promo = sentence(PROMO_TEMPLATE, F.col("uplift_pct"))
+        price = sentence(PRICE_TEMPLATE.format(h=10, d=5), F.col("avg_sim_revenue"))
+    rows = F.array(
+        F.struct(F.lit(TREND_ANALYSIS).alias("intent"), trend.alias("answer")),
+        F.struct(F.lit(PROMO_ANALYSIS).alias("intent"), promo.alias("answer")),
+        F.struct(F.lit(PRICE_HIKE).alias("intent"), price.alias("answer")),
+    )
+    return insight_metrics(silver).select(F.inline(rows))
 
 
 def classify_questions(questions: DataFrame, rules: IntentRules = FULL_RULES) -> DataFrame:

@@ -15,18 +15,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import pct_change, ratio
+from shelfwise.session import checkpoint_root
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add the 1-based position of each row in a total order.
 
-    The rows are range-partitioned by a global sort; each sorted partition is
-    numbered locally and shifted by the row counts of the partitions before
-    it.  Only one row per partition (a bounded table, at most the number of
+    The rows are range-partitioned by a global sort and stored; each sorted
+    partition is numbered locally and shifted by the row counts of the
+    partitions before it.  Only one row per partition (a bounded table, at most the number of
     shuffle partitions) is combined in a single task.  ``order`` must break
     all ties so that the numbering is deterministic.
     """
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    # Stored once in the shared checkpoint folder: both the numbering and the
+    # partition sizes read the same sorted partitions, and recomputing a lost
+    # partition cannot change which partition a row is in.
+    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     local = ordered.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )
