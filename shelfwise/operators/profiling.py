@@ -129,11 +129,12 @@ def flag_impact(bronze: DataFrame, flag: str) -> DataFrame:
     )
 
 
-def _melt(df: DataFrame, section: str, item: Column, metrics: Sequence[str]) -> DataFrame:
+def _melt(df: DataFrame, section: str | Column, item: Column, metrics: Sequence[str]) -> DataFrame:
     """Long rows ``(section, item, metric, value)`` from wide metric columns."""
     pairs = ", ".join(f"'{m}', CAST(`{m}` AS DOUBLE)" for m in metrics)
+    section_col = F.lit(section) if isinstance(section, str) else section
     return df.select(
-        F.lit(section).alias("section"), item.cast("string").alias("item"), *metrics
+        section_col.alias("section"), item.cast("string").alias("item"), *metrics
     ).selectExpr("section", "item", f"stack({len(metrics)}, {pairs}) AS (metric, value)")
 
 
@@ -170,11 +171,17 @@ def profile_bronze(bronze: DataFrame, histogram_width: float = 100.0) -> DataFra
         exact_mean("revenue").alias("avg_revenue"),
         F.grouping_id().alias("_gid"),
     )
-    # grouping_id has one bit per grouping column, most significant first, set when not grouped.
+    # grouping_id has one bit per grouping column, most significant first, set
+    # when not grouped.  Sections are labelled by expression rather than by
+    # filtering per section, so the grouping-sets aggregate runs once.
     everything = (1 << len(dims)) - 1
+    section = F.lit(None).cast("string")
+    item = F.lit(None).cast("string")
     for i, d in enumerate(dims):
-        only_d = grouped.where(F.col("_gid") == everything ^ (1 << (len(dims) - 1 - i)))
-        parts.append(_melt(only_d, f"by_{d}", F.col(d), metrics))
+        mine = F.col("_gid") == everything ^ (1 << (len(dims) - 1 - i))
+        section = F.when(mine, F.lit(f"by_{d}")).otherwise(section)
+        item = F.when(mine, F.col(d).cast("string")).otherwise(item)
+    parts.append(_melt(grouped, section, item, metrics))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
