@@ -45,7 +45,15 @@ def latest_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int"))
+    """Add the record's hash bucket and co-locate each bucket in one task for writing.
+
+    The records are already deduplicated by the aggregate before this step,
+    so the repartition moves one row per record and each bucket folder gets
+    its files from a single task.  Choose ``buckets`` so that a bucket holds
+    a few hundred megabytes to a few gigabytes of state.
+    """
+    with_bucket = df.withColumn("bucket", F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int"))
+    return with_bucket.repartition(buckets, "bucket")
 
 
 def current_silver(state: DataFrame) -> DataFrame:

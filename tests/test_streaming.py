@@ -113,6 +113,7 @@ def test_anomaly_ties_across_batches(spark, scratch_dir):
                 Decimal(rev), 0, 0, "f", dt.datetime(2024, 1, 2, 0, 0, ts))
 
     folder = os.path.join(scratch_dir, "ties")
+    # Made-up rows: two share a load time and arrive in different batches.
     batches = [[row(1, 0, "10"), row(2, 1, "10")], [row(3, 1, "100")], [row(4, 2, "100")]]
     sink_alerts, state, ck = (os.path.join(scratch_dir, x) for x in ("a", "s", "c"))
     for i, rows in enumerate(batches):
