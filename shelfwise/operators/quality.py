@@ -168,33 +168,41 @@ def sku_price_history(silver: DataFrame) -> DataFrame:
 
 def reconcile_gold_totals(silver: DataFrame, monthly: DataFrame, promo: DataFrame,
                           region_category: DataFrame) -> DataFrame:
-    """Checks that Gold sums agree with Silver: revenue, units and row counts."""
+    """Checks that Gold sums agree with Silver: revenue, units and row counts.
+
+    Each input is reduced to one row of totals and turned into
+    ``(check_name, expected, observed)`` rows; a final group by check name
+    pairs them.  Every input is scanned once.
+    """
     dec = "decimal(38,4)"
-    s = silver.agg(
-        F.sum("revenue").cast(dec).alias("rev"), F.sum("units_sold").cast(dec).alias("units"),
-        F.count(F.lit(1)).cast(dec).alias("rows"),
-    )
-    m = monthly.agg(F.sum("total_revenue").cast(dec).alias("m_rev"), F.sum("total_units").cast(dec).alias("m_units"))
-    p = promo.agg(F.sum("n_rows").cast(dec).alias("p_rows"))
-    rc = region_category.agg(F.sum("total_revenue").cast(dec).alias("rc_rev"),
-                             F.sum("n_rows").cast(dec).alias("rc_rows"))
+
+    def long(df: DataFrame, side: str, pairs: list[tuple[str, str]]) -> DataFrame:
+        stacked = ", ".join(f"'{name}', CAST({expr} AS DECIMAL(38,4))" for name, expr in pairs)
+        rows = df.selectExpr(f"stack({len(pairs)}, {stacked}) AS (check_name, value)")
+        other = "observed" if side == "expected" else "expected"
+        return rows.select("check_name", F.col("value").alias(side), F.lit(None).cast(dec).alias(other))
+
+    s = silver.agg(F.sum("revenue").alias("rev"), F.sum("units_sold").alias("units"),
+                   F.count(F.lit(1)).alias("n"))
+    m = monthly.agg(F.sum("total_revenue").alias("rev"), F.sum("total_units").alias("units"))
+    p = promo.agg(F.sum("n_rows").alias("n"))
+    rc = region_category.agg(F.sum("total_revenue").alias("rev"), F.sum("n_rows").alias("n"))
+    parts = [
+        long(s, "expected", [("monthly_revenue", "rev"), ("region_category_revenue", "rev"),
+                             ("monthly_units", "units"), ("promo_rows", "n"), ("region_category_rows", "n")]),
+        long(m, "observed", [("monthly_revenue", "rev"), ("monthly_units", "units")]),
+        long(p, "observed", [("promo_rows", "n")]),
+        long(rc, "observed", [("region_category_revenue", "rev"), ("region_category_rows", "n")]),
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
     zero = F.lit(0).cast(dec)
-    checks = (
-        ("monthly_revenue", s.select("rev").scalar(), m.select("m_rev").scalar()),
-        ("region_category_revenue", s.select("rev").scalar(), rc.select("rc_rev").scalar()),
-        ("monthly_units", s.select("units").scalar(), m.select("m_units").scalar()),
-        ("promo_rows", s.select("rows").scalar(), p.select("p_rows").scalar()),
-        ("region_category_rows", s.select("rows").scalar(), rc.select("rc_rows").scalar()),
+    paired = rows.groupBy("check_name").agg(
+        F.coalesce(F.max("expected"), zero).alias("expected"),
+        F.coalesce(F.max("observed"), zero).alias("observed"),
     )
-    spark = silver.sparkSession
-    names = spark.createDataFrame([(c[0],) for c in checks], "check_name string")
-    expected = F.lit(None).cast(dec)
-    observed = F.lit(None).cast(dec)
-    for name, e, o in checks:
-        expected = F.when(F.col("check_name") == name, F.coalesce(e, zero)).otherwise(expected)
-        observed = F.when(F.col("check_name") == name, F.coalesce(o, zero)).otherwise(observed)
-    out = names.select("check_name", expected.alias("expected"), observed.alias("observed"))
-    return out.withColumn("passed", F.coalesce(F.col("expected") == F.col("observed"), F.lit(False)))
+    return paired.withColumn("passed", F.col("expected") == F.col("observed"))
 
 
 # DuckDB references over the ``pos_sales`` view or ``silver``.

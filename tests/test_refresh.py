@@ -83,3 +83,11 @@ def test_current_state_batches_equal_one_merge(spark, scratch_dir):
     merged = current_state.current_sales(store)
     assert merged.count() == merged.select("record_id").distinct().count()
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+
+
+def test_stored_layers_reconcile(spark, scratch_dir):
+    data = dataset("sf0.001")
+    store = _store(spark, scratch_dir, "reconcile")
+    refresh.run_sales_refresh(store, read_pos_sales(spark, data), read_drop_lines(spark, data))
+    checks = refresh.reconcile_layers(store).collect()
+    assert len(checks) == 5 and all(c.passed for c in checks)
