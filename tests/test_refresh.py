@@ -91,3 +91,24 @@ def test_stored_layers_reconcile(spark, scratch_dir):
     refresh.run_sales_refresh(store, read_pos_sales(spark, data), read_drop_lines(spark, data))
     checks = refresh.reconcile_layers(store).collect()
     assert len(checks) == 5 and all(c.passed for c in checks)
+
+
+def test_refresh_from_csv_files(spark, scratch_dir):
+    import csv
+
+    folder = os.path.join(scratch_dir, "inbox")
+    os.makedirs(folder)
+    # A made-up sales file in the drop layout; the last line is malformed.
+    with open(os.path.join(folder, "store_7.csv"), "w", newline="", encoding="utf-8") as fh:
+        w = csv.writer(fh)
+        w.writerow(["sale_date", "store_id", "sku_id", "region", "category", "store_size", "units_sold",
+                    "price", "revenue", "promo_flag", "holiday_flag"])
+        w.writerow(["2024-01-05", 7, 1, "North", "Snacks", "small", 3, "2.00", "6.00", 0, 0])
+        w.writerow(["2024-02-05", 7, 2, "North", "Drinks", "small", 2, "5.00", "9.00", 1, 0])
+        w.writerow(["2024-02-06", 7, 2, "North", "Drinks", "small", "two", "5.00", "10.00", 0, 0])
+    store = _store(spark, scratch_dir, "from_csv")
+    counts = {r.table_name: r.n_rows for r in refresh.refresh_from_csv(store, folder).collect()}
+    assert counts[schema.BRONZE_TABLE] == 2 and counts[schema.SILVER_TABLE] == 2
+    assert counts[schema.GOLD_MONTHLY_TABLE] == 2 and counts[schema.GOLD_PROMO_TABLE] == 2
+    assert store.read(schema.QUARANTINE_TABLE).count() == 1
+    assert all(r.passed for r in store.read(schema.VALIDATION_TABLE).collect())
