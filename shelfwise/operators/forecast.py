@@ -83,3 +83,33 @@ def revenue_forecast(silver: DataFrame, horizon: int = 6) -> DataFrame:
     """Forecast revenue of the ``horizon`` months after the last observed month, per region."""
     history = monthly_region_history(silver)
     return history.groupBy("region").applyInPandas(_fit_and_forecast(horizon), FORECAST_SCHEMA)
+
+
+def forecast_backtest(silver: DataFrame, horizon: int = 6) -> DataFrame:
+    """Forecast error per region on the last ``horizon`` complete months of history.
+
+    Complete months are those with sales on every calendar day of the feed.
+    The model is fitted on the months before the held-out ones, exactly as
+    :func:`revenue_forecast` fits the full history, and its forecasts are set
+    against the actual (full-month) revenue of each held-out month.
+    """
+    history = monthly_region_history(silver).withColumn("_m", F.col("year") * 12 + F.col("month") - 1)
+    days_in_month = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
+    coverage = silver.groupBy("year", "month").agg(F.count_distinct("sale_date").alias("_days"))
+    complete = coverage.where(F.col("_days") == days_in_month).select(
+        (F.col("year") * 12 + F.col("month") - 1).alias("_m")
+    )
+    last_complete = complete.agg(F.max("_m")).scalar()
+    first_held = last_complete - F.lit(horizon - 1)
+    train = history.where(F.col("_m") < first_held).drop("_m")
+    held = history.where((F.col("_m") >= first_held) & (F.col("_m") <= last_complete)).select(
+        "region", "year", "month", F.col("revenue").alias("actual_revenue")
+    )
+    forecast = train.groupBy("region").applyInPandas(_fit_and_forecast(horizon), FORECAST_SCHEMA)
+    joined = held.join(forecast.select("region", "year", "month", "forecast_revenue"),
+                       ["region", "year", "month"], "left")
+    error = F.abs(F.col("forecast_revenue") - F.col("actual_revenue")) / F.abs(F.col("actual_revenue")) * 100
+    return joined.select(
+        "region", "year", "month", "actual_revenue", "forecast_revenue",
+        F.when(F.col("actual_revenue") != 0, error).alias("abs_pct_error"),
+    )

@@ -315,3 +315,17 @@ def learned_intent_classifier_report(spark: SparkSession, data_dir: str) -> Data
     from shelfwise.operators.intent_model import learned_intent_classifier
 
     return learned_intent_classifier(read_questions(spark, data_dir))
+
+
+def forecast_backtest_report(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
+    """Forecast error per region on the last complete months."""
+    from shelfwise.operators.forecast import forecast_backtest
+
+    return forecast_backtest(silver_of(spark, data_dir), horizon)
+
+
+def store_segment_profile_report(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Store count and mean features per store segment."""
+    from shelfwise.operators.segments import store_segment_profile, store_segments
+
+    return store_segment_profile(store_segments(silver_of(spark, data_dir), k))

@@ -76,3 +76,34 @@ def test_classifier_beats_the_keyword_rules_on_held_out_questions(spark, method)
         F.avg((F.col("rule_intent") == F.col("reviewed_intent")).cast("double")).alias("rules"),
     ).first()
     assert acc.model >= 0.85 and acc.model > acc.rules
+
+
+def test_backtest_on_an_exact_seasonal_trend(spark):
+    """Made-up daily history following ln(y) = a + b t + c[month] is backtested with tiny error."""
+    import datetime as dt
+
+    season = [0.0, -0.1, 0.05, 0.2, 0.1, 0.0, -0.2, -0.15, 0.3, 0.25, 0.1, 0.4]
+    rows = []
+    day = dt.date(2020, 1, 1)
+    while day < dt.date(2024, 1, 1):
+        t = (day.year - 2020) * 12 + day.month - 1
+        rows.append((day, "North", math.exp(4.0 + 0.01 * t + season[day.month - 1])))
+        day += dt.timedelta(days=1)
+    silver = spark.createDataFrame(rows, "sale_date date, region string, revenue double") \
+        .withColumn("revenue", F.col("revenue").cast("decimal(18,4)")) \
+        .withColumn("year", F.year("sale_date")).withColumn("month", F.month("sale_date"))
+    from shelfwise.operators.forecast import forecast_backtest
+
+    out = forecast_backtest(silver).orderBy("year", "month").collect()
+    assert [(r.year, r.month) for r in out] == [(2023, m) for m in range(7, 13)]
+    # Full months scale by days in month, which the month effects absorb exactly except in leap years.
+    assert all(r.abs_pct_error < 1.0 for r in out)
+
+
+def test_segment_profile_counts_every_store(spark):
+    from shelfwise.operators.segments import store_segment_profile
+
+    silver = silver_of(spark, dataset("sf0.01"))
+    profile = store_segment_profile(store_segments(silver, k=3)).collect()
+    assert sum(r.n_stores for r in profile) == silver.select("store_id").distinct().count()
+    assert sorted(r.segment for r in profile) == list(range(len(profile)))
