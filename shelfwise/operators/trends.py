@@ -37,7 +37,7 @@ def revenue_anomalies(silver: DataFrame, factor: float = 2.0) -> DataFrame:
     return silver.where(F.col("revenue").cast("double") > threshold)
 
 
-def _period_key(df: DataFrame):
+def _period_key():
     # A numeric key sorts like (year, month) and is null only for a null period.
     return F.col("year") * 100 + F.col("month")
 
@@ -48,7 +48,7 @@ def sales_growth(monthly: DataFrame) -> DataFrame:
     growth_pct = (last - first) / first * 100; direction is 'positive' above 0
     and 'negative' otherwise.  Only the two end months count, however partial.
     """
-    key = _period_key(monthly)
+    key = _period_key()
     ends = monthly.agg(
         F.min_by(F.struct("year", "month", "total_revenue"), key).alias("f"),
         F.max_by(F.struct("year", "month", "total_revenue"), key).alias("l"),
