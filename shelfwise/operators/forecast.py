@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import canonical_value
+from shelfwise.session import checkpoint_root
 
 FORECAST_SCHEMA = (
     "region string, year int, month int, forecast_revenue double, trend_pct_per_month double, "
@@ -93,7 +94,11 @@ def forecast_backtest(silver: DataFrame, horizon: int = 6) -> DataFrame:
     :func:`revenue_forecast` fits the full history, and its forecasts are set
     against the actual (full-month) revenue of each held-out month.
     """
-    history = monthly_region_history(silver).withColumn("_m", F.col("year") * 12 + F.col("month") - 1)
+    checkpoint_root(silver.sparkSession)
+    # One row per region and month, stored once for the training and held-out parts.
+    history = monthly_region_history(silver).withColumn(
+        "_m", F.col("year") * 12 + F.col("month") - 1
+    ).checkpoint(eager=True)
     days_in_month = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
     coverage = silver.groupBy("year", "month").agg(F.count_distinct("sale_date").alias("_days"))
     complete = coverage.where(F.col("_days") == days_in_month).select(
