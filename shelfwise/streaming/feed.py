@@ -146,23 +146,72 @@ def stream_store_daily_revenue(feed: DataFrame, updates_path: str, late_path: st
     return _finish(updates, trigger), _finish(late_rows, trigger)
 
 
-def read_store_daily(spark: SparkSession, updates_path: str) -> DataFrame:
-    """Current daily revenue per store: each key's row from its latest batch."""
-    schema = "store_id bigint, sale_date date, day_revenue decimal(28,4), day_units bigint, n_rows bigint, " \
-             "batch_id bigint"
-    try:
-        updates = spark.read.schema(schema).parquet(updates_path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema).drop("batch_id")
+_DAILY_SCHEMA = ("store_id bigint, sale_date date, day_revenue decimal(28,4), day_units bigint, n_rows bigint, "
+                 "batch_id bigint")
+
+
+def _latest_per_day(updates: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("day_revenue", "day_units", "n_rows"), F.col("batch_id")).alias("_l")
-    return updates.groupBy("store_id", "sale_date").agg(latest).select(
+    return updates.groupBy("store_id", "sale_date").agg(latest, F.max("batch_id").alias("batch_id")).select(
         "store_id", "sale_date",
         F.col("_l.day_revenue").cast("decimal(28,4)").alias("day_revenue"),
         F.col("_l.day_units").cast("long").alias("day_units"),
         F.col("_l.n_rows").cast("long").alias("n_rows"),
+        "batch_id",
     )
 
 
+def _updates_after(spark: SparkSession, updates_path: str, snapshot_path: str | None) -> DataFrame:
+    try:
+        updates = spark.read.schema(_DAILY_SCHEMA).parquet(updates_path)
+    except AnalysisException:
+        updates = spark.createDataFrame([], _DAILY_SCHEMA)
+    if snapshot_path is None:
+        return updates
+    try:
+        snapshot = spark.read.schema(_DAILY_SCHEMA).parquet(snapshot_path)
+    except AnalysisException:
+        return updates
+    # Batch folders up to the snapshot's batch are pruned by partition filter.
+    as_of = snapshot.agg(F.max("batch_id")).scalar()
+    return snapshot.unionByName(updates.where(F.col("batch_id") > as_of))
+
+
+def read_store_daily(spark: SparkSession, updates_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """Current daily revenue per store: each key's row from its latest batch.
+
+    With a snapshot written by :func:`compact_store_daily`, only batch
+    folders newer than the snapshot are read.
+    """
+    return _latest_per_day(_updates_after(spark, updates_path, snapshot_path)).drop("batch_id")
+
+
+def compact_store_daily(spark: SparkSession, updates_path: str, snapshot_path: str) -> DataFrame:
+    """Write the current daily table, with the batch id of each row, as the new snapshot.
+
+    The snapshot replaces the previous one only after it is fully written
+    (a new folder per compaction, named by its batch id), so a reader never
+    sees a half-written snapshot.  Returns the snapshot's scan.
+    """
+    current = _latest_per_day(_updates_after(spark, updates_path, latest_snapshot(spark, snapshot_path)))
+    as_of = current.agg(F.max("batch_id")).first()[0]
+    if as_of is None:
+        return current
+    target = f"{snapshot_path}/as_of={as_of}"
+    current.withColumn("batch_id", F.lit(as_of).cast("bigint")).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def latest_snapshot(spark: SparkSession, snapshot_path: str) -> str | None:
+    """The folder of the newest snapshot under ``snapshot_path``, or None."""
+    try:
+        snaps = spark.read.schema(_DAILY_SCHEMA + ", as_of bigint").parquet(snapshot_path)
+    except AnalysisException:
+        return None
+    latest = snaps.agg(F.max("as_of")).first()[0]
+    return None if latest is None else f"{snapshot_path}/as_of={latest}"
+
+
 def exclusive_running_totals(rows: DataFrame) -> DataFrame:
     """Revenue sum and row count of all rows with a strictly smaller ``loaded_at``, per ``loaded_at``.
 

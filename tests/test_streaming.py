@@ -145,3 +145,25 @@ def test_question_answers_once(spark, scratch_dir):
     want = answer_questions(read_questions(spark, data), silver_of(spark, data)).distinct()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
+
+
+def test_store_daily_compaction(spark, landed_feed, scratch_dir):
+    folder, paths = landed_feed
+    updates, late, ck, snaps = (os.path.join(scratch_dir, x) for x in ("updates", "late", "ck", "snaps"))
+
+    def run():
+        fs.stream_store_daily_revenue(fs.read_feed_stream(spark, folder, max_files_per_trigger=1), updates, late, ck)
+
+    _release(paths[:2])
+    run()
+    fs.compact_store_daily(spark, updates, snaps)
+    _release(paths[2:])
+    run()
+    latest = fs.latest_snapshot(spark, snaps)
+    got = fs.read_store_daily(spark, updates, latest)
+    want = fs.read_store_daily(spark, updates)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    fs.compact_store_daily(spark, updates, snaps)
+    again = fs.read_store_daily(spark, updates, fs.latest_snapshot(spark, snaps))
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
