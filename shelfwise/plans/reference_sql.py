@@ -190,6 +190,7 @@ def reference_sql() -> dict[str, str]:
         "price_hike_revenue": with_relations(SILVER, scenarios.PRICE_HIKE_REVENUE_SQL),
         "scenario_impact": with_relations(SILVER, scenarios.SCENARIO_IMPACT_SQL),
         "scenario_impact_by_region": with_relations(SILVER, scenarios.SCENARIO_IMPACT_BY_REGION_SQL),
+        "scenario_impact_by_category": with_relations(SILVER, scenarios.SCENARIO_IMPACT_BY_CATEGORY_SQL),
         "scenario_monthly_projection": with_relations(SILVER, scenarios.SCENARIO_MONTHLY_PROJECTION_SQL),
         "price_elasticity_by_category": with_relations(SILVER, scenarios.PRICE_ELASTICITY_BY_CATEGORY_SQL),
         "rejected_rows_by_reason": silver.REJECTED_BY_REASON_SQL,

@@ -271,6 +271,11 @@ def scenario_impact_by_region_report(spark: SparkSession, data_dir: str) -> Data
     return scenarios.scenario_impact_by_region(silver_of(spark, data_dir), read_scenarios(spark, data_dir))
 
 
+def scenario_impact_by_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected revenue per stored scenario and category, with demand from category elasticities."""
+    return scenarios.scenario_impact_by_category(silver_of(spark, data_dir), read_scenarios(spark, data_dir))
+
+
 def scenario_monthly_projection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly projected revenue per stored scenario."""
     return scenarios.scenario_monthly_projection(silver_of(spark, data_dir), read_scenarios(spark, data_dir))
