@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.silver import to_silver
-from shelfwise.schema import POS_SALES_COLUMNS
+from shelfwise.schema import BUSINESS_COLUMNS, POS_SALES_COLUMNS
 from shelfwise.sources.layers import LayerStore
 
 STATE_TABLE = "cpg_sales_current_raw"
@@ -99,6 +99,38 @@ def merge_batch(store: LayerStore, batch: DataFrame, batch_id: str, buckets: int
     return True
 
 
+def changed_deliveries(feed: DataFrame) -> DataFrame:
+    """Earlier deliveries of a record whose business values differ from its current version.
+
+    Every delivery meets its record's latest delivery (one row per record_id,
+    reduced map-side), so each row has exactly one partner however often a
+    record is delivered; the join is keyed on record_id and streams the feed.
+    ``changed_columns`` lists, in file order, the business columns whose value
+    differs (nulls compare equal to nulls).  A delivery equal to the current
+    version in every business column is not a change.  Repeated copies of the
+    same earlier delivery are counted in ``n_deliveries``; rows without a
+    record_id belong to no record and are left out.
+    """
+    current = latest_deliveries(feed.where(F.col("record_id").isNotNull()))
+    cur = current.select(
+        "record_id",
+        F.col("loaded_at").alias("current_loaded_at"),
+        *[F.col(c).alias(f"_cur_{c}") for c in BUSINESS_COLUMNS],
+    )
+    changed = F.filter(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_cur_{c}")), F.lit(c)) for c in BUSINESS_COLUMNS]),
+        lambda name: name.isNotNull(),
+    )
+    pairs = feed.join(cur, "record_id").select(
+        "record_id", "loaded_at", "current_loaded_at", changed.alias("changed_columns")
+    )
+    return (
+        pairs.where(F.size("changed_columns") > 0)
+        .groupBy("record_id", "loaded_at", "current_loaded_at", "changed_columns")
+        .agg(F.count(F.lit(1)).alias("n_deliveries"))
+    )
+
+
 def current_sales(store: LayerStore) -> DataFrame:
     """Current Silver from the stored state."""
     return current_silver(store.read(STATE_TABLE))
@@ -119,3 +151,26 @@ def upsert_redelivered_sales_job(spark: SparkSession, data_dir: str) -> DataFram
 
     store = LayerStore(spark)
     return rebuild_current_state(store, read_pos_sales(spark, data_dir))
+
+
+def current_state_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier deliveries that differ from their record's current version, with the changed columns."""
+    from shelfwise.sources.tables import read_pos_sales
+
+    return changed_deliveries(read_pos_sales(spark, data_dir))
+
+
+_CHANGED = ", ".join(
+    f"CASE WHEN p.{c} IS DISTINCT FROM c.{c} THEN '{c}' END" for c in BUSINESS_COLUMNS
+)
+
+# DuckDB reference: every delivery against its record's latest delivery.
+CHANGED_DELIVERIES_SQL = f"""
+WITH d AS (
+  SELECT p.record_id, p.loaded_at, c.loaded_at AS current_loaded_at,
+         list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed_columns
+  FROM pos_sales p JOIN latest c ON p.record_id = c.record_id)
+SELECT record_id, loaded_at, current_loaded_at, changed_columns, count(*) AS n_deliveries
+FROM d WHERE len(changed_columns) > 0
+GROUP BY record_id, loaded_at, current_loaded_at, changed_columns
+"""

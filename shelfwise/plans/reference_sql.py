@@ -157,6 +157,8 @@ def reference_sql() -> dict[str, str]:
         "stream_revenue_anomalies": with_relations(SILVER, feed_streams.STREAM_REVENUE_ANOMALIES_SQL),
         "stream_question_answers": "SELECT DISTINCT * FROM (" + _answers(basic=False) + ")",
         "build_gold_tables": gold_counts,
+        "current_state_changes": with_relations(
+            {"latest": current_state.LATEST_DELIVERIES_SQL}, current_state.CHANGED_DELIVERIES_SQL),
         "upsert_redelivered_sales": with_relations(
             {"latest": current_state.LATEST_DELIVERIES_SQL},
             silver.SILVER_TEMPLATE_SQL.format(source="latest")),
