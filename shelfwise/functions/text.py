@@ -36,3 +36,32 @@ def normalize_question(c: str | Column) -> Column:
     """Lower-case a question, trim it and collapse inner white space runs."""
     collapsed = F.regexp_replace(F.lower(_col(c)), _ANY_SPACE_RUN, " ")
     return F.btrim(collapsed, F.lit(" "))
+
+
+# Unicode scripts told apart by ``writing_script``, checked in this order; kana
+# comes before Han so Japanese text (which mixes both) is labelled Japanese.
+SCRIPTS: tuple[tuple[str, str], ...] = (
+    ("Hangul", "\\p{IsHangul}"),
+    ("Japanese", "[\\p{IsHiragana}\\p{IsKatakana}]"),
+    ("Han", "\\p{IsHan}"),
+    ("Cyrillic", "\\p{IsCyrillic}"),
+    ("Arabic", "\\p{IsArabic}"),
+    ("Hebrew", "\\p{IsHebrew}"),
+    ("Devanagari", "\\p{IsDevanagari}"),
+    ("Thai", "\\p{IsThai}"),
+    ("Greek", "\\p{IsGreek}"),
+    ("Latin", "\\p{IsLatin}"),
+)
+
+
+def writing_script(c: str | Column) -> Column:
+    """The first script of ``SCRIPTS`` with a letter in the text, else 'Other'; null for null text.
+
+    A stand-in for a language label: it separates Chinese from English but not
+    Spanish from English.
+    """
+    text = _col(c)
+    expr = F.when(text.isNull(), F.lit(None).cast("string"))
+    for name, pattern in SCRIPTS:
+        expr = expr.when(text.rlike(pattern), F.lit(name))
+    return expr.otherwise(F.lit("Other"))

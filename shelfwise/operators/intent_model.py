@@ -13,15 +13,17 @@ table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.intents import FULL_RULES, intent_of
-from shelfwise.functions.text import normalize_question
+from shelfwise.functions.text import normalize_question, writing_script
 
 
 def _tokens(questions: DataFrame) -> DataFrame:
@@ -72,13 +74,16 @@ def train_intent_model(labelled: DataFrame, method: str = "naive_bayes", num_fea
     return Pipeline(stages=stages).fit(_tokens(labelled))
 
 
-def predict_intents(model: PipelineModel, questions: DataFrame) -> DataFrame:
-    """Every question with its keyword intent, the learned intent and the model's confidence."""
+def predict_intents(model: PipelineModel, questions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every question with its keyword intent, the learned intent and the model's confidence.
+
+    ``keep`` names further input columns to carry through.
+    """
     indexer = next(s for s in model.stages if hasattr(s, "labels"))
     to_label = IndexToString(inputCol="_pred", outputCol="predicted_intent", labels=indexer.labels)
     scored = model.transform(_tokens(questions).withColumn("reviewed_intent", F.lit(None).cast("string")))
     return to_label.transform(scored).select(
-        "question_id", "question",
+        "question_id", "question", *keep,
         intent_of("question", FULL_RULES).alias("rule_intent"),
         "predicted_intent",
         F.array_max(vector_to_array("_prob")).alias("confidence"),
@@ -89,3 +94,58 @@ def learned_intent_classifier(questions: DataFrame) -> DataFrame:
     """Train on the reviewed questions and label every question."""
     model = train_intent_model(labelled_questions(questions))
     return predict_intents(model, questions)
+
+
+def _hits(label: str) -> Column:
+    """Number of rows whose ``label`` equals the reviewers' intent."""
+    return F.coalesce(F.sum((F.col(label) == F.col("reviewed_intent")).cast("long")), F.lit(0))
+
+
+def intent_model_review(questions: DataFrame, folds: int = 5, num_features: int = 1 << 16,
+                        smoothing: float = 0.5) -> DataFrame:
+    """Held-out accuracy of the learned classifier next to the keyword rules, per script and intent.
+
+    K-fold cross-validation over all reviewed questions: each question gets a
+    fold from a hash of its id and is scored by a naive Bayes model trained
+    on the other folds, so every reviewed question is judged exactly once by
+    a model that never saw it.  Hashed features need no fitting, so they are
+    computed once and persisted; each fold then costs one aggregation pass.
+    The writing script stands in for the question's language.
+    """
+    if folds < 2:
+        raise ValueError("folds must be at least 2")
+    labelled = labelled_questions(questions).withColumn(
+        "_fold", F.pmod(F.xxhash64("question_id"), F.lit(folds))
+    )
+    featurizer = Pipeline(stages=[
+        NGram(n=3, inputCol="_chars", outputCol="_trigrams"),
+        HashingTF(inputCol="_words", outputCol="_tf_words", numFeatures=num_features),
+        HashingTF(inputCol="_trigrams", outputCol="_tf_chars", numFeatures=num_features),
+        StringIndexer(inputCol="reviewed_intent", outputCol="_label"),
+        VectorAssembler(inputCols=["_tf_words", "_tf_chars"], outputCol="_features"),
+    ]).fit(_tokens(labelled))
+    labels = F.array(*[F.lit(x) for x in featurizer.stages[3].labels])
+    features = featurizer.transform(_tokens(labelled)).select(
+        "question_id", "reviewed_intent", "_fold", "_label", "_features",
+        writing_script("question").alias("script"),
+        intent_of("question", FULL_RULES).alias("rule_intent"),
+    ).persist()
+    scored = None
+    for k in range(folds):
+        model = NaiveBayes(featuresCol="_features", labelCol="_label", modelType="multinomial",
+                           smoothing=smoothing, predictionCol="_pred", probabilityCol="_prob",
+                           rawPredictionCol="_raw").fit(features.where(F.col("_fold") != k))
+        part = model.transform(features.where(F.col("_fold") == k)).select(
+            "script", "reviewed_intent", "rule_intent",
+            F.element_at(labels, F.col("_pred").cast("int") + 1).alias("predicted_intent"),
+        )
+        scored = part if scored is None else scored.unionByName(part)
+    review = scored.groupBy("script", "reviewed_intent").agg(
+        F.count(F.lit(1)).alias("n_questions"),
+        _hits("rule_intent").alias("rule_correct"),
+        _hits("predicted_intent").alias("model_correct"),
+    )
+    return review.withColumns({
+        "rule_accuracy": F.col("rule_correct") / F.col("n_questions"),
+        "model_accuracy": F.col("model_correct") / F.col("n_questions"),
+    })

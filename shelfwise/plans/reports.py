@@ -315,6 +315,13 @@ def store_segments_report(spark: SparkSession, data_dir: str, k: int = 4) -> Dat
     return store_segments(silver_of(spark, data_dir), k)
 
 
+def intent_model_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated accuracy of the learned classifier and of the keyword rules per script and intent."""
+    from shelfwise.operators.intent_model import intent_model_review
+
+    return intent_model_review(read_questions(spark, data_dir))
+
+
 def learned_intent_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question labelled by a classifier trained on reviewed questions."""
     from shelfwise.operators.intent_model import learned_intent_classifier

@@ -107,3 +107,29 @@ def test_segment_profile_counts_every_store(spark):
     profile = store_segment_profile(store_segments(silver, k=3)).collect()
     assert sum(r.n_stores for r in profile) == silver.select("store_id").distinct().count()
     assert sorted(r.segment for r in profile) == list(range(len(profile)))
+
+
+def test_writing_script_labels(spark):
+    """Made-up texts in several scripts."""
+    from shelfwise.functions.text import writing_script
+
+    rows = [("销售趋势如何？",), ("売上の傾向は？",), ("매출 추세",), ("Как продажи?",), ("¿Cómo van las ventas?",),
+            ("2024?",), (None,)]
+    got = [r.s for r in spark.createDataFrame(rows, "t string").select(writing_script("t").alias("s")).collect()]
+    assert got == ["Han", "Japanese", "Hangul", "Cyrillic", "Latin", "Other", None]
+
+
+def test_intent_model_review_scores_every_reviewed_question_once(spark):
+    from shelfwise.operators.questions import intent_rule_review
+
+    questions = read_questions(spark, dataset("sf0.01"))
+    review = intent_model.intent_model_review(questions).collect()
+    reviewed = intent_model.labelled_questions(questions).count()
+    assert sum(r.n_questions for r in review) == reviewed
+    confusion = intent_rule_review(questions).collect()
+    assert sum(r.rule_correct for r in review) == sum(
+        r.n_questions for r in confusion if r.reviewed_intent == r.rule_intent)
+    for r in review:
+        assert 0 <= r.rule_correct <= r.n_questions and 0 <= r.model_correct <= r.n_questions
+    model_accuracy = sum(r.model_correct for r in review) / reviewed
+    assert model_accuracy > 0.7
