@@ -107,7 +107,7 @@ def intent_model_review(questions: DataFrame, folds: int = 5, num_features: int
 
     K-fold cross-validation over all reviewed questions: each question gets a
     fold from a hash of its id and is scored by a naive Bayes model trained
-    on the other folds, so every reviewed question is judged exactly once by
+    on the other folds, so every reviewed question is scored exactly once by
     a model that never saw it.  Hashed features need no fitting, so they are
     computed once and persisted; each fold then costs one aggregation pass.
     The writing script stands in for the question's language.
