@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.intents import FULL_RULES, intent_of
 from shelfwise.functions.text import normalize_question, writing_script
+from shelfwise.session import checkpoint_root
 
 
 def _tokens(questions: DataFrame) -> DataFrame:
@@ -109,11 +110,12 @@ def intent_model_review(questions: DataFrame, folds: int = 5, num_features: int
     fold from a hash of its id and is scored by a naive Bayes model trained
     on the other folds, so every reviewed question is scored exactly once by
     a model that never saw it.  Hashed features need no fitting, so they are
-    computed once and persisted; each fold then costs one aggregation pass.
+    computed once and checkpointed; each fold then costs one aggregation pass.
     The writing script stands in for the question's language.
     """
     if folds < 2:
         raise ValueError("folds must be at least 2")
+    checkpoint_root(questions.sparkSession)
     labelled = labelled_questions(questions).withColumn(
         "_fold", F.pmod(F.xxhash64("question_id"), F.lit(folds))
     )
@@ -129,7 +131,7 @@ def intent_model_review(questions: DataFrame, folds: int = 5, num_features: int
         "question_id", "reviewed_intent", "_fold", "_label", "_features",
         writing_script("question").alias("script"),
         intent_of("question", FULL_RULES).alias("rule_intent"),
-    ).persist()
+    ).checkpoint(eager=True)
     scored = None
     for k in range(folds):
         model = NaiveBayes(featuresCol="_features", labelCol="_label", modelType="multinomial",
