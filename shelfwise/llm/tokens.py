@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -11,6 +12,9 @@ import numpy as np
 #: Unicode white space: the characters that end a word for the tokenizers.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
+#: What Python takes for white space and the tokenizers don't.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+
 
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen.
@@ -22,34 +26,41 @@ class WordEncoder:
     ``most_words`` bounds the memory; further words are encoded each time.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 1_500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.pieces = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]").findall
+        self.drops_space = not self.tokenizer.encode(" \n\t", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
         self.most_words = most_words
 
+    def _split(self, text: str) -> list[str]:
+        if self.drops_space and not _SEPARATORS.search(text):
+            return text.split()
+        return self.pieces(text)
+
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Unsigned 32-bit ids of each text, without added special tokens; null texts have none."""
-        texts = [x or "" for x in texts]
-        split = [None if "<|" in x else self.pieces(x) for x in texts]
-        known = self.known
-        new = list({p for own in split if own for p in own if p not in known})
-        ids = [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        fresh = dict(zip(new, ids))
-        if len(known) + len(fresh) <= self.most_words:
-            known.update(fresh)
-            fresh = known
-        else:
-            fresh |= {p: known[p] for own in split if own for p in own if p in known}
-        out = []
-        for text, own in zip(texts, split):
-            if own is None:
-                out.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4"))
-            else:
-                out.append(np.frombuffer(b"".join(map(fresh.__getitem__, own)), dtype="<u4"))
-        return out
+        recall, new, found = self.known.get, {}, []
+        for text in texts:
+            if text and "<|" in text:
+                found.append(([array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()], [], []))
+                continue
+            words = self._split(text or "")
+            ids = list(map(recall, words))
+            gaps = [k for k, x in enumerate(ids) if x is None]
+            missing = [words[k] for k in gaps]
+            new.update(dict.fromkeys(missing))
+            found.append((ids, gaps, missing))
+        encoded = self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False)
+        new = dict(zip(new, [array("I", x.ids).tobytes() for x in encoded]))
+        for ids, gaps, missing in found:
+            for k, word in zip(gaps, missing):
+                ids[k] = new[word]
+        if len(self.known) + len(new) <= self.most_words:
+            self.known.update(new)
+        return [np.frombuffer(b"".join(ids), dtype="<u4") for ids, _, _ in found]
 
 
 @functools.cache
