@@ -114,9 +114,10 @@ def learn_rules(sample: DataFrame, least_precision: float = 0.9, least_covered:
     rows of both labels the list is empty.  Each step is one small aggregate.
     """
     checkpoint_root(sample.sparkSession)
-    rows = sample.where(~base_failed()).select(
-        (F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(3)) == 0).alias("held"),
-        (F.col("quality") == 0).cast("int").alias("bad"), *FEATURES).checkpoint()
+    # The filter comes after the checkpoint: the optimizer would move it, and all measuring, before the choice of the sample.
+    rows = sample.select(
+        base_failed().alias("failed"), (F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(3)) == 0).alias("held"),
+        (F.col("quality") == 0).cast("int").alias("bad"), *FEATURES).checkpoint().where("not failed").drop("failed")
     steps = [(k + 1) / (n_cuts + 1) for k in range(n_cuts)]
     cuts = rows.agg(*[F.percentile(f, F.array(*map(F.lit, steps))).alias(f) for f in FEATURES]).head()
     cuts = {f: sorted(set(cuts[f] or [])) for f in FEATURES}
