@@ -113,7 +113,7 @@ class Packer:
 
 def _pack(path: str, end_id: int, window: int, sentence: float, inside: float, block: int):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(path)
+        coder = encoder(path, 500_000)
         words = coder.tokenizer.get_vocab()
         stops = np.array([i for w, i in words.items() if w.removesuffix("</w>").strip("\"'`)]").endswith((".", "!", "?"))] + [end_id], dtype="<u4")
         packer = Packer(window, stops, TaskContext.get().partitionId() * TASK_RANGE, sentence, inside, block)

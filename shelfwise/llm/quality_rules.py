@@ -118,9 +118,11 @@ def learn_rules(sample: DataFrame, least_precision: float = 0.9, least_covered:
     rows = sample.select(
         base_failed().alias("failed"), (F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(3)) == 0).alias("held"),
         (F.col("quality") == 0).cast("int").alias("bad"), *FEATURES).checkpoint().where("not failed").drop("failed")
-    steps = [(k + 1) / (n_cuts + 1) for k in range(n_cuts)]
+    steps = [k / n_cuts for k in range(n_cuts + 1)]
     cuts = rows.agg(*[F.percentile(f, F.array(*map(F.lit, steps))).alias(f) for f in FEATURES]).head()
-    cuts = {f: sorted(set(cuts[f] or [])) for f in FEATURES}
+    seen = {f: sorted(set(cuts[f] or [])) for f in FEATURES}
+    # Halfway between values that occur, so that a rule keeps its distance from the documents it spares.
+    cuts = {f: [(a + b) / 2 for a, b in zip(seen[f], seen[f][1:])] for f in FEATURES}
     binned = F.array(*[F.struct(
         F.lit(f).alias("feature"),
         sum((F.when(F.col(f) > c, 1).otherwise(0) for c in cuts[f]), F.lit(0)).alias("bin")) for f in FEATURES])

@@ -64,9 +64,9 @@ class WordEncoder:
 
 
 @functools.cache
-def encoder(path: str) -> WordEncoder:
-    """The encoder of a vocabulary file; each Python worker has one, which its tasks share."""
+def encoder(path: str, most_words: int = 1_500_000) -> WordEncoder:
+    """The encoder of a vocabulary file; each Python worker has one, which its tasks share and which stays in memory."""
     import os
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(path)
+    return WordEncoder(path, most_words)
