@@ -105,7 +105,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_
 
 
 def learn_rules(sample: DataFrame, least_precision: float = 0.9, least_covered: int = 5, most_rules: int = 12,
-                most_conditions: int = 4, n_cuts: int = 24) -> list[Rule]:
+                most_conditions: int = 4, n_cuts: int = 60) -> list[Rule]:
     """An ordered list of rules that find low-quality documents.
 
     ``sample`` has ``quality`` and ``FEATURES``.  Two thirds of its rows grow
