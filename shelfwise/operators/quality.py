@@ -141,6 +141,13 @@ def store_attribute_conflicts(feed: DataFrame) -> DataFrame:
     return per_store.where(F.col("n_values") > 1)
 
 
+def day_prices(silver: DataFrame) -> DataFrame:
+    """The most frequent price of each store, SKU and day, the higher one on a tie."""
+    per_price = silver.groupBy("store_id", "sku_id", "sale_date", "price").agg(F.count(F.lit(1)).alias("_n"))
+    best = per_price.groupBy("store_id", "sku_id", "sale_date").agg(F.max(F.struct("_n", "price")).alias("_best"))
+    return best.select("store_id", "sku_id", "sale_date", F.col("_best.price").alias("price"))
+
+
 def sku_price_history(silver: DataFrame) -> DataFrame:
     """Runs of consecutive selling days at one price per (store, SKU).
 
@@ -149,12 +156,7 @@ def sku_price_history(silver: DataFrame) -> DataFrame:
     consecutive days with equal price are grouped by a running count of price
     changes (gaps and islands).
     """
-    per_price = silver.groupBy("store_id", "sku_id", "sale_date", "price").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    per_day = per_price.groupBy("store_id", "sku_id", "sale_date").agg(
-        F.max(F.struct("_n", "price")).alias("_best")
-    ).select("store_id", "sku_id", "sale_date", F.col("_best.price").alias("price"))
+    per_day = day_prices(silver)
     w = Window.partitionBy("store_id", "sku_id").orderBy("sale_date")
     changed = F.coalesce(F.lag("price").over(w) != F.col("price"), F.lit(True)).cast("int")
     runs = per_day.withColumn("_run", F.sum(changed).over(w.rowsBetween(Window.unboundedPreceding, 0)))

@@ -4,16 +4,14 @@ The feed re-delivers records, sometimes corrected.  The current state keeps,
 per record_id, the row with the greatest ``loaded_at`` (a fixed order of the
 remaining columns breaks exact ties), *before* cleaning: a record whose
 latest delivery fails Silver's rules is absent from the current Silver view,
-and no earlier version comes back.  Keeping the latest raw row also makes the
-merge idempotent and order-free: merging a batch twice, or merging the feed
-in batches, gives the same table as one merge of everything.
-
-Without a table format that supports MERGE, the state is a Parquet table
-partitioned into hash buckets of record_id.  A batch rewrites only the
-buckets it touches: the merged buckets are written to a staging folder, then
-swapped in with a dynamic partition overwrite.  A log of merged batch ids
-lets a restarted job skip what is already merged; repeating a batch whose
-log entry was lost is harmless.
+and no earlier version comes back.
+
+Merging a batch appends the latest delivery of each of its records, so a small
+batch never rewrites the table and is written by as many tasks as it needs.  Readers
+take the latest delivery among all batches, which makes merging free of
+order and harmless to repeat.  ``compact_current_state`` reduces the table to one row
+per record now and then.  A log of merged batches lets a restarted job go on
+after the last one.
 """
 
 from __future__ import annotations
@@ -27,7 +25,6 @@ from shelfwise.sources.layers import LayerStore
 
 STATE_TABLE = "cpg_sales_current_raw"
 BATCH_LOG_TABLE = "cpg_sales_current_batches"
-BUCKETS = 64
 
 
 def latest_deliveries(rows: DataFrame) -> DataFrame:
@@ -44,61 +41,37 @@ def latest_deliveries(rows: DataFrame) -> DataFrame:
     ).select(*POS_SALES_COLUMNS)
 
 
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    """Add the record's hash bucket and co-locate each bucket in one task for writing.
-
-    The records are already deduplicated by the aggregate before this step,
-    so the repartition moves one row per record and each bucket folder gets
-    its files from a single task.  Choose ``buckets`` so that a bucket holds
-    a few hundred megabytes to a few gigabytes of state.
-    """
-    with_bucket = df.withColumn("bucket", F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int"))
-    return with_bucket.repartition(buckets, "bucket")
-
-
 def current_silver(state: DataFrame) -> DataFrame:
     """Silver rows of the current state: cleaned latest deliveries, one per record."""
     return to_silver(state.select(*POS_SALES_COLUMNS))
 
 
-def rebuild_current_state(store: LayerStore, feed: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Replace the state with one merge of the whole feed; return current Silver."""
-    state = _bucketed(latest_deliveries(feed.select(*POS_SALES_COLUMNS)), buckets)
-    store.write(state, STATE_TABLE, partition_by=("bucket",))
-    store.write(store.spark.createDataFrame([], "batch_id string"), BATCH_LOG_TABLE)
-    return current_silver(store.read(STATE_TABLE))
-
-
-def merge_batch(store: LayerStore, batch: DataFrame, batch_id: str, buckets: int = BUCKETS) -> bool:
+def merge_batch(store: LayerStore, batch: DataFrame, batch_id: str) -> bool:
     """Merge one batch into the state unless ``batch_id`` is already merged.
 
-    Returns True when the batch was merged now.
+    Returns True when the batch was merged now.  A stop between the two writes
+    leaves the batch out of the log; merging it again changes nothing.
     """
-    spark: SparkSession = store.spark
-    if store.exists(BATCH_LOG_TABLE):
-        done = store.read(BATCH_LOG_TABLE).where(F.col("batch_id") == batch_id).limit(1).count()
-        if done:
-            return False
-    incoming = _bucketed(latest_deliveries(batch.select(*POS_SALES_COLUMNS)), buckets)
-    if store.exists(STATE_TABLE):
-        state = store.read(STATE_TABLE)
-        touched = incoming.select("bucket").distinct()
-        current = state.join(touched, "bucket", "left_semi")
-        merged = latest_deliveries(current.drop("bucket").unionByName(incoming.drop("bucket")))
-        staging = f"{store.root}/_staging/{STATE_TABLE}"
-        _bucketed(merged, buckets).write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        staged = spark.read.parquet(staging)
-        (staged.select(*state.columns).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(store.path(STATE_TABLE)))
-        spark.catalog.refreshTable(store.name(STATE_TABLE))
-        spark.catalog.recoverPartitions(store.name(STATE_TABLE))
-    else:
-        store.write(incoming, STATE_TABLE, partition_by=("bucket",))
-    store.write(spark.createDataFrame([(batch_id,)], "batch_id string"), BATCH_LOG_TABLE, mode="append")
+    if store.exists(BATCH_LOG_TABLE) and not store.read(BATCH_LOG_TABLE).where(F.col("batch_id") == batch_id).isEmpty():
+        return False
+    store.write(latest_deliveries(batch.select(*POS_SALES_COLUMNS)), STATE_TABLE, mode="append")
+    store.write(store.spark.createDataFrame([(batch_id,)], "batch_id string"), BATCH_LOG_TABLE, mode="append")
     return True
 
 
+def compact_current_state(store: LayerStore) -> DataFrame:
+    """Write a new version of the state with one row per record; return its scan."""
+    return store.write(latest_deliveries(store.read(STATE_TABLE)), STATE_TABLE)
+
+
+def load_batches(feed: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The feed by year of loading, in order, each with an id that changes if its rows do."""
+    year = F.coalesce(F.year("loaded_at"), F.lit(0))
+    rows = feed.groupBy(year.alias("year")).agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64(*POS_SALES_COLUMNS).cast("decimal(38,0)")).alias("sum")).orderBy("year").collect()
+    return [(f"{r['year']}-{r['n']}-{r['sum']}", feed.where(year == r["year"])) for r in rows]
+
+
 def changed_deliveries(feed: DataFrame) -> DataFrame:
     """Earlier deliveries of a record whose business values differ from its current version.
 
@@ -133,7 +106,7 @@ def changed_deliveries(feed: DataFrame) -> DataFrame:
 
 def current_sales(store: LayerStore) -> DataFrame:
     """Current Silver from the stored state."""
-    return current_silver(store.read(STATE_TABLE))
+    return current_silver(latest_deliveries(store.read(STATE_TABLE)))
 
 
 _ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in POS_SALES_COLUMNS if c not in ("record_id", "loaded_at"))
@@ -146,11 +119,16 @@ QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC NULLS
 
 
 def upsert_redelivered_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the dataset's whole sales feed into a fresh current state; return current Silver."""
+    """Merge what is new in the dataset's sales feed into its current state; return current Silver.
+
+    Each dataset folder has a state of its own.
+    """
     from shelfwise.sources.tables import read_pos_sales
 
-    store = LayerStore(spark)
-    return rebuild_current_state(store, read_pos_sales(spark, data_dir))
+    store = LayerStore(spark).of_dataset("current-state", data_dir)
+    for batch_id, batch in load_batches(read_pos_sales(spark, data_dir)):
+        merge_batch(store, batch, batch_id)
+    return current_sales(store)
 
 
 def current_state_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from shelfwise.operators import (
     breakdowns,
+    effects,
     gold,
     insights,
     profiling,
@@ -206,6 +207,8 @@ def reference_sql() -> dict[str, str]:
         "top_stores_by_revenue": with_relations(SILVER, rankings.TOP_STORES_BY_REVENUE_SQL),
         "store_yoy_growth": with_relations(SILVER, rankings.STORE_YOY_GROWTH_SQL),
         "sku_price_history": with_relations(SILVER, quality.SKU_PRICE_HISTORY_SQL),
+        "matched_promo_uplift": with_relations(SILVER, effects.MATCHED_PROMO_UPLIFT_SQL),
+        "price_rise_effect": with_relations(SILVER, effects.PRICE_RISE_EFFECT_SQL),
         "promotion_what_if": with_relations(SILVER, PROMOTION_WHAT_IF_SQL),
         "reconcile_gold_totals": with_relations(
             {**MONTHLY, "promo": gold.GOLD_PROMO_SQL, "region_category": gold.GOLD_REGION_CATEGORY_SQL},

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import (
+    effects,
     approx,
     breakdowns,
     gold,
@@ -248,11 +249,14 @@ def sku_price_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sku_price_history(silver_of(spark, data_dir))
 
 
-def reconcile_gold_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold sums checked against Silver totals."""
-    silver = silver_of(spark, data_dir)
-    return quality.reconcile_gold_totals(silver, gold.gold_monthly(silver), gold.gold_promo(silver),
-                                         gold.gold_region_category(silver))
+def matched_promo_uplift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotion uplift with store and SKU held equal."""
+    return effects.matched_promo_uplift(silver_of(spark, data_dir))
+
+
+def price_rise_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue before and after observed price rises."""
+    return effects.price_rise_effect(silver_of(spark, data_dir))
 
 
 def promotion_what_if_report(spark: SparkSession, data_dir: str, discount_pct: float = 10,

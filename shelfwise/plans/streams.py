@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators.insights import assistant_insights
 from shelfwise.plans.reports import silver_of
 from shelfwise.session import checkpoint_root
+from shelfwise.sources.tables import is_folder, table_path
 from shelfwise.streaming import feed as feed_streams
 from shelfwise.streaming import questions as question_streams
 
@@ -24,8 +25,14 @@ def _run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{job}/{uuid.uuid4().hex}"
 
 
+def _source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """Folder and file pattern of a table that is one file or a folder of part files."""
+    path = table_path(data_dir, table)
+    return (path, "*.parquet") if is_folder(spark, path) else (data_dir, f"{table}.parquet")
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_streams.read_feed_stream(spark, data_dir, file_glob="pos_sales.parquet")
+    return feed_streams.read_feed_stream(spark, *_source(spark, data_dir, "pos_sales"))
 
 
 def stream_sales_to_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +70,7 @@ def stream_question_answers_job(spark: SparkSession, data_dir: str) -> DataFrame
     run = _run_dir(spark, "question_answers")
     insights_path = f"{run}/insights"
     assistant_insights(silver_of(spark, data_dir)).write.mode("overwrite").parquet(insights_path)
-    stream = feed_streams.read_questions_stream(spark, data_dir, file_glob="biz_questions.parquet")
+    stream = feed_streams.read_questions_stream(spark, *_source(spark, data_dir, "biz_questions"))
     question_streams.stream_question_answers(stream, spark.read.parquet(insights_path), f"{run}/answers",
                                              f"{run}/checkpoint")
     return question_streams.read_answers(spark, f"{run}/answers")

@@ -1,19 +1,25 @@
 """Catalog tables for the Bronze, Silver and Gold layers.
 
-Each layer is a Parquet table at ``<root>/<name>`` registered in the session
-catalog under its name.  Writing with an explicit path makes a rerun after a
-stop simply replace whatever a broken run left behind.  Parquet overwrites
-are not atomic: a reader during a rewrite can see a partial table, and a
-failed write is repaired by running the job again.
+Each write of a layer table makes a new version, a Parquet folder
+``<root>/<name>/version=<time>``, and points the catalog's table at it.  Results
+that are still open keep reading the version they began with, and a stop during a
+write leaves the earlier version in place: a version counts once Spark has
+marked it complete.  Old versions are never deleted here; remove them when no
+reader needs them any more.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.sources.tables import hadoop_path
+
 
 class LayerStore:
     """Where layer tables live: a root folder and an optional database."""
@@ -27,56 +33,55 @@ class LayerStore:
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
+    def of_dataset(self, purpose: str, data_dir: str) -> LayerStore:
+        """A store below this one for tables that go on growing from one dataset folder."""
+        key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+        return LayerStore(self.spark, f"{self.root}/{purpose}-{key}", self.database)
+
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`" if self.database else f"`{table}`"
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def _in_catalog(self, table: str) -> bool:
-        if self.database:
-            return self.spark.catalog.tableExists(f"{self.database}.{table}")
-        return self.spark.catalog.tableExists(table)
-
-    def _stored(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-        except AnalysisException:
-            return False
-        return True
+    def versions(self, table: str) -> list[str]:
+        """Folders of the table's complete versions, oldest first."""
+        folder = hadoop_path(self.spark, f"{self.root}/{table}")
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return []
+        found = [f.getPath() for f in files.listStatus(folder) if f.getPath().getName().startswith("version=")]
+        return sorted(p.toString() for p in found if files.exists(hadoop_path(self.spark, f"{p.toString()}/_SUCCESS")))
 
     def exists(self, table: str) -> bool:
-        """True when the table is in the catalog or its folder holds a stored table.
-
-        A table written by an earlier session is registered again from its folder.
-        """
-        if self._in_catalog(table):
-            return True
-        if not self._stored(table):
-            return False
-        self.spark.catalog.createTable(self.name(table).replace("`", ""), path=self.path(table),
-                                       source="parquet")
-        try:
-            self.spark.catalog.recoverPartitions(self.name(table))
-        except AnalysisException:
-            pass
-        return True
+        """True when a complete version is stored, by this session or an earlier one."""
+        return bool(self.versions(table))
 
     def read(self, table: str) -> DataFrame:
-        if not self.exists(table):
+        """The newest complete version; later writes don't change what this result reads."""
+        versions = self.versions(table)
+        if not versions:
             raise AnalysisException(f"table {table} has not been written under {self.root}")
-        return self.spark.table(self.name(table))
+        return self.spark.read.parquet(versions[-1])
 
     def write(self, df: DataFrame, table: str, mode: str = "overwrite",
               partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``df`` as the table and return a fresh scan of it.
+        """Write ``df`` as a new version of the table, or append to the newest one; return a fresh scan.
 
         The scan reads the stored files, so later steps start from the table
         instead of recomputing the lineage that produced it.
         """
-        writer = df.write.format("parquet").mode(mode).option("path", self.path(table))
+        versions = self.versions(table)
+        append = mode == "append" and bool(versions)
+        target = versions[-1] if append else f"{self.root}/{table}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("append" if append else "errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(table))
-        self.spark.catalog.refreshTable(self.name(table))
+        writer.parquet(target)
+        self._register(table, target)
         return self.read(table)
+
+    def _register(self, table: str, folder: str) -> None:
+        """Point the catalog's table at a version, for SQL users; its files stay where they are."""
+        name = self.name(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.catalog.createTable(name.replace("`", ""), path=folder, source="parquet")
+        if self.spark.read.parquet(folder).columns and any(c.isPartition for c in self.spark.catalog.listColumns(name.replace("`", ""))):
+            self.spark.catalog.recoverPartitions(name)

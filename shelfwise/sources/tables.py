@@ -18,6 +18,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` as Spark's file systems take it."""
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files rather than as one file."""
+    at = hadoop_path(spark, path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(at) and files.getFileStatus(at).isDirectory()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``; with a schema, cast to its types.

@@ -110,32 +110,24 @@ def stream_store_daily_revenue(feed: DataFrame, updates_path: str, late_path: st
                                trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Daily revenue per store; rows loaded more than ``close_after_days`` after their day go aside.
 
-    Counted rows feed a stateful aggregate per (store, day) whose state is
-    dropped once the event-time watermark is past the day's closing, so state
-    stays bounded by stores x open days.  With rows arriving in load order no
-    counted row is ever older than the watermark.  Each batch's updated
-    aggregates are written under their batch id (replacing a repeated
-    batch's output); the current table takes each key's latest update.  Late
-    rows go to their own table with their lateness.
+    Each batch writes the totals of its counted rows under its batch id,
+    replacing the output of a batch that runs again, and the daily table adds the
+    batches up.  Nothing is dropped for arriving out of load order, and no
+    state is kept.  Late rows go to their own table with their lateness.
     """
     trigger = trigger or DEFAULT_TRIGGER
     silver = to_silver(feed).withColumn("days_late", days_late())
     counted = silver.where(F.col("days_late") <= close_after_days)
     late = silver.where(F.col("days_late") > close_after_days)
-    daily = (
-        counted.withColumn("_day_ts", F.col("sale_date").cast("timestamp"))
-        .withWatermark("_day_ts", f"{close_after_days + 1} days")
-        .groupBy("store_id", "_day_ts")
-        .agg(F.sum("revenue").alias("day_revenue"), F.sum("units_sold").alias("day_units"),
-             F.count(F.lit(1)).alias("n_rows"))
-        .select("store_id", F.to_date("_day_ts").alias("sale_date"), "day_revenue", "day_units", "n_rows")
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
+        daily = batch.groupBy("store_id", "sale_date").agg(
+            F.sum("revenue").cast("decimal(28,4)").alias("day_revenue"), F.sum("units_sold").alias("day_units"),
+            F.count(F.lit(1)).alias("n_rows"))
+        daily.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
 
     updates = (
-        daily.writeStream.outputMode("update").foreachBatch(publish)
+        counted.writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{checkpoint}/daily").trigger(**trigger).start()
     )
     late_rows = (
@@ -150,15 +142,10 @@ _DAILY_SCHEMA = ("store_id bigint, sale_date date, day_revenue decimal(28,4), da
                  "batch_id bigint")
 
 
-def _latest_per_day(updates: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct("day_revenue", "day_units", "n_rows"), F.col("batch_id")).alias("_l")
-    return updates.groupBy("store_id", "sale_date").agg(latest, F.max("batch_id").alias("batch_id")).select(
-        "store_id", "sale_date",
-        F.col("_l.day_revenue").cast("decimal(28,4)").alias("day_revenue"),
-        F.col("_l.day_units").cast("long").alias("day_units"),
-        F.col("_l.n_rows").cast("long").alias("n_rows"),
-        "batch_id",
-    )
+def _day_totals(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("store_id", "sale_date").agg(
+        F.sum("day_revenue").cast("decimal(28,4)").alias("day_revenue"), F.sum("day_units").alias("day_units"),
+        F.sum("n_rows").alias("n_rows"), F.max("batch_id").alias("batch_id"))
 
 
 def _updates_after(spark: SparkSession, updates_path: str, snapshot_path: str | None) -> DataFrame:
@@ -178,12 +165,12 @@ def _updates_after(spark: SparkSession, updates_path: str, snapshot_path: str |
 
 
 def read_store_daily(spark: SparkSession, updates_path: str, snapshot_path: str | None = None) -> DataFrame:
-    """Current daily revenue per store: each key's row from its latest batch.
+    """Current daily revenue per store, added up over all batches.
 
     With a snapshot written by :func:`compact_store_daily`, only batch
     folders newer than the snapshot are read.
     """
-    return _latest_per_day(_updates_after(spark, updates_path, snapshot_path)).drop("batch_id")
+    return _day_totals(_updates_after(spark, updates_path, snapshot_path)).drop("batch_id")
 
 
 def compact_store_daily(spark: SparkSession, updates_path: str, snapshot_path: str) -> DataFrame:
@@ -193,7 +180,7 @@ def compact_store_daily(spark: SparkSession, updates_path: str, snapshot_path: s
     (a new folder per compaction, named by its batch id), so a reader never
     sees a half-written snapshot.  Returns the snapshot's scan.
     """
-    current = _latest_per_day(_updates_after(spark, updates_path, latest_snapshot(spark, snapshot_path)))
+    current = _day_totals(_updates_after(spark, updates_path, latest_snapshot(spark, snapshot_path)))
     as_of = current.agg(F.max("batch_id")).first()[0]
     if as_of is None:
         return current

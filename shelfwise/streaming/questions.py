@@ -18,26 +18,26 @@ def stream_question_answers(questions: DataFrame, insights: DataFrame, sink_path
     ``insights`` is a static ``(intent, answer)`` table with one row per
     intent, computed once from the current Silver table (store it first so
     batches do not recompute it); it is broadcast to every batch.  A question
-    submitted twice carries the same id and ask time, so deduplicating on
-    both with a watermark on the ask time answers it once while the
-    deduplication state stays bounded.  The Parquet file sink commits each
-    batch exactly once across restarts.
+    is answered unless an earlier batch stored an answer to its id, however
+    late it arrives.  A batch that runs again after a stop replaces its own answers.
     """
     trigger = trigger or DEFAULT_TRIGGER
     rules = BASIC_RULES if basic else FULL_RULES
     help_text = HELP_TEXT_BASIC if basic else HELP_TEXT
-    unique = (
-        questions.withColumn("_asked_ts", F.col("asked_at").cast("timestamp"))
-        .withWatermark("_asked_ts", "1 day")
-        .dropDuplicates(["question_id", "_asked_ts"])
-    )
-    labelled = unique.select("question_id", "question", intent_of("question", rules).alias("intent"))
-    answered = labelled.join(F.broadcast(insights), "intent", "left").select(
-        "question_id", "question", "intent", F.coalesce("answer", F.lit(help_text)).alias("answer")
-    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["question_id"])
+        if batch_id:
+            stored = batch.sparkSession.read.schema("question_id bigint, batch_id bigint").parquet(sink_path)
+            fresh = fresh.join(stored.where(F.col("batch_id") < batch_id).select("question_id"), "question_id", "left_anti")
+        labelled = fresh.select("question_id", "question", intent_of("question", rules).alias("intent"))
+        answered = labelled.join(F.broadcast(insights), "intent", "left").select(
+            "question_id", "question", "intent", F.coalesce("answer", F.lit(help_text)).alias("answer"))
+        answered.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+
     query = (
-        answered.writeStream.format("parquet").option("path", sink_path)
-        .option("checkpointLocation", checkpoint).outputMode("append").trigger(**trigger).start()
+        questions.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+        .outputMode("append").trigger(**trigger).start()
     )
     return _finish(query, trigger)
 

@@ -70,19 +70,25 @@ def test_rejected_rows_add_up(spark, scratch_dir):
 
 def test_current_state_batches_equal_one_merge(spark, scratch_dir):
     feed = read_pos_sales(spark, dataset("odd"))
-    whole = current_state.rebuild_current_state(_store(spark, scratch_dir, "whole"), feed, buckets=64)
+    whole_store = _store(spark, scratch_dir, "whole")
+    assert current_state.merge_batch(whole_store, feed, "all")
+    whole = current_state.current_sales(whole_store)
     store = _store(spark, scratch_dir, "batches")
     quarter = F.concat(F.year("loaded_at"), F.lit("-"), F.quarter("loaded_at"))
     quarters = sorted(r[0] for r in feed.select(quarter).distinct().collect())
     for q in quarters:
-        assert current_state.merge_batch(store, feed.where(quarter == q), q, buckets=64)
+        assert current_state.merge_batch(store, feed.where(quarter == q), q)
     # A batch already merged is skipped; a small batch merged again touches a few buckets only.
-    assert not current_state.merge_batch(store, feed.where(quarter == quarters[0]), quarters[0], buckets=64)
+    assert not current_state.merge_batch(store, feed.where(quarter == quarters[0]), quarters[0])
     few = feed.where(quarter == quarters[2]).orderBy("record_id", "loaded_at").limit(5)
-    assert current_state.merge_batch(store, few, "again", buckets=64)
+    assert current_state.merge_batch(store, few, "again")
     merged = current_state.current_sales(store)
     assert merged.count() == merged.select("record_id").distinct().count()
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+    state = current_state.compact_current_state(store)
+    assert state.count() == feed.select("record_id").distinct().count()
+    compacted = current_state.current_sales(store)
+    assert compacted.exceptAll(whole).count() == 0 and whole.exceptAll(compacted).count() == 0
 
 
 def test_stored_layers_reconcile(spark, scratch_dir):
