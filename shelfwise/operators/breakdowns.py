@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import exact_mean, pct_change, ratio
+from shelfwise.session import checkpoint_root
+
+#: Rows of group means that every executor may hold; about 100 MB at most with names of ordinary length.
+BROADCAST_GROUPS = 500_000
 
 
 def _totals(df: DataFrame, *by: str) -> DataFrame:
@@ -71,11 +75,14 @@ def promo_uplift_by_category(silver: DataFrame) -> DataFrame:
 def group_revenue_anomalies(silver: DataFrame, factor: float = 2.0) -> DataFrame:
     """Silver rows above ``factor`` times the mean revenue of their (region, category).
 
-    Group means are aggregated first and joined back on null-safe keys; the
-    means table has one row per group, so Spark broadcasts it when small and
-    falls back to a shuffle join, with adaptive skew splitting, when not.
+    Group means are stored first.  They are broadcast if there are at most
+    ``BROADCAST_GROUPS`` of them, so that Silver isn't shuffled by a few dozen keys;
+    otherwise Spark joins by shuffle, with adaptive skew splitting.
     """
-    means = silver.groupBy("region", "category").agg(exact_mean("revenue").alias("group_mean"))
+    checkpoint_root(silver.sparkSession)
+    means = silver.groupBy("region", "category").agg(exact_mean("revenue").alias("group_mean")).checkpoint()
+    if means.count() <= BROADCAST_GROUPS:
+        means = F.broadcast(means)
     m = means.select(F.col("region").alias("_r"), F.col("category").alias("_c"), "group_mean")
     joined = silver.join(
         m, F.col("region").eqNullSafe(F.col("_r")) & F.col("category").eqNullSafe(F.col("_c"))

@@ -102,23 +102,21 @@ def _hits(label: str) -> Column:
     return F.coalesce(F.sum((F.col(label) == F.col("reviewed_intent")).cast("long")), F.lit(0))
 
 
-def intent_model_review(questions: DataFrame, folds: int = 5, num_features: int = 1 << 16,
-                        smoothing: float = 0.5) -> DataFrame:
-    """Held-out accuracy of the learned classifier next to the keyword rules, per script and intent.
-
-    K-fold cross-validation over all reviewed questions: each question gets a
-    fold from a hash of its id and is scored by a naive Bayes model trained
-    on the other folds, so every reviewed question is scored exactly once by
-    a model that never saw it.  Hashed features need no fitting, so they are
-    computed once and checkpointed; each fold then costs one aggregation pass.
-    The writing script stands in for the question's language.
+def held_out_predictions(questions: DataFrame, fold_by: Column, folds: int = 5, num_features: int = 1 << 16,
+                         smoothing: float = 0.5) -> DataFrame:
+    """Reviewed questions with ``rule_intent`` and the ``predicted_intent`` of a model that never saw them.
+
+    Questions with equal ``fold_by`` share a fold.  Each fold is scored by a naive Bayes model trained on the others.  Hashed features need
+    no fitting, so they are computed once and checkpointed; each fold then costs
+    one aggregation pass.  Without questions to train on the prediction is null.
     """
     if folds < 2:
         raise ValueError("folds must be at least 2")
     checkpoint_root(questions.sparkSession)
-    labelled = labelled_questions(questions).withColumn(
-        "_fold", F.pmod(F.xxhash64("question_id"), F.lit(folds))
-    )
+    labelled = labelled_questions(questions).withColumn("_fold", F.pmod(F.xxhash64(fold_by), F.lit(folds)))
+    own = ("question_id", "question", "reviewed_intent", intent_of("question", FULL_RULES).alias("rule_intent"))
+    if labelled.isEmpty():
+        return labelled.select(*own, F.lit(None).cast("string").alias("predicted_intent"))
     featurizer = Pipeline(stages=[
         NGram(n=3, inputCol="_chars", outputCol="_trigrams"),
         HashingTF(inputCol="_words", outputCol="_tf_words", numFeatures=num_features),
@@ -127,21 +125,25 @@ def intent_model_review(questions: DataFrame, folds: int = 5, num_features: int
         VectorAssembler(inputCols=["_tf_words", "_tf_chars"], outputCol="_features"),
     ]).fit(_tokens(labelled))
     labels = F.array(*[F.lit(x) for x in featurizer.stages[3].labels])
-    features = featurizer.transform(_tokens(labelled)).select(
-        "question_id", "reviewed_intent", "_fold", "_label", "_features",
-        writing_script("question").alias("script"),
-        intent_of("question", FULL_RULES).alias("rule_intent"),
-    ).checkpoint(eager=True)
+    features = featurizer.transform(_tokens(labelled)).select(*own, "_fold", "_label", "_features").checkpoint(eager=True)
+    own = ("question_id", "question", "reviewed_intent", "rule_intent")
     scored = None
     for k in range(folds):
-        model = NaiveBayes(featuresCol="_features", labelCol="_label", modelType="multinomial",
-                           smoothing=smoothing, predictionCol="_pred", probabilityCol="_prob",
-                           rawPredictionCol="_raw").fit(features.where(F.col("_fold") != k))
-        part = model.transform(features.where(F.col("_fold") == k)).select(
-            "script", "reviewed_intent", "rule_intent",
-            F.element_at(labels, F.col("_pred").cast("int") + 1).alias("predicted_intent"),
-        )
+        train, test = features.where(F.col("_fold") != k), features.where(F.col("_fold") == k)
+        if train.isEmpty():
+            part = test.select(*own, F.lit(None).cast("string").alias("predicted_intent"))
+        else:
+            model = NaiveBayes(featuresCol="_features", labelCol="_label", modelType="multinomial",
+                               smoothing=smoothing, predictionCol="_pred", probabilityCol="_prob",
+                               rawPredictionCol="_raw").fit(train)
+            part = model.transform(test).select(*own, F.element_at(labels, F.col("_pred").cast("int") + 1).alias("predicted_intent"))
         scored = part if scored is None else scored.unionByName(part)
+    return scored
+
+
+def intent_model_review(questions: DataFrame, folds: int = 5) -> DataFrame:
+    """Held-out accuracy of the learned classifier next to the keyword rules, per writing script and intent."""
+    scored = held_out_predictions(questions, F.col("question_id"), folds).withColumn("script", writing_script("question"))
     review = scored.groupBy("script", "reviewed_intent").agg(
         F.count(F.lit(1)).alias("n_questions"),
         _hits("rule_intent").alias("rule_correct"),
@@ -151,3 +153,21 @@ def intent_model_review(questions: DataFrame, folds: int = 5, num_features: int
         "rule_accuracy": F.col("rule_correct") / F.col("n_questions"),
         "model_accuracy": F.col("model_correct") / F.col("n_questions"),
     })
+
+
+def intent_quality_by_language(questions: DataFrame, languages: DataFrame, folds: int = 5) -> DataFrame:
+    """Accuracy of the keyword rules and of the learned classifier per question language.
+
+    ``languages`` has ``question_id, language``; region and script are cut from a
+    code, so ``en-US`` counts as ``en``.  Questions of unknown language are a group of their own.
+    No question is judged by a model that was trained on the same text, case and white space aside.
+    """
+    bare = F.lower(F.regexp_replace("question", r"[\s\p{Z}]+", ""))
+    code = F.lower(F.regexp_extract("language", r"^[\s\p{Z}]*([^\s\p{Z}_-]*)", 1))
+    known = languages.select("question_id", F.nullif(code, F.lit("")).alias("language"))
+    scored = held_out_predictions(questions, bare, folds).join(known, "question_id", "left")
+    return scored.groupBy("language").agg(
+        F.count(F.lit(1)).alias("n_questions"),
+        (_hits("rule_intent") / F.count(F.lit(1))).alias("rule_accuracy"),
+        (_hits("predicted_intent") / F.count(F.lit(1))).alias("model_accuracy"),
+    )

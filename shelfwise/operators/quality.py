@@ -17,15 +17,21 @@ from shelfwise.functions.text import canonical_value
 from shelfwise.schema import BUSINESS_COLUMNS, POS_SALES_COLUMNS
 
 
+def repeated_records(feed: DataFrame) -> DataFrame:
+    """The rows whose ``record_id`` occurs more than once."""
+    often = feed.groupBy("record_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("record_id")
+    return feed.join(often, "record_id", "left_semi")
+
+
 def duplicate_sales_report(feed: DataFrame) -> DataFrame:
     """Records delivered more than once, classified.
 
     kind is 'corrected' when the business columns differ between deliveries,
     'exact_copies' when every column (load time and file included) is the
-    same, else 'redelivered'.  Rows are first collapsed to distinct
-    (record, full row) combinations, which map-side combining does before
-    the shuffle.
+    same, else 'redelivered'.  Repeated ids are found from that column alone,
+    and only their rows are compared.
     """
+    feed = repeated_records(feed)
     business = F.struct(*[F.col(c) for c in BUSINESS_COLUMNS])
     other = F.struct(*[F.col(c) for c in POS_SALES_COLUMNS if c not in BUSINESS_COLUMNS + ("record_id",)])
     variants = feed.groupBy("record_id", business.alias("_b"), other.alias("_o")).agg(

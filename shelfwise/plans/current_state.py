@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.quality import repeated_records
 from shelfwise.operators.silver import to_silver
 from shelfwise.schema import BUSINESS_COLUMNS, POS_SALES_COLUMNS
 from shelfwise.sources.layers import LayerStore
@@ -75,7 +76,7 @@ def load_batches(feed: DataFrame) -> list[tuple[str, DataFrame]]:
 def changed_deliveries(feed: DataFrame) -> DataFrame:
     """Earlier deliveries of a record whose business values differ from its current version.
 
-    Every delivery meets its record's latest delivery (one row per record_id,
+    Only records delivered more than once are compared.  Every delivery meets its record's latest delivery (one row per record_id,
     reduced map-side), so each row has exactly one partner however often a
     record is delivered; the join is keyed on record_id and streams the feed.
     ``changed_columns`` lists, in file order, the business columns whose value
@@ -84,7 +85,8 @@ def changed_deliveries(feed: DataFrame) -> DataFrame:
     same earlier delivery are counted in ``n_deliveries``; rows without a
     record_id belong to no record and are left out.
     """
-    current = latest_deliveries(feed.where(F.col("record_id").isNotNull()))
+    feed = repeated_records(feed)
+    current = latest_deliveries(feed)
     cur = current.select(
         "record_id",
         F.col("loaded_at").alias("current_loaded_at"),

@@ -24,7 +24,7 @@ from shelfwise.operators import (
     trends,
 )
 from shelfwise.operators.silver import to_silver
-from shelfwise.sources.tables import read_pos_sales, read_questions, read_scenarios
+from shelfwise.sources.tables import read_pos_sales, read_questions, read_scenarios, read_table
 
 
 def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,3 +345,10 @@ def store_segment_profile_report(spark: SparkSession, data_dir: str, k: int = 4)
     from shelfwise.operators.segments import store_segment_profile, store_segments
 
     return store_segment_profile(store_segments(silver_of(spark, data_dir), k))
+
+
+def intent_quality_by_language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of rules and learned classifier per question language."""
+    from shelfwise.operators.intent_model import intent_quality_by_language
+
+    return intent_quality_by_language(read_questions(spark, data_dir), read_table(spark, data_dir, "question_languages"))

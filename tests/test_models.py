@@ -133,3 +133,14 @@ def test_intent_model_review_scores_every_reviewed_question_once(spark):
         assert 0 <= r.rule_correct <= r.n_questions and 0 <= r.model_correct <= r.n_questions
     model_accuracy = sum(r.model_correct for r in review) / reviewed
     assert model_accuracy > 0.7
+
+
+def test_intent_quality_by_language_covers_every_reviewed_question(spark):
+    questions = spark.createDataFrame(
+        [(k, None, None, "cli", ["sales trend up ", "Will promotions help"][k % 2] + str(k // 4), ["TREND_ANALYSIS", "PROMO_ANALYSIS"][k % 2]) for k in range(80)],
+        "question_id long, asked_at timestamp_ntz, asked_by string, channel string, question string, reviewed_intent string")
+    codes = [" en-US", "EN", "de_AT ", "", None]  # made up, with the variants that people type
+    languages = spark.createDataFrame([(k, codes[k % 5]) for k in range(79)], "question_id long, language string")
+    got = {r["language"]: r for r in intent_model.intent_quality_by_language(questions, languages).collect()}
+    assert {k: r["n_questions"] for k, r in got.items()} == {"en": 32, "de": 16, None: 32}
+    assert all(r["model_accuracy"] == 1.0 for r in got.values())
