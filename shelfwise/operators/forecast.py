@@ -51,21 +51,18 @@ def _fit_and_forecast(horizon: int):
         y = pdf["revenue"].to_numpy(dtype=float)
         keep = y > 0
         t_fit, y_fit, m_fit = t[keep], np.log(y[keep]), pdf["month"].to_numpy()[keep]
-        last = int(t.max())
+        last = int(pdf["last_month"].iloc[0])
         future = np.arange(last + 1, last + 1 + horizon, dtype=float)
         f_month = (future % 12 + 1).astype(int)
+        # One model for every length of history: a level, a trend and month effects, the last two
+        # shrunk towards zero, so that they fade out where few months speak for them.
+        design = lambda at, months: np.column_stack([np.ones_like(at), at - last, *[(months == m).astype(float) for m in range(1, 13)]])
         slope = 0.0
-        if len(t_fit) >= 24:
-            x = np.column_stack([np.ones_like(t_fit), t_fit - last]
-                                + [(m_fit == m).astype(float) for m in range(2, 13)])
-            coef, *_ = np.linalg.lstsq(x, y_fit, rcond=None)
-            xf = np.column_stack([np.ones_like(future), future - last]
-                                 + [(f_month == m).astype(float) for m in range(2, 13)])
-            pred, slope = np.exp(xf @ coef), coef[1]
-        elif len(t_fit) >= 3:
-            x = np.column_stack([np.ones_like(t_fit), t_fit - last])
-            coef, *_ = np.linalg.lstsq(x, y_fit, rcond=None)
-            pred, slope = np.exp(coef[0] + coef[1] * (future - last)), coef[1]
+        if len(t_fit):
+            x = design(t_fit, m_fit)
+            shrink = np.diag([0.0, 1.0, *[0.1] * 12])
+            coef = np.linalg.solve(x.T @ x + shrink, x.T @ y_fit)
+            pred, slope = np.exp(design(future, f_month) @ coef), coef[1]
         else:
             pred = np.full(horizon, float(np.mean(y)) if len(y) else np.nan)
         return pd.DataFrame({
@@ -80,9 +77,14 @@ def _fit_and_forecast(horizon: int):
     return fit
 
 
+def _with_last_month(history: DataFrame) -> DataFrame:
+    """Add the last month of any region, so that forecasts begin after it for all of them."""
+    return history.withColumn("last_month", history.agg(F.max(F.col("year") * 12 + F.col("month") - 1)).scalar())
+
+
 def revenue_forecast(silver: DataFrame, horizon: int = 6) -> DataFrame:
     """Forecast revenue of the ``horizon`` months after the last observed month, per region."""
-    history = monthly_region_history(silver)
+    history = _with_last_month(monthly_region_history(silver))
     return history.groupBy("region").applyInPandas(_fit_and_forecast(horizon), FORECAST_SCHEMA)
 
 
@@ -110,7 +112,7 @@ def forecast_backtest(silver: DataFrame, horizon: int = 6) -> DataFrame:
     held = history.where((F.col("_m") >= first_held) & (F.col("_m") <= last_complete)).select(
         "region", "year", "month", F.col("revenue").alias("actual_revenue")
     )
-    forecast = train.groupBy("region").applyInPandas(_fit_and_forecast(horizon), FORECAST_SCHEMA)
+    forecast = _with_last_month(train).groupBy("region").applyInPandas(_fit_and_forecast(horizon), FORECAST_SCHEMA)
     joined = held.join(forecast.select("region", "year", "month", "forecast_revenue"),
                        ["region", "year", "month"], "left")
     error = F.abs(F.col("forecast_revenue") - F.col("actual_revenue")) / F.abs(F.col("actual_revenue")) * 100

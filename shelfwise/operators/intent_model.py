@@ -67,7 +67,7 @@ def train_intent_model(labelled: DataFrame, method: str = "naive_bayes", num_fea
             IDF(inputCol="_tf_chars", outputCol="_idf_chars"),
             VectorAssembler(inputCols=["_idf_words", "_idf_chars"], outputCol="_features"),
             LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
-                               regParam=reg, elasticNetParam=0.0, maxIter=50,
+                               regParam=reg, elasticNetParam=0.0, maxIter=2**31 - 1,
                                predictionCol="_pred", probabilityCol="_prob"),
         ]
     else:

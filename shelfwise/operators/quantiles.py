@@ -103,10 +103,9 @@ def select_ranks(values: DataFrame, wanted: dict[object, Sequence[int]], counts:
     exact: dict[tuple[object, int], float] = {(t.key, t.rank): t.value for t in targets if t.value is not None}
     pending = [(i, t) for i, t in enumerate(targets) if t.value is None]
     if pending:
-        parts = None
-        for i, t in pending:
-            part = values.where(_in_window(t)).select(F.lit(i).alias("_t"), "_v")
-            parts = part if parts is None else parts.unionByName(part)
+        # One pass marks each value with all windows it lies in.
+        marks = F.array_compact(F.array(*[F.when(_in_window(t), F.lit(i)) for i, t in pending]))
+        parts = values.select(F.explode(marks).alias("_t"), "_v")
         pos = F.row_number().over(Window.partitionBy("_t").orderBy("_v"))
         wanted_pos = F.create_map(*[x for i, t in pending for x in (F.lit(i), F.lit(t.rank - t.below + 1))])
         rows = parts.withColumn("_pos", pos).where(F.col("_pos") == wanted_pos[F.col("_t")]).collect()

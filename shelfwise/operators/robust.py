@@ -48,7 +48,7 @@ def _moments(counts: DataFrame, threshold: float | None):
     return n, mean, math.sqrt(var)
 
 
-def robust_revenue_anomalies(silver: DataFrame, k: float = 3.0, max_rounds: int = 10_000) -> DataFrame:
+def robust_revenue_anomalies(silver: DataFrame, k: float = 3.0) -> DataFrame:
     """Finally flagged Silver rows with final_mean, final_sd and the number of rounds run."""
     rev = F.col("revenue").cast("double")
     counts = revenue_counts(silver)
@@ -57,16 +57,16 @@ def robust_revenue_anomalies(silver: DataFrame, k: float = 3.0, max_rounds: int
         return silver.where(F.lit(False)).select(
             "*", F.lit(None).cast("double").alias("final_mean"), F.lit(None).cast("double").alias("final_sd"),
             F.lit(None).cast("int").alias("iterations"))
-    rounds, flagged_before = 1, 0
+    rounds, flagged_before, seen = 1, 0, {0}
     while True:
         threshold = m + k * sd
         kept, next_m, next_sd = _moments(counts, threshold)
         flagged_now = total - kept
-        if flagged_now == flagged_before:
+        # For k of 1 or more the flagged set only grows; for smaller ones it can come back to an earlier set.
+        if flagged_now == flagged_before or flagged_now in seen:
             break
         rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("anomaly filter did not settle")
+        seen.add(flagged_now)
         flagged_before, m, sd = flagged_now, next_m, next_sd
     return silver.where(rev > F.lit(threshold)).select(
         "*", F.lit(m).alias("final_mean"), F.lit(sd).alias("final_sd"), F.lit(rounds).alias("iterations")

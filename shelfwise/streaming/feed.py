@@ -37,6 +37,12 @@ def read_questions_stream(spark: SparkSession, source_dir: str, file_glob: str =
     return reader.parquet(source_dir)
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """Pass over a path that isn't there yet; anything else is a real error."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def _finish(query: StreamingQuery, trigger: dict) -> StreamingQuery:
     if trigger.get("availableNow") or trigger.get("once"):
         query.awaitTermination()
@@ -151,13 +157,15 @@ def _day_totals(updates: DataFrame) -> DataFrame:
 def _updates_after(spark: SparkSession, updates_path: str, snapshot_path: str | None) -> DataFrame:
     try:
         updates = spark.read.schema(_DAILY_SCHEMA).parquet(updates_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        _only_missing(error)
         updates = spark.createDataFrame([], _DAILY_SCHEMA)
     if snapshot_path is None:
         return updates
     try:
         snapshot = spark.read.schema(_DAILY_SCHEMA).parquet(snapshot_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        _only_missing(error)
         return updates
     # Batch folders up to the snapshot's batch are pruned by partition filter.
     as_of = snapshot.agg(F.max("batch_id")).scalar()
@@ -193,7 +201,8 @@ def latest_snapshot(spark: SparkSession, snapshot_path: str) -> str | None:
     """The folder of the newest snapshot under ``snapshot_path``, or None."""
     try:
         snaps = spark.read.schema(_DAILY_SCHEMA + ", as_of bigint").parquet(snapshot_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        _only_missing(error)
         return None
     latest = snaps.agg(F.max("as_of")).first()[0]
     return None if latest is None else f"{snapshot_path}/as_of={latest}"
@@ -271,7 +280,8 @@ def stream_revenue_anomalies(feed: DataFrame, alerts_path: str, state_path: str,
         empty = {"n": 0, "total": 0, "last_ts": None, "n_at_last": 0, "total_at_last": 0}
         try:
             states = spark.read.schema(_STATE_SCHEMA).parquet(state_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             return empty
         row = states.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
         return row[0].asDict() if row else empty
