@@ -55,12 +55,13 @@ def _fit_and_forecast(horizon: int):
         future = np.arange(last + 1, last + 1 + horizon, dtype=float)
         f_month = (future % 12 + 1).astype(int)
         # One model for every length of history: a level, a trend and month effects, the last two
-        # shrunk towards zero, so that they fade out where few months speak for them.
+        # shrunk towards zero.  Month effects need more than a year to tell them from the trend, so
+        # their shrinkage falls steeply, but smoothly, with the months at hand.
         design = lambda at, months: np.column_stack([np.ones_like(at), at - last, *[(months == m).astype(float) for m in range(1, 13)]])
         slope = 0.0
         if len(t_fit):
             x = design(t_fit, m_fit)
-            shrink = np.diag([0.0, 1.0, *[0.1] * 12])
+            shrink = np.diag([0.0, 1.0, *[(12 / len(t_fit)) ** 6] * 12])
             coef = np.linalg.solve(x.T @ x + shrink, x.T @ y_fit)
             pred, slope = np.exp(design(future, f_month) @ coef), coef[1]
         else:
