@@ -255,21 +255,21 @@ SELECT store_id, min(sale_date) AS first_date, max(sale_date) AS last_date, coun
 FROM g GROUP BY store_id
 """
 
-_CANON = "lower(trim(regexp_replace({c}, '[ \\t\\r\\n' || chr(160) || ']+', ' ', 'g')))"
+CANONICAL_SQL = "lower(trim(regexp_replace({c}, '[ \\t\\r\\n' || chr(160) || ']+', ' ', 'g')))"
 
 DIMENSION_SPELLINGS_SQL = f"""
 WITH v AS (
   SELECT 'region' AS column_name, region AS raw_value FROM pos_sales
   UNION ALL SELECT 'category', category FROM pos_sales
   UNION ALL SELECT 'store_size', store_size FROM pos_sales)
-SELECT column_name, raw_value, {_CANON.format(c='raw_value')} AS canonical_value, count(*) AS n_rows
+SELECT column_name, raw_value, {CANONICAL_SQL.format(c='raw_value')} AS canonical_value, count(*) AS n_rows
 FROM v WHERE raw_value IS NOT NULL GROUP BY column_name, raw_value
 """
 
 STORE_ATTRIBUTE_CONFLICTS_SQL = f"""
 WITH v AS (
-  SELECT store_id, 'region' AS attribute, {_CANON.format(c='region')} AS v FROM pos_sales
-  UNION ALL SELECT store_id, 'store_size', {_CANON.format(c='store_size')} FROM pos_sales),
+  SELECT store_id, 'region' AS attribute, {CANONICAL_SQL.format(c='region')} AS v FROM pos_sales
+  UNION ALL SELECT store_id, 'store_size', {CANONICAL_SQL.format(c='store_size')} FROM pos_sales),
      d AS (SELECT DISTINCT store_id, attribute, v FROM v WHERE v IS NOT NULL)
 SELECT store_id, attribute, count(*) AS n_values, list_sort(list(v)) AS canonical_values
 FROM d GROUP BY store_id, attribute HAVING count(*) > 1

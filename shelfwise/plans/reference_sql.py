@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from shelfwise.operators import (
     breakdowns,
+    drivers,
     effects,
     gold,
     insights,
@@ -21,6 +22,7 @@ from shelfwise.operators import (
     scenarios,
     silver,
     trends,
+    versions,
 )
 
 
@@ -142,7 +144,7 @@ def _answers(basic: bool) -> str:
 
 def reference_sql() -> dict[str, str]:
     """Job name to DuckDB SQL."""
-    from shelfwise.plans import current_state
+    from shelfwise.plans import corrected_gold, current_state
     from shelfwise.streaming import feed as feed_streams
 
     gold_counts = with_relations(
@@ -209,6 +211,10 @@ def reference_sql() -> dict[str, str]:
         "sku_price_history": with_relations(SILVER, quality.SKU_PRICE_HISTORY_SQL),
         "matched_promo_uplift": with_relations(SILVER, effects.MATCHED_PROMO_UPLIFT_SQL),
         "price_rise_effect": with_relations(SILVER, effects.PRICE_RISE_EFFECT_SQL),
+        "revenue_change_drivers": with_relations(SILVER, drivers.REVENUE_CHANGE_DRIVERS_SQL),
+        "promo_depth_response": with_relations(SILVER, drivers.PROMO_DEPTH_RESPONSE_SQL),
+        "revenue_as_known": versions.REVENUE_AS_KNOWN_SQL,
+        "refresh_corrected_gold": corrected_gold.CORRECTED_GOLD_SQL,
         "promotion_what_if": with_relations(SILVER, PROMOTION_WHAT_IF_SQL),
         "reconcile_gold_totals": with_relations(
             {**MONTHLY, "promo": gold.GOLD_PROMO_SQL, "region_category": gold.GOLD_REGION_CATEGORY_SQL},

@@ -14,6 +14,7 @@ from shelfwise.operators import (
     effects,
     approx,
     breakdowns,
+    drivers,
     gold,
     insights,
     quality,
@@ -22,6 +23,7 @@ from shelfwise.operators import (
     robust,
     scenarios,
     trends,
+    versions,
 )
 from shelfwise.operators.silver import to_silver
 from shelfwise.sources.tables import read_pos_sales, read_questions, read_scenarios, read_table
@@ -259,6 +261,21 @@ def price_rise_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.price_rise_effect(silver_of(spark, data_dir))
 
 
+def revenue_change_drivers_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price, volume and assortment effects behind each region's yearly revenue change."""
+    return drivers.revenue_change_drivers(silver_of(spark, data_dir))
+
+
+def promo_depth_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue response to each discount depth per category."""
+    return drivers.promo_depth_response(silver_of(spark, data_dir))
+
+
+def revenue_as_known_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as known at the end of every month of loading."""
+    return versions.revenue_as_known(read_pos_sales(spark, data_dir))
+
+
 def promotion_what_if_report(spark: SparkSession, data_dir: str, discount_pct: float = 10,
                              demand_lift_pct: float = 20) -> DataFrame:
     """Every Silver row projected under one promotion scenario."""

@@ -90,5 +90,6 @@ GOLD_REGION_CATEGORY_TABLE = "cpg_sales_gold_region_category"
 QUARANTINE_TABLE = "cpg_sales_quarantine"
 REJECTED_TABLE = "cpg_sales_rejected"
 ANSWERS_TABLE = "cpg_question_answers"
+SCOPED_ANSWERS_TABLE = "cpg_scoped_question_answers"
 CURRENT_SALES_TABLE = "cpg_sales_current"
 VALIDATION_TABLE = "cpg_sales_validation"
