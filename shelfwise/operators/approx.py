@@ -39,5 +39,5 @@ def approx_top_skus(silver: DataFrame, min_share: float = 0.01) -> DataFrame:
     any error bound a heavy-hitter sketch would allow.
     """
     counts = silver.groupBy("sku_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = silver.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    total = counts.agg(F.sum("est_rows").alias("n")).select("n").scalar()
     return counts.where(F.col("est_rows") >= total * F.lit(float(min_share)))

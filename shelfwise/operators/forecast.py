@@ -10,15 +10,15 @@ sales in the whole feed.  The model is log-linear with month-of-year effects,
 
 fitted per region by least squares (regions are independent groups, fitted in
 parallel with ``applyInPandas``), and forecast for the months after the
-last observed one.  A region with less than two years of history gets a
-trend-only fit, and one with fewer than three months its mean.
+last observed one.  Trend and month effects are shrunk towards zero, the more so
+the shorter a region's history is.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import canonical_value
@@ -32,16 +32,12 @@ FORECAST_SCHEMA = (
 
 def monthly_region_history(silver: DataFrame) -> DataFrame:
     """Revenue per canonical region and month, scaled to full months."""
-    region = canonical_value("region")
-    per_month = silver.groupBy(region.alias("region"), "year", "month").agg(
-        F.sum("revenue").cast("double").alias("revenue")
-    )
-    coverage = silver.groupBy("year", "month").agg(F.count_distinct("sale_date").alias("days_with_sales"))
+    per_month = silver.groupBy(canonical_value("region").alias("region"), "year", "month").agg(
+        F.sum("revenue").cast("double").alias("revenue"), F.bit_or(F.expr("shiftleft(1, day(sale_date) - 1)")).alias("days"))
+    # One bit per day of the month: the days on which any region sold.
+    days_with_sales = F.bit_count(F.bit_or("days").over(Window.partitionBy("year", "month")))
     days_in_month = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
-    return per_month.join(coverage, ["year", "month"]).select(
-        "region", "year", "month",
-        (F.col("revenue") * days_in_month / F.col("days_with_sales")).alias("revenue"),
-    )
+    return per_month.select("region", "year", "month", (F.col("revenue") * days_in_month / days_with_sales).alias("revenue"))
 
 
 def _fit_and_forecast(horizon: int):

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import exact_mean
+from shelfwise.functions.numbers import exact_mean, ratio
+from shelfwise.session import checkpoint_root
 
 
 def daily_totals(silver: DataFrame) -> DataFrame:
@@ -58,6 +59,23 @@ def gold_region_category(silver: DataFrame) -> DataFrame:
     )
 
 
+def gold_tables(silver: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The monthly, promotion and region-category tables from a single scan of Silver.
+
+    Silver is reduced to days by promotion, region and category, which is stored and then rolled up.
+    """
+    checkpoint_root(silver.sparkSession)
+    cells = silver.groupBy("year", "month", "sale_date", "is_promo", "region", "category").agg(
+        F.sum("revenue").alias("r"), F.sum("units_sold").alias("u"), F.count(F.lit(1)).alias("n")).checkpoint()
+    revenue, units, rows = F.sum("r"), F.sum("u"), F.sum("n")
+    totals = revenue.cast("decimal(28,4)").alias("total_revenue"), units.alias("total_units")
+    return (
+        cells.groupBy("year", "month").agg(*totals, F.count_distinct("sale_date").alias("n_days")).orderBy("year", "month"),
+        cells.groupBy("is_promo").agg(ratio(units, rows).alias("avg_units_sold"), ratio(revenue, rows).alias("avg_revenue"), rows.alias("n_rows")),
+        cells.groupBy("region", "category").agg(*totals, rows.alias("n_rows")),
+    )
+
+
 # DuckDB references; each runs over a ``silver`` relation.
 GOLD_MONTHLY_SQL = """
 SELECT year, month, CAST(sum(revenue) AS DECIMAL(28,4)) AS total_revenue,

@@ -67,7 +67,8 @@ def top_stores_by_revenue(silver: DataFrame, k: int = 20) -> DataFrame:
     per_store = silver.groupBy("year", "store_id").agg(
         F.sum("revenue").cast("decimal(28,4)").alias("total_revenue")
     )
-    year_total = silver.groupBy("year").agg(F.sum("revenue").alias("_year_total"))
+    # From the same aggregate, whose shuffle Spark then uses twice.
+    year_total = per_store.groupBy("year").agg(F.sum("total_revenue").alias("_year_total"))
     w = Window.partitionBy("year").orderBy(F.desc("total_revenue"), F.asc("store_id"))
     top = per_store.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.join(year_total, "year").select(

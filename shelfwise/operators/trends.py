@@ -77,11 +77,6 @@ def promo_uplift(promo: DataFrame) -> DataFrame:
     )
 
 
-def chronological(df: DataFrame, keys=("year", "month")) -> DataFrame:
-    """Rows in ascending period order."""
-    return df.orderBy(*keys)
-
-
 def first_period(monthly: DataFrame) -> DataFrame:
     """The earliest month's row (a top-1, not a full sort)."""
     return monthly.orderBy("year", "month").limit(1)
@@ -92,32 +87,23 @@ def last_period(monthly: DataFrame) -> DataFrame:
     return monthly.orderBy(F.desc("year"), F.desc("month")).limit(1)
 
 
-def _month_index(year="year", month="month"):
-    return F.col(year) * 12 + F.col(month) - 1
-
-
 def yoy_monthly_growth(monthly: DataFrame) -> DataFrame:
     """Each month's revenue against the same month one year earlier."""
-    cur = monthly.select("year", "month", "total_revenue")
-    prev = monthly.select(
-        (F.col("year") + 1).alias("year"), "month", F.col("total_revenue").alias("prev_year_revenue")
-    )
-    return cur.join(prev, ["year", "month"], "left").select(
-        "year", "month", "total_revenue", "prev_year_revenue",
-        pct_change(F.col("total_revenue"), F.col("prev_year_revenue")).alias("yoy_growth_pct"),
-    )
+    year_before = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
+    return monthly.select(
+        "year", "month", "total_revenue", F.first("total_revenue").over(year_before).alias("prev_year_revenue")
+    ).withColumn("yoy_growth_pct", pct_change(F.col("total_revenue"), F.col("prev_year_revenue")))
 
 
 def month_over_month_growth(monthly: DataFrame) -> DataFrame:
-    """Each month's revenue against the calendar month just before it."""
-    cur = monthly.select("year", "month", "total_revenue", _month_index().alias("_m"))
-    prev = monthly.select(
-        (_month_index() + 1).alias("_m"), F.col("total_revenue").alias("prev_revenue")
-    )
-    return cur.join(prev, "_m", "left").select(
-        "year", "month", "total_revenue", "prev_revenue",
-        pct_change(F.col("total_revenue"), F.col("prev_revenue")).alias("mom_growth_pct"),
-    )
+    """Each month's revenue against the calendar month just before it.
+
+    The window isn't partitioned: it sees one row per month of history.
+    """
+    month_before = Window.orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-1, -1)
+    return monthly.select(
+        "year", "month", "total_revenue", F.first("total_revenue").over(month_before).alias("prev_revenue")
+    ).withColumn("mom_growth_pct", pct_change(F.col("total_revenue"), F.col("prev_revenue")))
 
 
 def store_daily_revenue(silver: DataFrame) -> DataFrame:

@@ -48,6 +48,20 @@ def test_scenarios_scan_silver_once(spark):
     assert plan.count("pos_sales.parquet") == 1
 
 
+@pytest.mark.parametrize("name", [
+    "yoy_monthly_growth_report", "month_over_month_growth_report", "top_stores_by_revenue_report", "approx_top_skus_report",
+    "revenue_change_drivers_report", "promo_depth_response_report", "revenue_as_known_report",
+])
+def test_the_feed_is_read_once(spark, name):
+    """Without adaptive execution the plan shows which shuffles are used again."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(getattr(reports, name)(spark, dataset("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("pos_sales.parquet") == 1
+
+
 @pytest.mark.parametrize("name", [
     "gold_monthly_report", "seasonality_report", "revenue_anomalies_report", "answer_questions_report",
     "classify_intent_report", "scenario_impact_report", "top_skus_by_region_report",

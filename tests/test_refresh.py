@@ -118,3 +118,13 @@ def test_refresh_from_csv_files(spark, scratch_dir):
     assert counts[schema.GOLD_MONTHLY_TABLE] == 2 and counts[schema.GOLD_PROMO_TABLE] == 2
     assert store.read(schema.QUARANTINE_TABLE).count() == 1
     assert all(r.passed for r in store.read(schema.VALIDATION_TABLE).collect())
+
+
+def test_gold_tables_from_one_scan_equal_each_table_alone(spark):
+    from shelfwise.operators import gold
+
+    silver = to_silver(read_pos_sales(spark, dataset("odd")))
+    for table, alone in zip(gold.gold_tables(silver), (gold.gold_monthly, gold.gold_promo, gold.gold_region_category)):
+        other = alone(silver)
+        assert table.dtypes == other.dtypes
+        assert table.exceptAll(other).isEmpty() and other.exceptAll(table).isEmpty()
