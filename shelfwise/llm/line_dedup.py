@@ -59,8 +59,12 @@ def _lines(least_words: int):
 
 
 def _repeated(ranks: DataFrame) -> DataFrame:
-    """Rows whose rank occurs more than once."""
-    often = ranks.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
+    """Rows whose rank occurs more than once.
+
+    The counts are stored first: Spark splits the rows of a very common rank over
+    several tasks only if neither side of the join is still being aggregated.
+    """
+    often = ranks.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank").checkpoint()
     return ranks.join(often, "rank", "left_semi")
 
 
@@ -97,7 +101,7 @@ def later_copies(docs: DataFrame, least_words: int = 50) -> DataFrame:
         return windows
     found = found.checkpoint()
     same = ["length", "rank", "rank2"]
-    first = found.groupBy(same).agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = found.groupBy(same).agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
     return (found.join(first, same).where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("pos") >= F.col("first.pos") + F.col("length")))
             .select("doc_id", "pos", "length"))
 
