@@ -123,7 +123,9 @@ def learn_identifiers(seen: DataFrame, least_known: int = 3, confidence: float =
     edges = (seen.select("value", "kind", F.explode("patterns").alias("pattern"))
              .groupBy("value", "pattern").agg(F.max("kind").alias("kind"))).checkpoint()
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("n"), F.count("kind").alias("k")).where(F.col("n") > F.col("k"))
-    edges = edges.join(sizes.where(F.col("n") > least_known).select("pattern", "n"), "pattern").checkpoint()
+    # Stored first, so that Spark can split the rows of a very common pattern over tasks.
+    sizes = sizes.where(F.col("n") > least_known).select("pattern", "n").checkpoint()
+    edges = edges.join(sizes, "pattern").checkpoint()
     learned = edges.select("value", F.col("kind").alias("new")).limit(0)
     count = 0
     while True:
