@@ -1,8 +1,8 @@
 """The main text of web pages, without what a site repeats on its pages.
 
 Pages are read twice.  The first pass hashes each element with all it holds;
-Spark counts on how many pages of a host a hash occurs.  The second pass leaves out
-elements that recur, and elements that their name marks as navigation,
+Spark counts on how many different pages of a host a hash occurs.  The second pass
+leaves out elements that recur, and elements that their name marks as navigation,
 advertising and the like.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -47,10 +48,12 @@ def read_page(page: str, recurring: frozenset[int] | set[int] = frozenset()) ->
 
     Blocks in unwanted elements and in those of ``recurring`` are left out.  What
     lies in an ``article`` or ``main`` element is the page's own, however
-    often it occurs, and so is an element that holds one.
+    often it occurs, and so is an element that holds one.  An element of
+    ``recurring`` with most of the page's text is the page's own as well.
     """
     blocks: list[str] = []
     hashes: list[int] = []
+    again: list[tuple[int, int]] = []  # the blocks of recurring elements, inner ones first
     words: list[str] = []
     stack = [_Element("", 0, False, False)]
 
@@ -71,8 +74,12 @@ def read_page(page: str, recurring: frozenset[int] | set[int] = frozenset()) ->
         template = not (e.inside or e.holds)
         if template and e.parts:
             hashes.append(own)
-        if e.unwanted or template and own in recurring:
+        if e.unwanted:
             del blocks[e.first_block:]
+            while again and again[-1][1] > e.first_block:
+                again.pop()
+        elif template and own in recurring and len(blocks) > e.first_block:
+            again.append((e.first_block, len(blocks)))
 
     at = 0
     while m := _TAG.search(page, at):
@@ -109,6 +116,13 @@ def read_page(page: str, recurring: frozenset[int] | set[int] = frozenset()) ->
     while len(stack) > 1:
         close()
     end_block()
+    sizes = [0, *accumulate(map(len, blocks))]
+    main = next(((a, b) for a, b in reversed(again) if 2 * (sizes[b] - sizes[a]) > sizes[-1]), (0, 0))
+    left = len(blocks)
+    for a, b in reversed(again):
+        if b <= left and not (main[0] <= a and b <= main[1]):
+            del blocks[a:b]
+            left = a
     return blocks, hashes
 
 
@@ -119,8 +133,11 @@ def host_of(url: str) -> Column:
 
 def _hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
-        found = [list(set(read_page(x.as_py() or "")[1])) for x in b["html"]]
-        yield pa.RecordBatch.from_arrays([b["page_id"], b["host"], pa.array(found, pa.list_(pa.int64()))], ["page_id", "host", "hashes"])
+        read = [read_page(x.as_py() or "") for x in b["html"]]
+        body = [xxhash.xxh3_64_intdigest("\n".join(blocks).encode("utf-8", "replace")) - (1 << 63) for blocks, _ in read]
+        found = [list(set(hashes)) for _, hashes in read]
+        yield pa.RecordBatch.from_arrays([b["page_id"], b["host"], pa.array(body, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+                                         ["page_id", "host", "body", "hashes"])
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,17 +146,23 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([b["page_id"], b["url"], pa.array(found, pa.string())], ["page_id", "url", "text"])
 
 
-def main_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
+def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.25) -> DataFrame:
     """``page_id, url, text`` of each page; the text is empty if nothing is left.
 
-    An element recurs if at least ``least_pages`` pages of the host have it.
-    Pages without an id keep such elements; a null page has no text.
+    An element recurs if at least ``least_pages`` different pages of the host have it,
+    and ``least_share`` of all its different pages.  Pages with the same text, such as
+    print views, count as one.  Pages without an id keep such elements; a null
+    page has no text.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    found = (pages.where("page_id is not null").select("page_id", host_of("url").alias("host"), "html")
-             .mapInArrow(_hashes, "page_id long, host string, hashes array<bigint>")
-             .select("page_id", "host", F.explode("hashes").alias("hash"))).checkpoint()
-    recurring = found.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-    of_page = found.join(recurring, ["host", "hash"], "left_semi").groupBy("page_id").agg(F.collect_set("hash").alias("recurring"))
+    read = (pages.where("page_id is not null").select("page_id", host_of("url").alias("host"), "html")
+            .mapInArrow(_hashes, "page_id long, host string, body long, hashes array<bigint>")).checkpoint()
+    found = read.select("page_id", "host", "body", F.explode("hashes").alias("hash"))
+    often = found.groupBy("host", "hash").agg(F.count_distinct("body").alias("n")).where(F.col("n") >= least_pages)
+    # Stored first, so that Spark can split the elements and pages of a very large host over tasks.
+    hosts = read.groupBy("host").agg(F.count_distinct("body").alias("of")).where(F.col("of") >= least_pages).checkpoint()
+    recurring = often.join(hosts, "host").where(F.col("n") >= least_share * F.col("of")).select("host", "hash").checkpoint()
+    of_page = (found.select("page_id", "host", "hash").join(recurring, ["host", "hash"], "left_semi")
+               .groupBy("page_id").agg(F.collect_set("hash").alias("recurring")))
     return pages.join(of_page, "page_id", "left").select("page_id", "url", "html", "recurring").mapInArrow(
         _texts, "page_id long, url string, text string")

@@ -16,14 +16,31 @@ def test_blocks():
 
 
 def test_what_recurs_on_a_host_is_left_out(spark):
-    rows = [(k, f"http://a.org/{k}", PAGE % "same") for k in range(5)] + [(k, f"http://b.org/{k}", PAGE % "same") for k in range(10, 13)]
+    rows = [(k, f"http://a.org/{k}", (PAGE % "same").replace("here", f"here {k}")) for k in range(5)] + [(k, f"http://b.org/{k}", PAGE % "same") for k in range(10, 13)]
     rows += [(20, None, None), (21, "x", ""), (None, "http://a.org/n", PAGE % "same")]
     got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     own = "A & B\nBold text here.\nNext part"
-    assert [got[k] for k in (0, 4, 10, 12, 20, 21, None)] == [own, own, f"Site same slogan\n{own}", f"Site same slogan\n{own}", "", "", f"Site same slogan\n{own}"]
+    assert [got[k] for k in (0, 4, 10, 12, 20, 21, None)] == [own.replace("here", "here 0"), own.replace("here", "here 4"), f"Site same slogan\n{own}", f"Site same slogan\n{own}", "", "", f"Site same slogan\n{own}"]
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_copies_and_chance_repeats_stay(spark):
+    """Copies of one page are no sign of a template, nor is a paragraph on a few of many pages."""
+    page = "<body><div>All about our little town</div><div><p>%s is a long story of its own.</p><p>%s</p></div></body>"
+    rows = [(k, f"http://copies.org/?session={k}", page % ("This", "The end.")) for k in range(8)]
+    rows += [(100 + k, f"http://big.org/{k}", page % (f"Number {k}", "The end." if k < 6 else f"End {k}.")) for k in range(40)]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[k] for k in range(8)} == {"All about our little town\nThis is a long story of its own.\nThe end."}
+    assert [got[100], got[139]] == ["Number 0 is a long story of its own.\nThe end.", "Number 39 is a long story of its own.\nEnd 39."]
+
+
+def test_a_recurring_element_with_most_of_the_text_stays():
+    page = "<body><div>Menu</div><div><p>Opening hours of the shop</p><p>Monday to Friday</p></div><p>Visit %s</p></body>"
+    hashes = set(read_page(page % 1)[1]) & set(read_page(page % 2)[1])
+    assert read_page(page % 3, hashes)[0] == ["Opening hours of the shop", "Monday to Friday", "Visit 3"]
+    assert read_page(page % 1, set(read_page(page % 1)[1]))[0] == ["Menu", "Opening hours of the shop", "Monday to Friday", "Visit 1"]
+
+
 def by_hand(url, rules, default="allow"):
     host, path = "", ""
     if url and "://" in url:
