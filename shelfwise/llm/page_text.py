@@ -29,33 +29,42 @@ UNWANTED_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored promo nav navigation menu breadcrumb breadcrumbs header footer sidebar banner cookie cookies "
     "consent notice popup modal newsletter subscribe share social related comment comments contentinfo complementary search".split())
 CONTENT = frozenset(("article", "main"))
+WHOLE = frozenset(("html", "body"))
 # An element that a start tag of the same group ends if it is still open.
 _ENDS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
 
 class _Element:
-    """An open element; ``inside`` main content, or one that ``holds`` it."""
+    """An open element; ``inside`` main content, or one that ``holds`` it; ``nested`` in an article."""
 
-    __slots__ = ("tag", "parts", "first_block", "unwanted", "inside", "holds")
+    __slots__ = ("tag", "parts", "first_block", "unwanted", "inside", "nested", "holds")
 
-    def __init__(self, tag: str, first_block: int, unwanted: bool, inside: bool):
-        self.tag, self.first_block, self.unwanted, self.inside = tag, first_block, unwanted, inside
+    def __init__(self, tag: str, first_block: int, unwanted: bool, inside: bool, nested: bool):
+        self.tag, self.first_block, self.unwanted, self.inside, self.nested = tag, first_block, unwanted, inside, nested
         self.parts, self.holds = [], tag in CONTENT
 
 
+def _is_unwanted(name: str) -> bool:
+    """Whether a whole class, id or role says so: ``cookie-banner`` does, ``no-sidebar`` does not."""
+    return all(w in UNWANTED_NAMES for w in re.split("[_-]+", name))
+
+
 def read_page(page: str, recurring: frozenset[int] | set[int] = frozenset()) -> tuple[list[str], list[int]]:
     """The text blocks of a page, and the hashes of its elements outside the main content.
 
     Blocks in unwanted elements and in those of ``recurring`` are left out.  What
     lies in an ``article`` or ``main`` element is the page's own, however
     often it occurs, and so is an element that holds one.  An element of
-    ``recurring`` with most of the page's text is the page's own as well.
+    ``recurring`` with most of the page's text is the page's own as well, and so is
+    such a form.  Names do not make an element unwanted that is or holds main
+    content, except within an article, where further articles are comments.
     """
     blocks: list[str] = []
     hashes: list[int] = []
     again: list[tuple[int, int]] = []  # the blocks of recurring elements, inner ones first
+    forms: list[tuple[int, int]] = []
     words: list[str] = []
-    stack = [_Element("", 0, False, False)]
+    stack = [_Element("", 0, False, False, False)]
 
     def end_block() -> None:
         if words:
@@ -74,12 +83,17 @@ def read_page(page: str, recurring: frozenset[int] | set[int] = frozenset()) ->
         template = not (e.inside or e.holds)
         if template and e.parts:
             hashes.append(own)
-        if e.unwanted:
+        unwanted = e.unwanted and (e.nested or not e.holds)
+        if unwanted and e.tag != "form":
             del blocks[e.first_block:]
-            while again and again[-1][1] > e.first_block:
-                again.pop()
-        elif template and own in recurring and len(blocks) > e.first_block:
-            again.append((e.first_block, len(blocks)))
+            for places in (again, forms):
+                while places and places[-1][1] > e.first_block:
+                    places.pop()
+        elif len(blocks) > e.first_block:
+            if template and own in recurring:
+                again.append((e.first_block, len(blocks)))
+            if unwanted:
+                forms.append((e.first_block, len(blocks)))
 
     at = 0
     while m := _TAG.search(page, at):
@@ -108,19 +122,21 @@ def read_page(page: str, recurring: frozenset[int] | set[int] = frozenset()) ->
             end_block()
             if stack[-1].tag in _ENDS.get(tag, ()):
                 close()
-            names = {w for n in _NAMED.finditer(m[3]) for w in re.split(r"[\s_-]+", (n[1] or n[2] or n[3] or "").lower())}
-            inside = stack[-1].inside
-            unwanted = tag in UNWANTED_TAGS or tag == "header" and not inside or bool(names & UNWANTED_NAMES)
-            stack.append(_Element(tag, len(blocks), unwanted, inside or tag in CONTENT))
+            names = {w for n in _NAMED.finditer(m[3]) for w in (n[1] or n[2] or n[3] or "").lower().split()}
+            up = stack[-1]
+            unwanted = tag in UNWANTED_TAGS or tag == "header" and not up.inside or tag not in WHOLE and any(map(_is_unwanted, names))
+            stack.append(_Element(tag, len(blocks), unwanted, up.inside or tag in CONTENT, up.nested or up.tag == "article"))
     words.append(page[at:])
     while len(stack) > 1:
         close()
     end_block()
     sizes = [0, *accumulate(map(len, blocks))]
-    main = next(((a, b) for a, b in reversed(again) if 2 * (sizes[b] - sizes[a]) > sizes[-1]), (0, 0))
+    most = lambda a, b: 2 * (sizes[b] - sizes[a]) > sizes[-1]
+    main = next((x for x in reversed(again) if most(*x)), (0, 0))
+    cut = [x for x in again if not (main[0] <= x[0] and x[1] <= main[1])] + [x for x in forms if not most(*x)]
     left = len(blocks)
-    for a, b in reversed(again):
-        if b <= left and not (main[0] <= a and b <= main[1]):
+    for a, b in sorted(cut, key=lambda x: (-x[1], x[0])):
+        if b <= left:
             del blocks[a:b]
             left = a
     return blocks, hashes

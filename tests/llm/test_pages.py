@@ -24,6 +24,16 @@ def test_what_recurs_on_a_host_is_left_out(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_names_do_not_remove_the_article():
+    own = "<h1>Title</h1><p>The text of the page.</p>"
+    for page in (f'<body class="home no-sidebar">{own}</body>', f'<body class="search">{own}</body>', f'<div class="content with-sidebar">{own}</div>',
+                 f'<article class="post has-comments">{own}</article>', f'<article class="comments">{own}</article>', f"<form><div>{own}</div></form>",
+                 f'<form><nav>Menu</nav><article>{own}</article></form>', f'<div id="banner"><main>{own}</main></div>',
+                 f'<div class="cookie-banner">We use cookies</div>{own}<form>Your name</form>',
+                 f'<article>{own}<div class="comments"><article>First!</article></div><form><p>Reply</p></form></article>'):
+        assert read_page(page)[0] == ["Title", "The text of the page."], page
+
+
 def test_copies_and_chance_repeats_stay(spark):
     """Copies of one page are no sign of a template, nor is a paragraph on a few of many pages."""
     page = "<body><div>All about our little town</div><div><p>%s is a long story of its own.</p><p>%s</p></div></body>"
