@@ -80,6 +80,18 @@ def test_learned_pattern_finds_unknown_identifier(documents):
     assert personal_data.personal_data(documents("x").limit(0)).count() == 0
 
 
+def test_contexts_find_identifiers_of_new_shapes(documents):
+    """No fixed pattern knows the last forms; a plain number that is common elsewhere is no identifier."""
+    rows = [f"please write to user{k}@example.org soon" for k in range(30)] + [f"you can call me on +49 30 {k}234567 tonight" for k in range(10, 40)]
+    rows += [f"it cost {k % 5} coins" for k in range(30)]
+    new = ["please write to name(at)example.org soon", "you can call me on 030/1234567 tonight", "please write to DE89370400440532013000 soon",
+           "you can call me on 3 tonight", "please write to us soon"]
+    found = {r["doc_id"]: r["added"] for r in personal_data.personal_data(documents(*rows, *new)).collect()}
+    got = [[(t[s["start"]:s["end"]], personal_data.KINDS[s["kind"]]) for s in found[len(rows) + k]] for k, t in enumerate(new)]
+    assert got == [[("name(at)example.org", "email")], [("030/1234567", "phone")], [("DE89370400440532013000", "email")], [], []]
+    assert not any(found[k] for k in range(len(rows)))
+
+
 def test_tagger_is_accurate_on_held_out_rows(spark, documents):
     """Keys of a form that no fixed pattern knows, after words that often come before known secrets."""
     def key(k):
