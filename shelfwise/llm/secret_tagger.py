@@ -2,9 +2,10 @@
 
 A linear-chain conditional random field tags words as the beginning of a secret,
 its inside or outside.  It sees a word's shape, the words beside it and how
-the whole text looks.  Words without a digit are outside by definition, so the
-model decodes each run of words with digits by itself, which is exact.  The model
-is trained on what the fixed patterns find in a bounded sample.
+the whole text looks.  Every word is tagged.  Where a word's own score for outside
+outweighs all that its neighbours' tags could add, the best tagging has it outside,
+so only the words between such ones need decoding, which is exact.  The model is
+trained on what the fixed patterns find in a bounded sample.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ KINDS = ("assign", "access", "hex", "tagged")
 _ASSIGN = re.compile(r"(?ai:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}+")
-_WORD = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
+_WORD = re.compile(r"\S+")
+_CHANGE = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")
 _EDGES = "\"'`.,;:!?()[]{}<>|*#&%$="
-SIZE, PER_WORD = 1024, 9
+SIZE, PER_WORD = 1024, 10
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 
 
@@ -42,33 +44,50 @@ def _name(kind: str, value: object) -> int:
     return zlib.crc32(f"{kind} {value}".encode("utf-8", "replace")) % SIZE
 
 
-def features(word: str, before: list[str], after: str, look: int) -> list[int]:
-    """The numbers of a word's ``PER_WORD`` features."""
-    core = word.strip(_EDGES)
+def _own(core: str) -> list[int]:
+    """The numbers of the features that a word has by itself."""
     digits = sum(c in "0123456789" for c in core)
     kinds = (digits == len(core), core.isalnum(), core.lower() == core, core.upper() == core, set(core) <= set("0123456789abcdef"))
-    last = before[-1].strip(_EDGES).lower() if before else ""
     return [0, _name("length", min(len(core), 48) // 4), _name("kinds", kinds), _name("kinds and length", (kinds, min(len(core), 48) // 8)),
             _name("digits", 5 * digits // max(1, len(core))), _name("distinct", min(len(set(core)), 24) // 3),
-            _name("before", (last, before[-2].strip(_EDGES).lower() if not last and len(before) > 1 else "")),
-            _name("after", after.strip(_EDGES).lower()), _name("look", look)]
-
-
-def runs_of(text: str) -> Iterator[list[tuple[int, int, list[int]]]]:
-    """Runs of neighbouring words with digits: the core's start and end and the features of each word."""
-    look = min(3, int(1000 * (text.count("=") + text.count("{")) / max(1, len(text))))
-    run, end = [], -1
-    for m in _WORD.finditer(text):
-        word = m[0]
-        if run and not text[end:m.start()].isspace():
-            yield run
-            run = []
-        start = m.start() + len(word) - len(word.lstrip(_EDGES))
-        run.append((start, m.end() - len(word) + len(word.rstrip(_EDGES)), features(
-            word, text[max(0, m.start() - 60):m.start()].split()[-2:], "".join(text[m.end():m.end() + 30].split()[:1]), look)))
-        end = m.end()
-    if run:
-        yield run
+            _name("changes", min(len(_CHANGE.findall(core)), 6))]
+
+
+def features(words: list[str], k: int, look: int) -> list[int]:
+    """The numbers of the ``PER_WORD`` features of word ``k``."""
+    last, second, after = (words[i].strip(_EDGES).lower() if 0 <= i < len(words) else "" for i in (k - 1, k - 2, k + 1))
+    return [*_own(words[k].strip(_EDGES)), _name("before", (last, "" if last else second)), _name("after", after), _name("look", look)]
+
+
+def look_of(text: str) -> int:
+    """How much the text looks like code or settings, from 0 to 3."""
+    return min(3, int(1000 * (text.count("=") + text.count("{")) / max(1, len(text))))
+
+
+class _Scores(dict):
+    """Numbers of words; ``rows`` has each word's part in its own tag scores and in those of its neighbours."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights, self.rows = weights, np.zeros((1024, 4, 3))
+
+    def __missing__(self, word: str) -> int:
+        k = self[word] = len(self)
+        if k == len(self.rows):
+            self.rows = np.concatenate((self.rows, np.zeros_like(self.rows)))
+        core, w = word.strip(_EDGES), self.weights
+        low = core.lower()
+        # The second row is for the next word, or, without a core, says that the word before counts there.
+        self.rows[k] = (w[_own(core)].sum(axis=0), w[_name("before", (low, ""))] if low else [np.nan] * 3, w[_name("before", ("", low))], w[_name("after", low)])
+        return k
+
+    def of(self, words: list[str], look: int) -> np.ndarray:
+        """The tag scores of all words of a text."""
+        if len(self) > 200_000:
+            self.clear()
+        ids = np.fromiter(map(self.__getitem__, ["", "", *words, ""]), int, len(words) + 3)
+        before = self.rows[ids[1:-2], 1]
+        before = np.where(np.isnan(before), self.rows[ids[:-3], 2], before)
+        return self.rows[ids[2:-1], 0] + before + self.rows[ids[3:], 3] + self.weights[_name("look", look)]
 
 
 class Tagger:
@@ -76,19 +95,21 @@ class Tagger:
 
     def __init__(self, words: np.ndarray | None = None, steps: np.ndarray | None = None):
         self.words = np.zeros((SIZE, 3)) if words is None else words
-        self.steps = np.zeros((4, 3)) if steps is None else steps  # the last row: from the start of a run
+        self.steps = np.zeros((4, 3)) if steps is None else steps  # the last row: from the start of a text
+        self.scores = _Scores(self.words)
 
-    def fit(self, runs: list[tuple[np.ndarray, np.ndarray]], rounds: int = 150, rate: float = 0.3, decay: float = 1e-4) -> Tagger:
-        """Maximise the likelihood of runs, each the features and the tags of its words, by adaptive gradient steps."""
+    def fit(self, runs: list[tuple[np.ndarray, np.ndarray, int]], rounds: int = 150, rate: float = 0.3, decay: float = 1e-4) -> Tagger:
+        """Maximise the likelihood of runs, each the features and tags of its words and its weight, by adaptive gradient steps."""
         if not runs:
             return self
-        n, longest = len(runs), max(len(t) for _, t in runs)
+        n, longest = len(runs), max(len(t) for _, t, _ in runs)
         x, y, there = np.zeros((n, longest, PER_WORD), int), np.zeros((n, longest), int), np.zeros((n, longest), bool)
-        for k, (a, b) in enumerate(runs):
+        for k, (a, b, _) in enumerate(runs):
             x[k, :len(b)], y[k, :len(b)], there[k, :len(b)] = a, b, True
         seen_words, seen_steps = np.full((SIZE, 3), 1e-8), np.full((4, 3), 1e-8)
         target = np.eye(3)[y] * there[..., None]
-        total = there.sum()
+        weight = np.array([w for _, _, w in runs], float)[:, None, None]
+        total = (there * weight[..., 0]).sum()
         for _ in range(rounds):
             score = self.words[x].sum(axis=2)
             forward = np.zeros((n, longest, 3))
@@ -100,13 +121,14 @@ class Tagger:
             backward, moves = np.zeros((n, longest, 3)), np.zeros((4, 3))
             for t in range(longest - 1, 0, -1):
                 ahead = self.steps[None, :3] + (score[:, t] + backward[:, t])[:, None, :]
-                pair = np.exp(forward[:, t - 1, :, None] + ahead - whole[:, None, None]) * there[:, t, None, None]
+                pair = np.exp(forward[:, t - 1, :, None] + ahead - whole[:, None, None]) * there[:, t, None, None] * weight
                 moves[:3] += pair.sum(axis=0)
-                np.subtract.at(moves, (y[:, t - 1][there[:, t]], y[:, t][there[:, t]]), 1)
+                np.subtract.at(moves, (y[:, t - 1][there[:, t]], y[:, t][there[:, t]]), weight[there[:, t], 0, 0])
                 backward[:, t - 1] = np.where(there[:, t, None], np.logaddexp.reduce(ahead, axis=2), backward[:, t])
             chance = np.exp(forward + backward - whole[:, None, None]) * there[..., None]
-            moves[3] = (chance[:, 0] - target[:, 0]).sum(axis=0)
-            slope = np.stack([np.bincount(x.ravel(), np.repeat((chance - target)[..., c].ravel(), PER_WORD), SIZE) for c in range(3)], axis=1)
+            error = (chance - target) * weight
+            moves[3] = error[:, 0].sum(axis=0)
+            slope = np.stack([np.bincount(x.ravel(), np.repeat(error[..., c].ravel(), PER_WORD), SIZE) for c in range(3)], axis=1)
             slope, moves = slope / total + decay * self.words, moves / total + decay * self.steps
             seen_words += slope**2
             seen_steps += moves**2
@@ -115,66 +137,93 @@ class Tagger:
         return self
 
     def tags(self, x: np.ndarray) -> list[int]:
-        """The most likely tags of a run (Viterbi)."""
-        score, back = self.words[x].sum(axis=1), []
-        best = score[0] + self.steps[3]
+        """The most likely tags of words with features ``x``."""
+        return self._best(self.words[x].sum(axis=1), self.steps[3], np.zeros(3))
+
+    def _best(self, score: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[int]:
+        """The best tags (Viterbi), with what the steps to the first and from the last word add."""
+        back, best = [], score[0] + first
         for s in score[1:]:
             ways = best[:, None] + self.steps[:3]
             back.append(ways.argmax(axis=0))
             best = ways.max(axis=0) + s
-        out = [int(best.argmax())]
+        out = [int((best + last).argmax())]
         for b in reversed(back):
             out.append(int(b[out[-1]]))
         return out[::-1]
 
-
-def labelled(text: str, longest: int = 32) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of a text with tags from the fixed patterns; longer runs are cut for training."""
-    spans = fixed_spans(text)
-    for run in runs_of(text):
-        tags, held = [], None
-        for start, end, _ in run:
-            span = next((s for s in spans if s[0] < end and start < s[2]), None)
-            tags.append(OUTSIDE if span is None else INSIDE if span is held else BEGIN)
-            held = span
-        for k in range(0, len(run), longest):
-            yield np.array([f for _, _, f in run[k:k + longest]]), np.array(tags[k:k + longest])
+    def tags_of(self, words: list[str], look: int) -> dict[int, int]:
+        """The most likely tags of a text's words, without those outside."""
+        if not words:
+            return {}
+        score, steps = self.scores.of(words, look), self.steps
+        gain = (steps - steps[:, :1]).max(axis=0) + (steps[:3] - steps[0]).max(axis=1).clip(0)
+        open_ = np.flatnonzero((score[:, :1] - score[:, 1:] <= gain[1:] + 1e-9).any(axis=1))
+        out = {}
+        for run in np.split(open_, np.flatnonzero(np.diff(open_) > 1) + 1) if len(open_) else ():
+            a, b = int(run[0]), int(run[-1]) + 1
+            tags = self._best(score[a:b], steps[OUTSIDE if a else 3], steps[:3, OUTSIDE] if b < len(words) else np.zeros(3))
+            out.update((a + k, t) for k, t in enumerate(tags) if t != OUTSIDE)
+        return out
+
+
+def labelled(text: str, every: int = 1, longest: int = 16) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Pieces of a text with tags from the fixed patterns, and weights: all with a secret, and one in ``every`` of the others."""
+    # Of an assignment only the value is secret.
+    spans = [(_ASSIGN.match(text, a).start(1) if k == 0 else a, b) for a, k, b in fixed_spans(text)]
+    found, words, look, at = list(_WORD.finditer(text)), text.split(), look_of(text), 0
+    spans.sort()
+    tags, held = [], None
+    for m in found:
+        while at < len(spans) and spans[at][1] <= m.start():
+            at += 1
+        span = spans[at] if at < len(spans) and spans[at][0] < m.end() else None
+        tags.append(OUTSIDE if span is None else INSIDE if span is held else BEGIN)
+        held = span
+    for k in range(0, len(words), longest):
+        own = tags[k:k + longest]
+        secret = any(own)
+        if secret or zlib.crc32(" ".join(words[k:k + longest]).encode("utf-8", "replace")) % every == 0:
+            yield np.array([features(words, i, look) for i in range(k, k + len(own))]), np.array(own), 1 if secret else every
 
 
 def train_tagger(docs: DataFrame, sample_rows: int = 20_000, most_runs: int = 5000) -> Tagger:
     """A tagger from at most ``most_runs`` runs of the ``sample_rows`` documents whose ids hash lowest."""
-    last = docs.where("doc_id is not null").select(F.xxhash64("doc_id").alias("h")).orderBy("h").limit(sample_rows).agg(F.max("h")).head()[0]
+    last = docs.where("doc_id is not null").select(F.xxhash64("doc_id").alias("h")).orderBy("h").limit(sample_rows).agg(F.max("h"), F.count("*")).head()
+    last, every = last[0], 1 + last[1] // 1000
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [(h, x.ravel().tolist(), y.tolist()) for h, t in zip(b["h"].to_pylist(), b["text"]) for x, y in labelled(t.as_py() or "")]
-            columns = [pa.array([r[k] for r in found], t) for k, t in enumerate((pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())))]
-            yield pa.RecordBatch.from_arrays(columns, ["h", "x", "y"])
+            found = [(h, x.ravel().tolist(), y.tolist(), w) for h, t in zip(b["h"].to_pylist(), b["text"]) for x, y, w in labelled(t.as_py() or "", every)]
+            columns = [pa.array([r[k] for r in found], t) for k, t in enumerate((pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["h", "x", "y", "weight"])
 
     if last is None:
         return Tagger()
     rows = (docs.select(F.xxhash64("doc_id").alias("h"), F.col("text").cast("string")).where(F.col("h") <= last)
-            .mapInArrow(runs, "h long, x array<bigint>, y array<bigint>").orderBy("h", "x", "y").limit(most_runs).collect())
-    return Tagger().fit([(np.array(r["x"]).reshape(-1, PER_WORD), np.array(r["y"])) for r in rows])
+            .mapInArrow(runs, "h long, x array<bigint>, y array<bigint>, weight long").orderBy("h", "x", "y").limit(most_runs).collect())
+    return Tagger().fit([(np.array(r["x"]).reshape(-1, PER_WORD), np.array(r["y"]), r["weight"]) for r in rows])
 
 
 def tagged_spans(text: str, tagger: Tagger, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Secrets that the tagger finds outside the ``known`` ones."""
-    out, at = [], 0
-    for run in runs_of(text):
-        tags, found = tagger.tags(np.array([f for _, _, f in run])), []
-        for tag, (start, end, _) in zip(tags, run):
-            if tag == INSIDE and found and found[-1][3]:
-                found[-1] = (found[-1][0], 3, end, True)
-            elif tag != OUTSIDE:
-                found.append((start, 3, end, True))
-            elif found:
-                found[-1] = (*found[-1][:3], False)
-        for start, kind, end, _ in found:
-            while at < len(known) and known[at][2] <= start:
-                at += 1
-            if start < end and not any(k[0] < end and start < k[2] for k in known[at:at + 8]):
-                out.append((start, kind, end))
+    tags = tagger.tags_of(text.split(), look_of(text))
+    if not tags:
+        return []
+    found, out, at = [], [], 0
+    for k, m in enumerate(_WORD.finditer(text)):
+        if k in tags:
+            word = m[0]
+            start, end = m.start() + len(word) - len(word.lstrip(_EDGES)), m.end() - len(word) + len(word.rstrip(_EDGES))
+            if tags[k] == INSIDE and k - 1 in tags:
+                found[-1] = (found[-1][0], 3, end)
+            else:
+                found.append((start, 3, end))
+    for start, kind, end in found:
+        while at < len(known) and known[at][2] <= start:
+            at += 1
+        if start < end and not any(k[0] < end and start < k[2] for k in known[at:at + 8]):
+            out.append((start, kind, end))
     return out
 
 

@@ -109,6 +109,29 @@ def test_tagger_is_accurate_on_held_out_rows(spark, documents):
     assert secret_tagger.secrets(documents((None, None), (1, "")).withColumn("spans", F.lit(1))).count() == 2
 
 
+def test_tagger_finds_held_out_secrets_without_digits(documents):
+    """Made-up passphrases of letters only, after a word that no fixed pattern knows."""
+    def key(k):
+        return "".join(chr(b % 26 + (65 if b & 128 else 97)) for b in hashlib.sha256(str(k).encode()).digest()[:16])
+
+    rows = [f"The new password: {key(k)} works for Anna" if k % 2 else f"Our Berlin office sold many interesting products to Customer {k} today" for k in range(400)]
+    tagger = secret_tagger.train_tagger(documents(*rows))
+    find = lambda t: [t[a:b] for a, _, b in secret_tagger.tagged_spans(t, tagger, secret_tagger.fixed_spans(t))]
+    assert sum(find(f"The new passphrase {key(k)} works for Anna") == [key(k)] for k in range(1000, 1100)) >= 95
+    assert not find("Our London office sold interesting products to Anna today")
+
+
+def test_tags_of_a_text_equal_decoding_all_words():
+    import numpy as np
+
+    rng, words = np.random.default_rng(2), 'a = "b1 Cd , ; e 77 f'.split()
+    for _ in range(60):
+        tagger = secret_tagger.Tagger(rng.normal(size=(secret_tagger.SIZE, 3)), rng.normal(size=(4, 3)))
+        text = [words[k] for k in rng.integers(0, len(words), 30)]
+        whole = tagger.tags(np.array([secret_tagger.features(text, k, 1) for k in range(30)]))
+        assert tagger.tags_of(text, 1) == {k: t for k, t in enumerate(whole) if t}
+
+
 def test_viterbi_equals_trying_all_taggings():
     import itertools
 
