@@ -109,7 +109,8 @@ class Tagger:
         seen_words, seen_steps = np.full((SIZE, 3), 1e-8), np.full((4, 3), 1e-8)
         target = np.eye(3)[y] * there[..., None]
         weight = np.array([w for _, _, w in runs], float)[:, None, None]
-        total = (there * weight[..., 0]).sum()
+        # Secrets are rare among all words; measured against all of them they would weigh less than the decay.
+        total = max(1, (y != OUTSIDE).sum())
         for _ in range(rounds):
             score = self.words[x].sum(axis=2)
             forward = np.zeros((n, longest, 3))
