@@ -36,9 +36,16 @@ def test_equals_comparing_all_runs(documents):
 def test_a_long_passage_leaves_later_documents_only(documents):
     passage = "\n".join(" ".join(f"p{k}x{j}" for j in range(20)) for k in range(3))
     short = "a licence line"
-    docs = documents(f"one\n{passage}\ntwo\n{short}", f"{short}\nthree\n{passage}", (5, None), (6, ""), (None, passage), f"{short}\nfour")
+    docs = documents(f"one\n{passage}\ntwo\n{short}", f"{short}\nthree\n{passage}", (5, None), (6, ""), (None, passage), (7, f"{short}\nfour"))
     rows = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in without_repeated_lines(docs).collect()}
-    assert rows == {0: (f"one\n{passage}\ntwo\n{short}", 0), 1: (f"{short}\nthree", 3), 5: (None if rows[5][0] is None else f"{short}\nfour", 0),
-                    6: ("", 0), None: (passage, 0)} or rows[5][1] == 0
+    assert rows == {0: (f"one\n{passage}\ntwo\n{short}", 0), 1: (f"{short}\nthree", 3), 5: (None, 0),
+                    6: ("", 0), None: (passage, 0), 7: (f"{short}\nfour", 0)}
     assert without_repeated_lines(docs.limit(0)).count() == 0
     assert without_repeated_lines(docs.withColumnRenamed("lang", "pos")).columns == ["doc_id", "text", "pos", "n_removed_lines"]
+
+
+def test_rows_that_repeat_an_id_and_its_text_are_cut_alike(documents):
+    passage = "\n".join(" ".join(f"p{k}x{j}" for j in range(20)) for k in range(3))
+    docs = documents((0, passage), (0, passage), (3, f"a\n{passage}"), (3, f"a\n{passage}"))
+    rows = sorted((r["doc_id"], r["text"], r["n_removed_lines"]) for r in without_repeated_lines(docs).collect())
+    assert rows == [(0, passage, 0)] * 2 + [(3, "a", 3)] * 2
