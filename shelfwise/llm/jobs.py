@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import (
     decontamination,
+    filter_audit,
     line_dedup,
     packing,
     page_text,
     personal_data,
+    pieces,
     quality_rules,
     secret_tagger,
     simhash,
     token_files,
     url_rules,
+    whitening,
 )
 from shelfwise.session import checkpoint_root
 
@@ -106,3 +109,23 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes from each source, in every order of the filters."""
+    counts = filter_audit.failure_counts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return filter_audit.interactions(counts)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of each embedding."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def piece_encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashes of each document's sentencepiece ids and of the text that they decode to."""
+    model = _vocabulary("piece_bpe_32k.model")
+    found = pieces.decode_ids(pieces.encode_texts(_table(spark, data_dir, "documents"), model), model)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
