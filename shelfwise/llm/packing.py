@@ -19,11 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tokens import encoder
+from shelfwise.llm.chunk_table import blocks
+from shelfwise.llm.tokens import WordEncoder, encoder
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 #: Sequences per task are numbered within a range of this size.
 TASK_RANGE = 1 << 32
+#: Marks that end a sentence in Chinese, Japanese, Arabic, Urdu, Hindi, Armenian, Ethiopic and Burmese.
+OTHER_STOPS = "。！？｡؟۔।॥։።၊။…"
 
 
 def choose_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[int]:
@@ -52,19 +55,20 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[
     return [0, *cuts[::-1]]
 
 
-def possible_cuts(lengths: np.ndarray, sentence_ends: np.ndarray, window: int, sentence: float, inside: float) -> tuple[np.ndarray, np.ndarray]:
+def possible_cuts(lengths: np.ndarray, sentence_ends: np.ndarray, slack: int, sentence: float, inside: float) -> tuple[np.ndarray, np.ndarray]:
     """Places and penalties: document ends are free, sentence ends cost ``sentence``.
 
-    Where neither comes for half a window, places an eighth of a window apart
-    are added at a cost of ``inside``.
+    Wherever neither comes for more than ``slack`` ids, places that far apart are added at a
+    cost of ``inside``, so no window has to be shorter than its limit by more than ``slack``.
     """
     ends = np.cumsum(lengths)
     places = np.union1d(ends, sentence_ends)
-    gaps = np.diff(np.concatenate(([0], places)))
-    step = max(1, window // 8)
-    extra = [np.arange(places[k] - gaps[k] + step, places[k], step) for k in np.flatnonzero(gaps > max(1, window // 2))]
-    extra = np.concatenate(extra) if extra else np.array([], dtype=np.int64)
-    penalties = np.where(np.isin(places, ends), 0.0, sentence)
+    before = np.concatenate(([0], places[:-1]))
+    more = (places - before - 1) // slack
+    nth = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more)
+    extra = np.repeat(before, more) + (nth + 1) * slack
+    penalties = np.full(len(places), sentence)
+    penalties[np.searchsorted(places, ends)] = 0.0
     places, penalties = np.concatenate((places, extra)), np.concatenate((penalties, np.full(len(extra), inside)))
     order = np.argsort(places, kind="stable")
     return places[order], penalties[order]
@@ -74,7 +78,7 @@ class Packer:
     """Takes documents one after another and gives the pieces of finished windows."""
 
     def __init__(self, window: int, stops: np.ndarray, first_sequence: int, sentence: float, inside: float, block: int):
-        self.window, self.stops, self.sequence, self.block = window, stops, first_sequence, block
+        self.window, self.stops, self.sequence, self.block = window, stops, first_sequence, block  # stops: by id, whether it ends a sentence
         self.sentence, self.inside = sentence, inside
         self.docs: list[tuple[int | None, int, int, np.ndarray]] = []  # id, ids before this rest, all ids, the rest
         self.size = 0
@@ -90,8 +94,8 @@ class Packer:
         if not self.size:
             return
         stream = np.concatenate([d[3] for d in self.docs])
-        ends = np.flatnonzero(np.isin(stream, self.stops)) + 1
-        cuts = choose_cuts(*possible_cuts(np.array([len(d[3]) for d in self.docs]), ends, self.window, self.sentence, self.inside), self.window)
+        ends = np.flatnonzero(self.stops[stream]) + 1
+        cuts = choose_cuts(*possible_cuts(np.array([len(d[3]) for d in self.docs]), ends, max(1, self.window // 128), self.sentence, self.inside), self.window)
         cuts = cuts if last else cuts[:-4] or [0]
         k, at = 0, 0  # the document and where its rest begins in the stream
         for low, high in zip(cuts, cuts[1:]):
@@ -111,21 +115,30 @@ class Packer:
         self.docs, self.size = rest, sum(len(d[3]) for d in rest)
 
 
+def sentence_stops(coder: WordEncoder, end_id: int) -> np.ndarray:
+    """By id, whether it ends a sentence or a document."""
+    words = coder.tokenizer.get_vocab()
+    stops = np.zeros(max(end_id, *words.values()) + 1, bool)
+    stops[[i for w, i in words.items() if w.removesuffix("</w>").strip("\"'`)]").endswith((".", "!", "?"))] + [end_id]] = True
+    for mark in OTHER_STOPS:
+        ids = coder.tokenizer.encode(mark, add_special_tokens=False).ids
+        stops[ids if len(ids) == 1 else []] = True
+    return stops
+
+
 def _pack(path: str, end_id: int, window: int, sentence: float, inside: float, block: int):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(path, 500_000)
-        words = coder.tokenizer.get_vocab()
-        stops = np.array([i for w, i in words.items() if w.removesuffix("</w>").strip("\"'`)]").endswith((".", "!", "?"))] + [end_id], dtype="<u4")
-        packer = Packer(window, stops, TaskContext.get().partitionId() * TASK_RANGE, sentence, inside, block)
+        coder = encoder(path)
+        packer = Packer(window, sentence_stops(coder, end_id), TaskContext.get().partitionId() * TASK_RANGE, sentence, inside, block)
         kinds = [pa.int64()] * 7
         names = [x.split()[0] for x in PIECES.split(", ")]
         table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
+            for part in blocks(batch):
                 rows = []
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), coder.encode(part["text"].to_pylist())):
-                    rows += packer.add(doc_id, np.append(ids, np.array([end_id], dtype="<u4")))
+                ids, at = coder.encode(part["text"], end_id)
+                for doc_id, own in zip(part["doc_id"].to_pylist(), np.split(ids, at[1:-1])):
+                    rows += packer.add(doc_id, own)
                 if rows:
                     yield table(rows)
         if rows := list(packer.flush()):
@@ -134,7 +147,7 @@ def _pack(path: str, end_id: int, window: int, sentence: float, inside: float, b
     return pack
 
 
-def packed(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096, sentence: float = 8.0, inside: float = 64.0,
+def packed(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096, sentence: float = 4.0, inside: float = 24.0,
            block: int = 2_000_000) -> DataFrame:
     """The pieces of all documents in sequences of at most ``window`` ids.
 
@@ -142,7 +155,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096,
     follows each document; a null or empty text is this id alone.  A piece holds
     ``length`` ids of a document from ``start`` on, at ``offset`` of its sequence,
     with their crc32 as little-endian 32-bit numbers.  Documents keep the
-    order in which a task reads them, and only a task's last sequence can be short.
+    order in which a task reads them.  Padding stays around a hundredth of a sequence; one sequence of a task can be shorter.
     ``block`` is the number of ids cut at a time, which bounds a task's memory.
     """
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

@@ -60,7 +60,7 @@ class PieceEncoder:
 
 
 @functools.cache
-def piece_encoder(path: str, most_words: int = 1_000_000) -> PieceEncoder:
+def piece_encoder(path: str, most_words: int = 200_000) -> PieceEncoder:
     """The encoder of a model file; each Python worker has one, which its tasks share."""
     return PieceEncoder(path, most_words)
 
@@ -92,7 +92,9 @@ def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
-                texts = [processor.decode(row.values.to_pylist()) if row.is_valid and len(row.values) else "" for row in part["ids"]]
+                ends = pc.fill_null(pc.list_value_length(part["ids"]), 0).to_numpy(zero_copy_only=False).cumsum()
+                flat = part["ids"].flatten().to_numpy(zero_copy_only=False)
+                texts = [processor.decode(own.tolist()) if len(own) else "" for own in np.split(flat, ends)[:-1]]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

@@ -21,14 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.chunk_table import blocks
 from shelfwise.llm.tokens import encoder
 
 SHARDS = "part int, number int, dictionary string, width int, doc_ids array<bigint>, sizes array<bigint>, offsets array<bigint>, frames binary"
 BROADCAST_SHARDS = 1_000_000
 
 
-def _ids(path: str, end_id: int, texts: list[str | None]) -> list[np.ndarray]:
-    return [np.append(x, np.array([end_id], dtype="<u4")) for x in encoder(path).encode(texts)]
+def _ids(path: str, end_id: int, texts: pa.StringArray) -> list[np.ndarray]:
+    ids, at = encoder(path).encode(texts, end_id)
+    return np.split(ids, at[1:-1])
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int, width: int, sample_rows: int = 1000, size: int = 65_536) -> bytes:
@@ -40,8 +42,9 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int, width: int, s
 
     def serialized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids = [x[:16_384].astype(f"<u{width}").tobytes() for x in _ids(tokenizer, end_id, b["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
+            for some in blocks(b):
+                ids = [x[:16_384].astype(f"<u{width}").tobytes() for x in _ids(tokenizer, end_id, some["text"])]
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
 
     found = docs.where(F.col("doc_id").isin(chosen)).select("text").mapInArrow(serialized, "ids binary").collect()
     try:
@@ -79,9 +82,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0,
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, kinds)], [x.split()[0] for x in SHARDS.split(", ")])
 
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                some = batch.slice(low, 500)
-                for doc_id, own in zip(some["doc_id"].to_pylist(), _ids(tokenizer, end_id, some["text"].to_pylist())):
+            for some in blocks(batch):
+                for doc_id, own in zip(some["doc_id"].to_pylist(), _ids(tokenizer, end_id, some["text"])):
                     frame = compress(own.astype(f"<u{width}").tobytes())
                     ids.append(doc_id), sizes.append(len(own)), frames.append(frame)
                     held += len(frame)

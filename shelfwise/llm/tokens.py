@@ -3,68 +3,80 @@
 from __future__ import annotations
 
 import functools
-import re
-from array import array
-from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Unicode white space: the characters that end a word for the tokenizers.
-SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+from shelfwise.llm.chunk_table import ChunkTable, text_bytes
 
-#: What Python takes for white space and the tokenizers don't.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SPACE, _MARK, _OTHER = 1, 2, 4
+
+
+def _byte_kinds() -> np.ndarray:
+    """What each byte says about its character: ASCII white space, another ASCII character, or the first byte of no white space.
+
+    Bytes that may begin white space beyond ASCII, and the separators that some libraries take for it, say nothing.
+    """
+    kinds = np.zeros(256, np.uint8)
+    kinds[[*range(9, 14), 32]] = _SPACE
+    kinds[[*range(9), *range(14, 28), *range(33, 128)]] = _MARK | _OTHER
+    kinds[[*range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = _OTHER
+    return kinds
+
+
+_KINDS = _byte_kinds()
+
+
+def word_starts(data: np.ndarray, begins: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Where chunks begin that the tokenizers encode alike alone and within their text.
+
+    A word begins with the one space before it.  Other white space is a chunk of its own,
+    and the last character of a longer run is apart from the rest.  Texts marked in
+    ``whole`` stay in one piece.
+    """
+    kinds = _KINDS[data]
+    before = np.concatenate(([0], kinds[:-1]))[: len(kinds)].astype(np.uint8)
+    first = begins[:-1][np.diff(begins) > 0]
+    before[first] = 0
+    words = np.flatnonzero((before == _SPACE) & (kinds & _OTHER > 0))
+    starts = (before & _MARK > 0) & (kinds == _SPACE)
+    starts[words - 1] = True
+    starts[words[data[words - 1] != 32]] = True
+    for k in np.flatnonzero(whole):
+        starts[begins[k] : begins[k + 1]] = False
+    starts[first] = True
+    return np.flatnonzero(starts)
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words it has seen.
+    """Encodes texts by their distinct words.
 
     Both supported kinds of vocabulary split a text at white space before they
-    merge anything, so the ids of a text are those of its pieces in a row: a
-    word with the space before it, or a run of white space that no word takes.
+    merge anything, so the ids of a text are those of its words in a row.
     Texts with ``<|``, which may start a special token, are encoded as a whole.
-    ``most_words`` bounds the memory; further words are encoded each time.
     """
 
-    def __init__(self, path: str, most_words: int = 1_500_000):
+    def __init__(self, path: str, most_words: int) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.pieces = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]").findall
-        self.drops_space = not self.tokenizer.encode(" \n\t", add_special_tokens=False).ids
-        self.known: dict[str, bytes] = {}
-        self.most_words = most_words
-
-    def _split(self, text: str) -> list[str]:
-        if self.drops_space and not _SEPARATORS.search(text):
-            return text.split()
-        return self.pieces(text)
-
-    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
-        """Unsigned 32-bit ids of each text, without added special tokens; null texts have none."""
-        recall, new, found = self.known.get, {}, []
-        for text in texts:
-            if text and "<|" in text:
-                found.append(([array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()], [], []))
-                continue
-            words = self._split(text or "")
-            ids = list(map(recall, words))
-            gaps = [k for k, x in enumerate(ids) if x is None]
-            missing = [words[k] for k in gaps]
-            new.update(dict.fromkeys(missing))
-            found.append((ids, gaps, missing))
-        encoded = self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False)
-        new = dict(zip(new, [array("I", x.ids).tobytes() for x in encoded]))
-        for ids, gaps, missing in found:
-            for k, word in zip(gaps, missing):
-                ids[k] = new[word]
-        if len(self.known) + len(new) <= self.most_words:
-            self.known.update(new)
-        return [np.frombuffer(b"".join(ids), dtype="<u4") for ids, _, _ in found]
+        encode = self.tokenizer.encode_batch_fast
+        self.table = ChunkTable(lambda words: [x.ids for x in encode(words, add_special_tokens=False)], most_words)
+
+    def encode(self, texts: pa.StringArray, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and where each text's begin, with the end; ``end_id`` follows each text.  Null texts are empty."""
+        data, begins = text_bytes(texts)
+        starts = word_starts(data, begins, pc.fill_null(pc.match_substring(texts, "<|"), False).to_numpy(zero_copy_only=False))
+        ids, at = self.table.ids(data, starts)
+        at = at[np.searchsorted(starts, begins)]
+        if end_id is None:
+            return ids, at
+        return np.insert(ids, at[1:], np.uint32(end_id)), at + np.arange(len(at))
 
 
 @functools.cache
-def encoder(path: str, most_words: int = 1_500_000) -> WordEncoder:
+def encoder(path: str, most_words: int = 300_000) -> WordEncoder:
     """The encoder of a vocabulary file; each Python worker has one, which its tasks share and which stays in memory."""
     import os
 

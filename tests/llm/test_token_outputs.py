@@ -2,10 +2,12 @@
 
 import itertools
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -27,9 +29,19 @@ def plain_ids(path, texts, end):
 @pytest.mark.parametrize("most_words", [0, 10, 10_000])
 def test_word_by_word_ids_equal_whole_text_ids(path, most_words, texts):
     some = [*ODD, None, *itertools.islice(texts.values(), 60)]
-    got = WordEncoder(path, most_words).encode(some) + WordEncoder(path, most_words).encode(some[:5])
-    for text, ids, want in zip([*some, *some[:5]], got, plain_ids(path, [*some, *some[:5]], 0)):
-        assert ids.tolist() == want[:-1].tolist(), text
+    coder = WordEncoder(path, most_words)
+    for texts in (some, some[:5], random_texts(3000)):
+        for end in (None, 7):
+            ids, at = coder.encode(pa.array(texts, pa.string()), end)
+            for text, a, b, want in zip(texts, at, at[1:], plain_ids(path, texts, 7)):
+                assert ids[a:b].tolist() == want[: None if end else -1].tolist(), text
+
+
+def random_texts(n):
+    """Short texts full of the places where words and white space meet."""
+    rng = random.Random(n)
+    parts = [*"  \n\t\r\x0b\x1cab.'1-", "'s", "\u00a0", "\u3000", "\u2009", "\x85", "é", "中", "\u0301", "“", "😀", "Σ", "Ä"]
+    return ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(n)]
 
 
 def check_pieces(rows, ids, window):
@@ -61,6 +73,13 @@ def test_packed_documents(spark, data_dir, texts):
     assert sum(map(len, ids.values())) > 0.98 * 4096 * (n - 1)
 
 
+@pytest.mark.parametrize("length", [1100, 1366, 2000, 5000])
+def test_documents_without_sentence_ends_fill_the_sequences(documents, length):
+    rows = packing.packed(documents(*["no " * (length - 1)] * 60).coalesce(1), WORD).collect()
+    assert sum(r["length"] for r in rows) == 60 * length
+    assert 60 * length >= 0.98 * 4096 * (len({r["sequence_id"] for r in rows}) - 1)
+
+
 def test_packing_in_small_blocks(documents):
     texts = [*ODD, "No stop here " * 200, "One two. Three four! " * 50]
     ids = dict(enumerate(plain_ids(WORD, texts, 2)))
