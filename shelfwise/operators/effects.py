@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import pct_change
-from shelfwise.operators.quality import day_prices
+from shelfwise.functions.text import canonical_value
+from shelfwise.operators.quality import CANONICAL_SQL, day_prices
 
 
 def matched_promo_uplift(silver: DataFrame) -> DataFrame:
@@ -29,6 +30,31 @@ def matched_promo_uplift(silver: DataFrame) -> DataFrame:
     return out.withColumn("uplift_pct", pct_change(F.col("promo_avg_units"), F.col("matched_avg_units")))
 
 
+def net_promo_effect(silver: DataFrame) -> DataFrame:
+    """Units that promotions bring per category, less what the store's other products of that category lose meanwhile.
+
+    Both are measured against calm days of the same store, SKU and category: days without a
+    promotion of the SKU or of another one in its category.  Rows without a calm day to compare with are left out.
+    Silver is reduced to a row per store, SKU, day and kind first, so a window holds no more than the SKUs a
+    store sells in one category on one day.
+    """
+    promo = F.col("is_promo")
+    days = silver.withColumn("category", canonical_value("category")).where("category <> ''").groupBy(
+        "store_id", "sku_id", "category", "sale_date", "is_promo").agg(F.count("*").alias("n"), F.sum("units_sold").alias("u"))
+    shelf = Window.partitionBy("store_id", "category", "sale_date")
+    on_promo = F.when(promo, F.col("sku_id"))
+    other = (F.min(on_promo).over(shelf) != F.col("sku_id")) | (F.max(on_promo).over(shelf) != F.col("sku_id"))
+    kind = F.when(promo, "promo").when(other, "other").otherwise("calm")
+    of = lambda k, c: F.coalesce(F.sum(F.when(F.col("kind") == k, F.col(c))), F.lit(0))
+    pairs = days.withColumn("kind", kind).groupBy("store_id", "sku_id", "category").agg(
+        *[of(k, c).alias(f"{k}_{c}") for k in ("promo", "other", "calm") for c in ("n", "u")]).where("calm_n > 0 and promo_n + other_n > 0")
+    expected = lambda k: F.sum(F.col(f"{k}_n") * F.col("calm_u") / F.col("calm_n")).alias(f"{k}_expected")
+    out = pairs.groupBy("category").agg(
+        F.sum("promo_n").alias("n_promo_rows"), F.sum("promo_u").alias("promo_units"), expected("promo"),
+        F.sum("other_n").alias("n_other_rows"), F.sum("other_u").alias("other_units"), expected("other"))
+    return out.withColumn("net_units", F.col("promo_units") - F.col("promo_expected") + F.col("other_units") - F.col("other_expected"))
+
+
 def price_rise_effect(silver: DataFrame, window_days: int = 365) -> DataFrame:
     """Mean units and revenue per row before and after the price rises of each SKU.
 
@@ -66,6 +92,22 @@ FROM silver JOIN pair USING (store_id, sku_id) WHERE is_promo
 GROUP BY GROUPING SETS ((sku_id), ()) HAVING count(*) > 0
 """
 
+NET_PROMO_EFFECT_SQL = f"""
+WITH s AS (SELECT *, {CANONICAL_SQL.format(c='category')} AS cat FROM silver WHERE {CANONICAL_SQL.format(c='category')} <> '')
+, shown AS (SELECT DISTINCT store_id, sale_date, cat, sku_id FROM s WHERE is_promo)
+, marked AS (
+  SELECT s.*, CASE WHEN is_promo THEN 'promo' WHEN EXISTS (
+           SELECT 1 FROM shown p WHERE p.store_id = s.store_id AND p.sale_date = s.sale_date AND p.cat = s.cat AND p.sku_id <> s.sku_id)
+         THEN 'other' ELSE 'calm' END AS kind FROM s)
+, calm AS (SELECT store_id, sku_id, cat, avg(units_sold) AS mean FROM marked WHERE kind = 'calm' GROUP BY ALL)
+SELECT cat AS category, count(*) FILTER (kind = 'promo') AS n_promo_rows,
+       CAST(coalesce(sum(units_sold) FILTER (kind = 'promo'), 0) AS BIGINT) AS promo_units, coalesce(sum(mean) FILTER (kind = 'promo'), 0) AS promo_expected,
+       count(*) FILTER (kind = 'other') AS n_other_rows,
+       CAST(coalesce(sum(units_sold) FILTER (kind = 'other'), 0) AS BIGINT) AS other_units, coalesce(sum(mean) FILTER (kind = 'other'), 0) AS other_expected,
+       sum(units_sold - mean) AS net_units
+FROM marked JOIN calm USING (store_id, sku_id, cat) WHERE kind <> 'calm' GROUP BY cat
+"""
+
 PRICE_RISE_EFFECT_SQL = """
 WITH per_price AS (SELECT store_id, sku_id, sale_date, price, count(*) AS n FROM silver GROUP BY ALL)
 , per_day AS (

@@ -19,6 +19,7 @@ from shelfwise.operators import (
     quality,
     questions,
     rankings,
+    repair,
     scenarios,
     silver,
     trends,
@@ -211,6 +212,8 @@ def reference_sql() -> dict[str, str]:
         "sku_price_history": with_relations(SILVER, quality.SKU_PRICE_HISTORY_SQL),
         "matched_promo_uplift": with_relations(SILVER, effects.MATCHED_PROMO_UPLIFT_SQL),
         "price_rise_effect": with_relations(SILVER, effects.PRICE_RISE_EFFECT_SQL),
+        "net_promo_effect": with_relations(SILVER, effects.NET_PROMO_EFFECT_SQL),
+        "repair_dimensions": repair.REPAIRS_SQL,
         "revenue_change_drivers": with_relations(SILVER, drivers.REVENUE_CHANGE_DRIVERS_SQL),
         "promo_depth_response": with_relations(SILVER, drivers.PROMO_DEPTH_RESPONSE_SQL),
         "revenue_as_known": versions.REVENUE_AS_KNOWN_SQL,
