@@ -9,7 +9,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from shelfwise.operators import as_of, day_summaries, discounts, figure_ranges, level_shifts, repair
+from shelfwise.operators import as_of, baskets, day_summaries, discounts, figure_ranges, level_shifts, repair
 from shelfwise.operators.effects import NET_PROMO_EFFECT_SQL, net_promo_effect
 from shelfwise.operators.insights import CLASSIFY_INTENT_SQL, answer_questions
 from shelfwise.plans import planning
@@ -189,3 +189,17 @@ def test_a_load_renews_only_its_days(spark, scratch_dir):
     assert stored.count() == 4
     check_periods(day_summaries.trailing_period_profile(stored).collect(), sales)
     assert day_summaries.trailing_period_profile(day_summaries.summarize_days(feed.limit(0))).count() == 0
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_products_sold_together(spark, name):
+    want = duck_rows(duck_for(dataset(name)), with_relations(SILVER, baskets.PRODUCTS_SOLD_TOGETHER_SQL))
+    assert want[1]
+    assert_same_rows(planning.products_sold_together_report(spark, dataset(name)), *want)
+
+
+def test_no_products_sold_together(spark):
+    silver = silver_of(spark, dataset("sf0.001"))
+    assert baskets.products_sold_together(silver.limit(0)).count() == 0
+    assert baskets.products_sold_together(silver.where("sku_id = 1")).count() == 0
+    assert baskets.products_sold_together(silver, min_share=1.0).count() == 0
