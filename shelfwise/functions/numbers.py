@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,15 @@ def exact_mean(c: str | Column) -> Column:
     return F.try_divide(as_double(F.sum(col)), as_double(F.count(col)))
 
 
+def above_mean(value: Column, factor: float, total: Column, count: Column) -> Column:
+    """Whether a decimal is strictly above ``factor`` times the mean total / count.
+
+    Compared as value x count > factor x total in exact decimals, so a value that equals the
+    threshold never passes by a rounding error.  Null without any rows.
+    """
+    return F.when(count > 0, value * count.cast("decimal(15,0)") > F.lit(Decimal(str(float(factor)))) * total)
+
+
 def fixed_decimal(c: str | Column, places: int) -> Column:
     """An exact decimal written with ``places`` decimals (half-up), no exponent or separators."""
     col = F.col(c) if isinstance(c, str) else c

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import exact_mean, pct_change, ratio
+from shelfwise.functions.numbers import above_mean, exact_mean, pct_change, ratio
 from shelfwise.session import checkpoint_root
 
 #: Rows of group means that every executor may hold; about 100 MB at most with names of ordinary length.
@@ -80,16 +80,15 @@ def group_revenue_anomalies(silver: DataFrame, factor: float = 2.0) -> DataFrame
     otherwise Spark joins by shuffle, with adaptive skew splitting.
     """
     checkpoint_root(silver.sparkSession)
-    means = silver.groupBy("region", "category").agg(exact_mean("revenue").alias("group_mean")).checkpoint()
+    means = silver.groupBy("region", "category").agg(
+        exact_mean("revenue").alias("group_mean"), F.sum("revenue").cast("decimal(28,4)").alias("_sum"), F.count("revenue").alias("_n")).checkpoint()
     if means.count() <= BROADCAST_GROUPS:
         means = F.broadcast(means)
-    m = means.select(F.col("region").alias("_r"), F.col("category").alias("_c"), "group_mean")
+    m = means.select(F.col("region").alias("_r"), F.col("category").alias("_c"), "group_mean", "_sum", "_n")
     joined = silver.join(
         m, F.col("region").eqNullSafe(F.col("_r")) & F.col("category").eqNullSafe(F.col("_c"))
     )
-    return joined.where(
-        F.col("revenue").cast("double") > F.lit(float(factor)) * F.col("group_mean")
-    ).drop("_r", "_c")
+    return joined.where(above_mean(F.col("revenue"), factor, F.col("_sum"), F.col("_n"))).drop("_r", "_c", "_sum", "_n")
 
 
 def promo_holiday_breakdown(silver: DataFrame) -> DataFrame:
@@ -133,10 +132,11 @@ SELECT *, (promo_avg_units - non_promo_avg_units) / NULLIF(non_promo_avg_units,
 """
 
 GROUP_REVENUE_ANOMALIES_SQL = """
-WITH g AS (SELECT region, category, avg(CAST(revenue AS DOUBLE)) AS group_mean FROM silver GROUP BY region, category)
+WITH g AS (SELECT region, category, avg(CAST(revenue AS DOUBLE)) AS group_mean, sum(revenue) AS s, CAST(count(*) AS DECIMAL(15,0)) AS n
+           FROM silver GROUP BY region, category)
 SELECT s.*, g.group_mean
 FROM silver s JOIN g ON s.region IS NOT DISTINCT FROM g.region AND s.category IS NOT DISTINCT FROM g.category
-WHERE CAST(s.revenue AS DOUBLE) > 2.0 * g.group_mean
+WHERE s.revenue * g.n > 2 * g.s
 """
 
 PROMO_HOLIDAY_BREAKDOWN_SQL = """

@@ -163,7 +163,8 @@ def intent_quality_by_language(questions: DataFrame, languages: DataFrame, folds
     No question is judged by a model that was trained on the same text, case and white space aside.
     """
     bare = F.lower(F.regexp_replace("question", r"[\s\p{Z}]+", ""))
-    code = F.lower(F.regexp_extract("language", r"^[\s\p{Z}]*([^\s\p{Z}_-]*)", 1))
+    trimmed = F.regexp_replace("language", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    code = F.lower(F.regexp_extract(trimmed, "^[^_-]*", 0))
     known = languages.select("question_id", F.nullif(code, F.lit("")).alias("language"))
     scored = held_out_predictions(questions, bare, folds).join(known, "question_id", "left")
     return scored.groupBy("language").agg(

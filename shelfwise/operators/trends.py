@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import exact_mean, pct_change
+from shelfwise.functions.numbers import above_mean, exact_mean, pct_change
 
 
 def seasonality(silver: DataFrame) -> DataFrame:
@@ -30,11 +30,11 @@ def mean_revenue(silver: DataFrame) -> DataFrame:
 def revenue_anomalies(silver: DataFrame, factor: float = 2.0) -> DataFrame:
     """Silver rows with revenue strictly above ``factor`` times the global mean.
 
-    The mean includes the anomalies and is evaluated once as a scalar
-    subquery, so the filter runs in the same job as a pushed-down comparison.
+    The mean includes the anomalies.  Its sum and count are scalar subqueries, so the
+    filter runs in the same job, and the comparison is exact.
     """
-    threshold = mean_revenue(silver).select(F.col("avg_rev") * F.lit(float(factor))).scalar()
-    return silver.where(F.col("revenue").cast("double") > threshold)
+    total = silver.agg(F.sum("revenue").cast("decimal(28,4)")).scalar()
+    return silver.where(above_mean(F.col("revenue"), factor, total, silver.agg(F.count("revenue")).scalar()))
 
 
 def _period_key():
@@ -164,7 +164,7 @@ MEAN_REVENUE_SQL = "SELECT avg(CAST(revenue AS DOUBLE)) AS avg_rev FROM silver"
 
 REVENUE_ANOMALIES_SQL = """
 SELECT * FROM silver
-WHERE CAST(revenue AS DOUBLE) > 2.0 * (SELECT avg(CAST(revenue AS DOUBLE)) FROM silver)
+WHERE revenue * (SELECT CAST(count(*) AS DECIMAL(15,0)) FROM silver) > 2 * (SELECT sum(revenue) FROM silver)
 """
 
 SALES_GROWTH_SQL = """

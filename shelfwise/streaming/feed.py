@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.functions.numbers import above_mean
 from shelfwise.operators.silver import to_silver
 from shelfwise.schema import POS_SALES_SCHEMA, QUESTIONS_SCHEMA, SILVER_COLUMNS
 
@@ -256,10 +257,10 @@ def flag_against_prior_mean(silver: DataFrame, state: dict, factor: float = 2.0)
         s0 = F.when(same, s0 - F.lit(state["total_at_last"]).cast("decimal(38,4)")).otherwise(s0)
     count = n0 + F.col("prior_count")
     total = s0 + F.col("prior_sum")
-    prior = prior.select("loaded_at", F.when(count > 0, total.cast("double") / count.cast("double"))
-                         .alias("prior_mean"))
+    prior = prior.select("loaded_at", F.when(count > 0, total.cast("double") / count.cast("double")).alias("prior_mean"),
+                         total.cast("decimal(28,4)").alias("_total"), count.alias("_count"))
     alerts = silver.join(prior, "loaded_at").where(
-        F.col("revenue").cast("double") > F.lit(float(factor)) * F.col("prior_mean")
+        above_mean(F.col("revenue"), factor, F.col("_total"), F.col("_count"))
     ).select(*SILVER_COLUMNS, "prior_mean")
     return alerts, prior
 
@@ -338,5 +339,5 @@ WITH t AS (SELECT loaded_at, sum(revenue) AS s, count(*) AS c FROM silver GROUP
            FROM t)
 SELECT s.*, CAST(p.ps AS DOUBLE) / p.pc AS prior_mean
 FROM silver s JOIN p USING (loaded_at)
-WHERE p.pc > 0 AND CAST(s.revenue AS DOUBLE) > 2.0 * (CAST(p.ps AS DOUBLE) / p.pc)
+WHERE p.pc > 0 AND s.revenue * CAST(p.pc AS DECIMAL(15,0)) > 2 * p.ps
 """

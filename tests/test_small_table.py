@@ -151,3 +151,16 @@ def test_question_bank(spark, silver):
     by_id = {r.question_id: r.answer for r in answers}
     assert "promo" in by_id[1].lower() and "price" in by_id[2].lower() and len(by_id[0]) > 20
     assert by_id[7] == insights.HELP_TEXT
+
+
+def test_a_revenue_exactly_at_the_threshold_is_no_anomaly(spark):
+    """0.2 is exactly twice the mean of 0, 0.1 and 0.2, though not as doubles."""
+    from shelfwise.operators.breakdowns import group_revenue_anomalies
+    from shelfwise.streaming.feed import flag_against_prior_mean
+
+    rows = [_row(k, "2024-01-01", 1, 1, "North", "Snacks", "small", 1, "1.00", v, 0, 0) for k, v in enumerate(("0", "0.1", "0.2"))]
+    silver = to_silver(spark.createDataFrame(rows, POS_SALES_SCHEMA))
+    assert trends.revenue_anomalies(silver).count() == 0 and trends.revenue_anomalies(silver, 1.9).count() == 1
+    assert group_revenue_anomalies(silver).count() == 0 and group_revenue_anomalies(silver, 1.9).count() == 1
+    state = {"n": 3, "total": Decimal("0.3"), "last_ts": None, "n_at_last": 0, "total_at_last": 0}
+    assert flag_against_prior_mean(silver, state)[0].count() == 0 and flag_against_prior_mean(silver, state, 1.9)[0].count() == 1
