@@ -10,6 +10,7 @@ independent tests of the Spark plans.
 from __future__ import annotations
 
 from shelfwise.operators import (
+    baskets,
     breakdowns,
     drivers,
     effects,
@@ -212,6 +213,7 @@ def reference_sql() -> dict[str, str]:
         "sku_price_history": with_relations(SILVER, quality.SKU_PRICE_HISTORY_SQL),
         "matched_promo_uplift": with_relations(SILVER, effects.MATCHED_PROMO_UPLIFT_SQL),
         "price_rise_effect": with_relations(SILVER, effects.PRICE_RISE_EFFECT_SQL),
+        "products_sold_together": with_relations(SILVER, baskets.PRODUCTS_SOLD_TOGETHER_SQL),
         "net_promo_effect": with_relations(SILVER, effects.NET_PROMO_EFFECT_SQL),
         "repair_dimensions": repair.REPAIRS_SQL,
         "revenue_change_drivers": with_relations(SILVER, drivers.REVENUE_CHANGE_DRIVERS_SQL),

@@ -9,7 +9,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from shelfwise.operators import as_of, baskets, day_summaries, discounts, figure_ranges, level_shifts, repair
+from shelfwise.operators import as_of, baskets, coherent_forecast, day_summaries, discounts, figure_ranges, level_shifts, repair
 from shelfwise.operators.effects import NET_PROMO_EFFECT_SQL, net_promo_effect
 from shelfwise.operators.insights import CLASSIFY_INTENT_SQL, answer_questions
 from shelfwise.plans import planning
@@ -203,3 +203,37 @@ def test_no_products_sold_together(spark):
     assert baskets.products_sold_together(silver.limit(0)).count() == 0
     assert baskets.products_sold_together(silver.where("sku_id = 1")).count() == 0
     assert baskets.products_sold_together(silver, min_share=1.0).count() == 0
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "odd"])
+def test_forecasts_add_up_and_beat_last_year(spark, name):
+    rows = planning.coherent_revenue_forecast_report(spark, dataset(name)).toPandas()
+    assert not rows.duplicated(["level", "region", "category", "year", "month"]).any() and (rows["forecast_revenue"] >= 0).all()
+    assert (rows.groupby(["level", "region", "category"], dropna=False).size() == 12).all()
+    pairs = rows[rows["level"] == "region_category"]
+    for level, keys in (("total", []), ("region", ["region"]), ("category", ["category"])):
+        keys = [*keys, "year", "month"]
+        sums = pairs.groupby(keys, dropna=False)["forecast_revenue"].sum()
+        own = rows[rows["level"] == level].set_index(keys)["forecast_revenue"]
+        assert len(own) == len(sums) and np.allclose(own.sort_index(), sums.sort_index(), rtol=1e-9)
+    canonical = "lower(trim(regexp_replace({0}, '[ \\t\\r\\n' || chr(160) || ']+', ' ', 'g')))"
+    sql = with_relations(SILVER, f"""
+        SELECT CASE grouping(r, c) WHEN 0 THEN 'region_category' WHEN 1 THEN 'region' WHEN 2 THEN 'category' ELSE 'total' END AS level, r, c, year, month, sum(revenue) AS v
+        FROM (SELECT *, {canonical.format('region')} AS r, {canonical.format('category')} AS c FROM silver) GROUP BY CUBE (r, c), year, month""")
+    true = {(level, r, c, y * 12 + m): float(v) for level, r, c, y, m, v in duck_rows(duck_for(dataset(name)), sql)[1]}
+    past = rows[rows["actual_revenue"].notna()]
+    error = naive = 0.0
+    for r in past.itertuples():
+        key = (r.level, *[None if v is None or v != v else v for v in (r.region, r.category)])
+        actual = true.get((*key, r.year * 12 + r.month), 0.0)
+        assert float(r.actual_revenue) == pytest.approx(actual)
+        error += abs(r.forecast_revenue - actual)
+        naive += abs(true.get((*key, r.year * 12 + r.month - 12), 0.0) - actual)
+    assert len(past) * 2 == len(rows) and 0 < error < 0.95 * naive
+
+
+def test_too_short_a_history_has_no_forecast(spark):
+    silver = silver_of(spark, dataset("sf0.001"))
+    assert coherent_forecast.coherent_revenue_forecast(silver.where("sale_date < '2022-05-31'")).count() == 0
+    assert coherent_forecast.coherent_revenue_forecast(silver.where("sale_date <= '2022-06-30'")).count() > 0
+    assert coherent_forecast.coherent_revenue_forecast(silver.limit(0)).count() == 0
