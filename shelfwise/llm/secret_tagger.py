@@ -10,8 +10,10 @@ trained on what the fixed patterns find in a bounded sample.
 
 from __future__ import annotations
 
+import functools
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -44,19 +46,37 @@ def _name(kind: str, value: object) -> int:
     return zlib.crc32(f"{kind} {value}".encode("utf-8", "replace")) % SIZE
 
 
-def _own(core: str) -> list[int]:
-    """The numbers of the features that a word has by itself."""
-    digits = sum(c in "0123456789" for c in core)
-    kinds = (digits == len(core), core.isalnum(), core.lower() == core, core.upper() == core, set(core) <= set("0123456789abcdef"))
-    return [0, _name("length", min(len(core), 48) // 4), _name("kinds", kinds), _name("kinds and length", (kinds, min(len(core), 48) // 8)),
-            _name("digits", 5 * digits // max(1, len(core))), _name("distinct", min(len(set(core)), 24) // 3),
-            _name("changes", min(len(_CHANGE.findall(core)), 6))]
+_DIGITS, _HEX_DIGITS = str.maketrans("", "", "0123456789"), frozenset("0123456789abcdef")
+
+
+def _shape(core: str, low: str) -> tuple:
+    """What a word looks like, coarsely enough for most words to share it; ``low`` is its lower-case form."""
+    size, characters = len(core), set(core)
+    digits = 0 if core.isalpha() else size - len(core.translate(_DIGITS))
+    changes = len(_CHANGE.findall(core)) if digits or core != low else 0
+    kinds = (digits == size, core.isalnum(), low == core, core.upper() == core, characters <= _HEX_DIGITS)
+    return min(size, 48) // 4, kinds, 5 * digits // max(1, size), min(len(characters), 24) // 3, min(changes, 6)
+
+
+@functools.cache
+def _own(shape: tuple) -> list[int]:
+    """The numbers of the features that a word of this shape has by itself."""
+    length, kinds, digits, distinct, changes = shape
+    return [0, _name("length", length), _name("kinds", kinds), _name("kinds and length", (kinds, length // 2)),
+            _name("digits", digits), _name("distinct", distinct), _name("changes", changes)]
+
+
+def _near(low: str) -> tuple[int, int, int]:
+    """The numbers of a word's features for the next word, for the one after that if nothing is between, and for the one before."""
+    h = zlib.crc32(low.encode("utf-8", "replace"))
+    return h % SIZE, (h >> 10) % SIZE, (h >> 20) % SIZE
 
 
 def features(words: list[str], k: int, look: int) -> list[int]:
     """The numbers of the ``PER_WORD`` features of word ``k``."""
     last, second, after = (words[i].strip(_EDGES).lower() if 0 <= i < len(words) else "" for i in (k - 1, k - 2, k + 1))
-    return [*_own(words[k].strip(_EDGES)), _name("before", (last, "" if last else second)), _name("after", after), _name("look", look)]
+    core = words[k].strip(_EDGES)
+    return [*_own(_shape(core, core.lower())), _near(last)[0] if last else _near(second)[1], _near(after)[2], _name("look", look)]
 
 
 def look_of(text: str) -> int:
@@ -65,29 +85,33 @@ def look_of(text: str) -> int:
 
 
 class _Scores(dict):
-    """Numbers of words; ``rows`` has each word's part in its own tag scores and in those of its neighbours."""
+    """Numbers of words, to which belong the number of their shape and those of their features for other words."""
 
     def __init__(self, weights: np.ndarray):
-        self.weights, self.rows = weights, np.zeros((1024, 4, 3))
+        self.weights, self.codes = weights, array("q")
+        self.shapes: dict[tuple, int] = {}
+        self.own = np.zeros((0, 3))  # tag scores by shape
 
     def __missing__(self, word: str) -> int:
         k = self[word] = len(self)
-        if k == len(self.rows):
-            self.rows = np.concatenate((self.rows, np.zeros_like(self.rows)))
-        core, w = word.strip(_EDGES), self.weights
+        core = word.strip(_EDGES)
         low = core.lower()
-        # The second row is for the next word, or, without a core, says that the word before counts there.
-        self.rows[k] = (w[_own(core)].sum(axis=0), w[_name("before", (low, ""))] if low else [np.nan] * 3, w[_name("before", ("", low))], w[_name("after", low)])
+        shape = self.shapes.setdefault(_shape(core, low), len(self.shapes))
+        before, second, after = _near(low)
+        self.codes.extend((shape, before if low else -1, second, after))
         return k
 
     def of(self, words: list[str], look: int) -> np.ndarray:
         """The tag scores of all words of a text."""
         if len(self) > 200_000:
             self.clear()
+            self.codes = array("q")
         ids = np.fromiter(map(self.__getitem__, ["", "", *words, ""]), int, len(words) + 3)
-        before = self.rows[ids[1:-2], 1]
-        before = np.where(np.isnan(before), self.rows[ids[:-3], 2], before)
-        return self.rows[ids[2:-1], 0] + before + self.rows[ids[3:], 3] + self.weights[_name("look", look)]
+        if len(self.own) < len(self.shapes):
+            self.own = np.array([self.weights[_own(s)].sum(axis=0) for s in self.shapes])
+        codes = np.frombuffer(self.codes, np.int64).reshape(-1, 4)[ids]
+        before = np.where(codes[1:-2, 1] < 0, codes[:-3, 2], codes[1:-2, 1])
+        return self.own[codes[2:-1, 0]] + self.weights[before] + self.weights[codes[3:, 3]] + self.weights[_name("look", look)]
 
 
 class Tagger:
