@@ -63,7 +63,8 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, share: fl
     """``doc_id, item_id, n_shingles, n_found, containment`` for each test item inside a document.
 
     Case, punctuation and white space don't matter.  Null and empty texts
-    contain nothing; repeated rows of either table give one row.
+    contain nothing; repeated rows of either table give one row.  Rows that share an id but not
+    a text are looked at one by one, and the one that holds most of the item counts.
     """
     shingles = item_shingles(items, width)
     facts = {r["width"]: r["n"] for r in shingles.groupBy("width").agg(F.count("*").alias("n")).collect()}
@@ -78,23 +79,24 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, share: fl
 def verified(docs: DataFrame, pairs: DataFrame, shingles: DataFrame, widths: list[int], n: int, share: float) -> DataFrame:
     """The candidate ``pairs`` whose document really holds ``share`` of the item's shingles, compared as text."""
     suspects = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
-    words = suspects.select("doc_id", plain_words_of(F.col("text")).alias("w"))
+    words = suspects.select("doc_id", F.xxhash64("text").alias("version"), plain_words_of(F.col("text")).alias("w"))
 
     def runs_of(w: Column, k: int) -> Column:
         each = F.transform(F.sequence(F.lit(1), F.size(w) - (k - 1)), lambda i: F.array_join(F.slice(w, i, k), " "))
         return F.when(F.size(w) >= k, each).otherwise(F.array().cast("array<string>"))
 
     runs = lambda w: F.array_distinct(F.flatten(F.array(*[runs_of(w, k) for k in widths])))
-    held = words.select("doc_id", F.explode(let(F.col("w"), runs)).alias("shingle"))
+    held = words.select("doc_id", "version", F.explode(let(F.col("w"), runs)).alias("shingle"))
     sizes = shingles.groupBy("item_id").agg(F.count_distinct("shingle").alias("n_shingles"))
     found = (held.join(_small(shingles.select("item_id", "shingle"), n), "shingle")
-             .groupBy("doc_id", "item_id").agg(F.count("*").alias("n_found")))
+             .groupBy("doc_id", "version", "item_id").agg(F.count_distinct("shingle").alias("n_found"))
+             .groupBy("doc_id", "item_id").agg(F.max("n_found").alias("n_found")))
     return (found.join(pairs, ["doc_id", "item_id"], "left_semi").join(_small(sizes, n), "item_id")
             .where(F.col("n_found") >= share * F.col("n_shingles") - 1e-9)
             .select("doc_id", "item_id", "n_shingles", "n_found", (F.col("n_found") / F.col("n_shingles")).alias("containment")))
 
 
 def without_items(docs: DataFrame, items: DataFrame, width: int = 5, share: float = 0.8) -> DataFrame:
-    """``docs`` without those that contain a test item; documents with a null id stay."""
+    """``docs`` without those that contain a test item, and any rows with the same id; documents with a null id stay."""
     found = contained_items(docs, items, width, share).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.text import let
 from shelfwise.session import checkpoint_root
 
-LINES = "doc_id long, pos int, id binary, ahead int, back int"
+LINES = "doc_id long, version long, pos int, id binary, ahead int, back int"
 
 
 def runs_of(words: list[int], least_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,19 +41,20 @@ def runs_of(words: list[int], least_words: int) -> tuple[np.ndarray, np.ndarray]
 def _lines(least_words: int):
     def lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, pos, names, ahead, back = [], [], [], [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            ids, versions, pos, names, ahead, back = [], [], [], [], [], []
+            for doc_id, version, text in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["text"]):
                 own = (text.as_py() or "").split("\n")
                 a, b = runs_of([len(x.split()) for x in own], least_words)
                 ids += [doc_id] * len(own)
+                versions += [version] * len(own)
                 pos += range(len(own))
                 names += [xxhash.xxh3_128_digest(x.encode()) for x in own]
                 ahead.append(a)
                 back.append(b)
             whole = lambda x: pa.array(np.concatenate(x) if x else [], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(pos, pa.int32()), pa.array(names, pa.binary()), whole(ahead), whole(back)],
-                ["doc_id", "pos", "id", "ahead", "back"])
+                [pa.array(ids, pa.int64()), pa.array(versions, pa.int64()), pa.array(pos, pa.int32()), pa.array(names, pa.binary()), whole(ahead), whole(back)],
+                ["doc_id", "version", "pos", "id", "ahead", "back"])
 
     return lines
 
@@ -69,41 +70,41 @@ def _repeated(ranks: DataFrame) -> DataFrame:
 
 
 def later_copies(docs: DataFrame, least_words: int = 50) -> DataFrame:
-    """``doc_id, pos, length``: runs of lines that occur earlier in the corpus.
+    """``doc_id, version, pos, length``: runs of lines that occur earlier in the corpus.
 
-    Documents are ordered by id.  ``pos`` counts lines from
+    Documents are ordered by id.  Rows that share an id are told apart by ``version``, a hash
+    of the text, and of equal rows only one is looked at.  ``pos`` counts lines from
     0.  The runs cover every line of every repeated run of at
     least ``least_words`` words, except the run's first occurrence and what
-    overlaps it.  Blank lines within such a run may stay.  Shorter repeats stay.  Rows without an id are left out, and
-    of the rows that repeat an id all but one.
+    overlaps it.  Blank lines within such a run may stay.  Shorter repeats stay.  Rows without an id are left out.
     """
     checkpoint_root(docs.sparkSession)
-    lines = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    lines = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.col("text").cast("string"))
              .mapInArrow(_lines(least_words), LINES))
-    ranks = _repeated(lines.withColumnRenamed("id", "rank")).dropDuplicates(["doc_id", "pos"]).checkpoint()
-    windows = (ranks.where("ahead > 0").select("doc_id", "pos", F.col("ahead").alias("length"))
-               .union(ranks.where("back > 0").select("doc_id", F.col("pos") - F.col("back") + 1, "back")).distinct()).checkpoint()
-    ranks = ranks.select("doc_id", "pos", "rank")
+    ranks = _repeated(lines.withColumnRenamed("id", "rank")).dropDuplicates(["doc_id", "version", "pos"]).checkpoint()
+    windows = (ranks.where("ahead > 0").select("doc_id", "version", "pos", F.col("ahead").alias("length"))
+               .union(ranks.where("back > 0").select("doc_id", "version", F.col("pos") - F.col("back") + 1, "back")).distinct()).checkpoint()
+    ranks = ranks.select("doc_id", "version", "pos", "rank")
     longest = windows.agg(F.max("length")).head()[0] or 0
     found, size = None, 1
     while size <= longest:
-        end = ranks.select("doc_id", F.col("pos").alias("last"), F.col("rank").alias("rank2"))
-        runs = (windows.where(F.col("length").between(size, 2 * size - 1)).join(ranks, ["doc_id", "pos"])
-                .withColumn("last", F.col("pos") + F.col("length") - size).join(end, ["doc_id", "last"])
-                .select("doc_id", "pos", "length", "rank", "rank2"))
+        end = ranks.select("doc_id", "version", F.col("pos").alias("last"), F.col("rank").alias("rank2"))
+        runs = (windows.where(F.col("length").between(size, 2 * size - 1)).join(ranks, ["doc_id", "version", "pos"])
+                .withColumn("last", F.col("pos") + F.col("length") - size).join(end, ["doc_id", "version", "last"])
+                .select("doc_id", "version", "pos", "length", "rank", "rank2"))
         found = runs if found is None else found.union(runs)
-        next_ = ranks.select("doc_id", (F.col("pos") - size).alias("pos"), F.col("rank").alias("rank2"))
+        next_ = ranks.select("doc_id", "version", (F.col("pos") - size).alias("pos"), F.col("rank").alias("rank2"))
         if 2 * size <= longest:
-            ranks = _repeated(ranks.join(next_, ["doc_id", "pos"]).select(
-                "doc_id", "pos", F.unhex(F.md5(F.concat("rank", "rank2"))).alias("rank"))).checkpoint()
+            ranks = _repeated(ranks.join(next_, ["doc_id", "version", "pos"]).select(
+                "doc_id", "version", "pos", F.unhex(F.md5(F.concat("rank", "rank2"))).alias("rank"))).checkpoint()
         size *= 2
     if found is None:
         return windows
     found = found.checkpoint()
     same = ["length", "rank", "rank2"]
-    first = found.groupBy(same).agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
-    return (found.join(first, same).where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("pos") >= F.col("first.pos") + F.col("length")))
-            .select("doc_id", "pos", "length"))
+    first = found.groupBy(same).agg(F.min(F.struct("doc_id", "version", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
+    return (found.join(first, same).where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("version") != F.col("first.version")) | (F.col("pos") >= F.col("first.pos") + F.col("length")))
+            .select("doc_id", "version", "pos", "length"))
 
 
 def without_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -112,13 +113,15 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     A text without such runs stays as it is, null included.  A document that
     is a later copy as a whole keeps its row, with an empty text or blank lines.
     """
-    names = [c for c in docs.columns if c != "n_removed_lines"]
-    dropped = (later_copies(docs, least_words).select("doc_id", F.explode(F.sequence("pos", F.col("pos") + F.col("length") - 1)).alias("p"))
-               .groupBy("doc_id").agg(F.collect_set("p").alias("_dropped")))
-    lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
+    dropped = (later_copies(docs, least_words).select("doc_id", "version", F.explode(F.sequence("pos", F.col("pos") + F.col("length") - 1)).alias("p"))
+               .groupBy("doc_id", "version").agg(F.collect_set("p").alias("lines")))
+    rows, cuts = docs.alias("rows"), dropped.alias("cuts")
+    text, gone = F.col("rows.text"), F.col("cuts.lines")
+    lines = F.split(text, "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     kept = let(lines, lambda x: F.array_join(F.transform(left, lambda i: F.get(x, i)), "\n"))
-    cut = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept)
-    return docs.join(dropped, "doc_id", "left").select(
-        *[cut.alias("text") if c == "text" else F.col(f"`{c}`") for c in names],
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_removed_lines"))
+    cut = F.when(gone.isNull(), text).otherwise(kept)
+    same = (F.col("rows.doc_id") == F.col("cuts.doc_id")) & (F.xxhash64(text) == F.col("cuts.version"))
+    return rows.join(cuts, same, "left").select(
+        *[cut.alias("text") if c == "text" else F.col(f"rows.`{c}`") for c in docs.columns if c != "n_removed_lines"],
+        F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_removed_lines"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
@@ -25,9 +26,12 @@ _RAW = {t: re.compile(rf"</{t}\b[^>]*>", re.I) for t in ("script", "style", "tex
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNWANTED_TAGS = frozenset("head nav footer aside form menu dialog button select".split())
-UNWANTED_NAMES = frozenset(
-    "ad ads advert adverts advertisement sponsored promo nav navigation menu breadcrumb breadcrumbs header footer sidebar banner cookie cookies "
-    "consent notice popup modal newsletter subscribe share social related comment comments contentinfo complementary search".split())
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement sponsored promo".split())
+#: What an article may hold that is not its text.
+FOREIGN_NAMES = ADVERT_NAMES | frozenset("nav navigation menu sidebar footer cookie cookies notice comment comments".split())
+UNWANTED_NAMES = FOREIGN_NAMES | frozenset(
+    "breadcrumb breadcrumbs header banner consent popup modal newsletter subscribe share social related contentinfo complementary search".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTENT = frozenset(("article", "main"))
 WHOLE = frozenset(("html", "body"))
 # An element that a start tag of the same group ends if it is still open.
@@ -44,9 +48,10 @@ class _Element:
         self.parts, self.holds = [], tag in CONTENT
 
 
-def _is_unwanted(name: str) -> bool:
-    """Whether a whole class, id or role says so: ``cookie-banner`` does, ``no-sidebar`` does not."""
-    return all(w in UNWANTED_NAMES for w in re.split("[_-]+", name))
+def _named(attributes: str, unwanted: frozenset[str]) -> bool:
+    """Whether a whole class, id or role is made of ``unwanted`` words: ``cookie-banner`` is, ``no-sidebar`` is not."""
+    names = (w for n in _NAMED.finditer(attributes) for w in (n[1] or n[2] or n[3] or "").lower().split())
+    return any(all(w in unwanted for w in re.split("[_-]+", name)) for name in names)
 
 
 def read_page(page: str, recurring: frozenset[int] | set[int] = frozenset()) -> tuple[list[str], list[int]]:
@@ -57,7 +62,9 @@ def read_page(page: str, recurring: frozenset[int] | set[int] = frozenset()) ->
     often it occurs, and so is an element that holds one.  An element of
     ``recurring`` with most of the page's text is the page's own as well, and so is
     such a form.  Names do not make an element unwanted that is or holds main
-    content, except within an article, where further articles are comments.
+    content, except within an article, where further articles are comments.  Headings stay whatever
+    their names, and within an article only names of what is foreign to it count.  Of
+    elements within a line, such as links, those named as adverts are left out.
     """
     blocks: list[str] = []
     hashes: list[int] = []
@@ -65,6 +72,8 @@ def read_page(page: str, recurring: frozenset[int] | set[int] = frozenset()) ->
     forms: list[tuple[int, int]] = []
     words: list[str] = []
     stack = [_Element("", 0, False, False, False)]
+    still_open: Counter[str] = Counter()  # by tag
+    advert, depth_in_advert, advert_level = "", 0, 0  # the tag of an advert within a line, and the block that holds it
 
     def end_block() -> None:
         if words:
@@ -77,6 +86,7 @@ def read_page(page: str, recurring: frozenset[int] | set[int] = frozenset()) ->
     def close() -> None:
         end_block()
         e = stack.pop()
+        still_open[e.tag] -= 1
         own = xxhash.xxh3_64_intdigest("\0".join((e.tag, *e.parts)).encode("utf-8", "replace")) - (1 << 63)
         stack[-1].parts.append(f"\1{own}")
         stack[-1].holds |= e.holds
@@ -97,7 +107,9 @@ def read_page(page: str, recurring: frozenset[int] | set[int] = frozenset()) ->
 
     at = 0
     while m := _TAG.search(page, at):
-        if m.start() > at:
+        if advert and len(stack) < advert_level:
+            advert = ""
+        if m.start() > at and not advert:
             words.append(page[at:m.start()])
         at, tag = m.end(), (m[2] or "").lower()
         if not tag:
@@ -110,23 +122,29 @@ def read_page(page: str, recurring: frozenset[int] | set[int] = frozenset()) ->
                 end_block()
             words.append(" ")
         elif tag in INLINE:
-            continue
+            if tag == advert:
+                depth_in_advert += -1 if m[1] else 1
+                advert = advert if depth_in_advert else ""
+            elif m[3] and not m[1] and not advert and _named(m[3], ADVERT_NAMES):
+                advert, depth_in_advert, advert_level = tag, 1, len(stack)
         elif m[1]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
-            if depth:
-                while len(stack) > depth:
+            if still_open[tag]:
+                while stack[-1].tag != tag:
                     close()
+                close()
             else:
                 end_block()
         else:
             end_block()
             if stack[-1].tag in _ENDS.get(tag, ()):
                 close()
-            names = {w for n in _NAMED.finditer(m[3]) for w in (n[1] or n[2] or n[3] or "").lower().split()}
             up = stack[-1]
-            unwanted = tag in UNWANTED_TAGS or tag == "header" and not up.inside or tag not in WHOLE and any(map(_is_unwanted, names))
+            named = tag not in WHOLE and tag not in HEADINGS and _named(m[3], FOREIGN_NAMES if up.inside else UNWANTED_NAMES)
+            unwanted = tag in UNWANTED_TAGS or tag == "header" and not up.inside or named
+            still_open[tag] += 1
             stack.append(_Element(tag, len(blocks), unwanted, up.inside or tag in CONTENT, up.nested or up.tag == "article"))
-    words.append(page[at:])
+    if not advert or len(stack) < advert_level:
+        words.append(page[at:])
     while len(stack) > 1:
         close()
     end_block()

@@ -67,13 +67,24 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 def shape(identifier: str) -> str:
     """The identifier with runs of letters as ``a`` and of digits as ``9``."""
-    return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", identifier))[:40]
+    return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", identifier))
+
+
+def _near_words(text: str, at: int, count: int, ahead: bool) -> list[str]:
+    """The ``count`` words before or after a place, whole, however long they are."""
+    size = 80
+    while True:
+        found = (text[at:at + size] if ahead else text[max(0, at - size):at]).split()
+        # Only the farthest word can be cut off.
+        if len(found) > count or size >= (len(text) - at if ahead else at):
+            return found[:count] if ahead else found[-count:]
+        size *= 4
 
 
 def contexts(text: str, start: int, end: int) -> list[str]:
     """Lexical patterns of a place: the word before, the two words before, and the word after, each with the shape and alone."""
-    before = [w.strip(_EDGES).lower() for w in text[max(0, start - 80):start].split()[-2:]]
-    after = [w.strip(_EDGES).lower() for w in text[end:end + 40].split()[:1]]
+    before = [w.strip(_EDGES).lower() for w in _near_words(text, start, 2, False)]
+    after = [w.strip(_EDGES).lower() for w in _near_words(text, end, 1, True)]
     around = [f"after {w}" for w in before[-1:]] + [f"after {' '.join(before)}"] * (len(before) == 2) + [f"before {w}" for w in after]
     own = shape(text[start:end])
     return [f"{own} {x}" for x in around] + around

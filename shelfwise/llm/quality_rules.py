@@ -65,25 +65,26 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     lined = let(lines, lambda x: F.struct(
         F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
     kept = [c for c in docs.columns if c not in {*COUNTS, *FEATURES}]
+    words, lines_, marks, capitals = ("_" * (1 + max(map(len, kept), default=0)) + c for c in "wlmc")  # longer than any column's name
     out = docs.select(
-        *[F.col(f"`{c}`") for c in kept], counted.alias("_w"), lined.alias("_l"),
+        *[F.col(f"`{c}`") for c in kept], counted.alias(words), lined.alias(lines_),
         F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.regexp_count(body, F.lit("[!-/:-@\\[-`{-~]")).alias("_marks"),
-        F.regexp_count(body, F.lit("\\p{Lu}")).alias("_capitals"),
+        F.regexp_count(body, F.lit("[!-/:-@\\[-`{-~]")).alias(marks),
+        F.regexp_count(body, F.lit("\\p{Lu}")).alias(capitals),
     )
     share = lambda a, b: F.coalesce(a / F.nullif(b.cast("double"), F.lit(0.0)), F.lit(0.0))
-    n = F.col("_w.n_words")
+    n = F.col(words)["n_words"]
     return out.select(
-        *[F.col(f"`{c}`") for c in kept], n.alias("n_words"), F.col("_w.word_chars").alias("word_chars"), "n_symbols",
-        F.col("_l.n_dup_lines").alias("n_dup_lines"), F.col("_w.n_repeat_words").alias("n_repeat_words"),
-        share(F.col("_w.word_chars"), n).alias("word_length"),
+        *[F.col(f"`{c}`") for c in kept], n.alias("n_words"), F.col(words)["word_chars"].alias("word_chars"), "n_symbols",
+        F.col(lines_)["n_dup_lines"].alias("n_dup_lines"), F.col(words)["n_repeat_words"].alias("n_repeat_words"),
+        share(F.col(words)["word_chars"], n).alias("word_length"),
         share(F.col("n_symbols"), n).alias("symbols_per_word"),
-        share(F.col("_marks"), n).alias("marks_per_word"),
-        share(F.col("_capitals"), F.col("_w.word_chars")).alias("capitals_per_char"),
-        share(F.col("_l.n_dup_lines"), F.col("_l.n_lines")).alias("dup_line_share"),
-        share(F.col("_w.n_repeat_words"), n).alias("repeat_share"),
-        share(F.col("_w.n_distinct"), n).alias("distinct_share"),
-        share(n, F.col("_l.n_lines")).alias("words_per_line"),
+        share(F.col(marks), n).alias("marks_per_word"),
+        share(F.col(capitals), F.col(words)["word_chars"]).alias("capitals_per_char"),
+        share(F.col(lines_)["n_dup_lines"], F.col(lines_)["n_lines"]).alias("dup_line_share"),
+        share(F.col(words)["n_repeat_words"], n).alias("repeat_share"),
+        share(F.col(words)["n_distinct"], n).alias("distinct_share"),
+        share(n, F.col(lines_)["n_lines"]).alias("words_per_line"),
     )
 
 

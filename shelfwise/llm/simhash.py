@@ -207,6 +207,11 @@ def near_duplicates(docs: DataFrame, distance: int = 4) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame, distance: int = 4) -> DataFrame:
-    """``docs`` without near duplicates: of each component the smallest id stays, and rows without an id."""
+    """``docs`` without near duplicates: of each component one row with the smallest id stays, and all rows without an id."""
     others = near_duplicates(docs, distance).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    left = docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -50,3 +50,14 @@ def test_empty_tables(spark, documents):
     bench = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     assert contained_items(documents(ITEM).limit(0), bench).count() == 0
     assert contained_items(documents(ITEM), bench.limit(0)).count() == 0
+
+
+def test_repeated_rows_count_once(documents):
+    """Seven of ten shingles are too few, even if the row comes twice or another row of the id has the others."""
+    most = ITEM.replace("two", "x")
+    rest = "x y z " + ITEM.split("nine", 1)[1]
+    bench = documents((1, ITEM)).toDF("item_id", "text", "lang")
+    short = ITEM.replace("twelve", "x")
+    assert contained_items(documents((1, short), (1, short), (2, short), (2, rest)), bench).count() == 0
+    (row,) = contained_items(documents((1, most), (1, most), (1, rest)), bench).collect()
+    assert (row["n_found"], row["containment"]) == (8, 0.8)

@@ -1,5 +1,7 @@
-from shelfwise.llm.jobs import PAGE_RULES, page_url_verdicts
-from shelfwise.llm.page_text import main_text, read_page
+from html.parser import HTMLParser
+
+from shelfwise.llm.jobs import PAGE_RULES, page_main_text, page_url_verdicts
+from shelfwise.llm.page_text import INLINE, VOID, main_text, read_page
 from shelfwise.llm.url_rules import judge_urls
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href="/x">Menu</a></ul></nav>
@@ -34,6 +36,62 @@ def test_names_do_not_remove_the_article():
         assert read_page(page)[0] == ["Title", "The text of the page."], page
 
 
+def test_an_article_loses_only_what_is_foreign_to_it():
+    for inner, want in {'<h1 class="header">Title</h1>': ["Title"], '<p class="related">More on this</p>': ["More on this"],
+                        '<section id="search"><p>How to search</p></section>': ["How to search"], '<h2 class="ad">Ads explained</h2>': ["Ads explained"],
+                        '<p>One <span class="ad">buy <span>now</span></span>two</p>': ["One two"], '<p>See <a class="advert" href="/x">an offer</a></p><p>Next</p>': ["See", "Next"],
+                        '<p>One <b class="ad">never closed</p><p>Next</p>': ["One", "Next"], '<a class="advert"><div>An offer</div></a>Text': ["Text"],
+                        '<div class="ad">Buy</div><nav>Menu</nav><div class="comments">First!</div>': []}.items():
+        assert read_page(f"<article>{inner}</article>")[0] == want, inner
+
+
+def test_time_grows_with_the_page():
+    """Many unclosed elements and as many end tags of others."""
+    import time
+
+    start = time.process_time()
+    assert read_page("<div>" * 20_000 + "</section>" * 20_000 + "x")[0] == ["x"]
+    assert time.process_time() - start < 5
+
+
+class Article(HTMLParser):
+    """The text of a page's articles, read in a plain way that is enough for well-formed pages."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.open, self.blocks, self.words = [], [], []
+        self.feed(page or "")
+        self.end()
+
+    def end(self):
+        self.blocks += [x for x in [" ".join("".join(self.words).split())] if x]
+        self.words = []
+
+    def handle_starttag(self, tag, attrs):
+        if tag not in VOID:
+            self.open.append((tag, dict(attrs).get("class")))
+        if tag not in INLINE and tag not in VOID - {"hr"}:
+            self.end()
+
+    def handle_endtag(self, tag):
+        if tag not in INLINE:
+            self.end()
+        while self.open and self.open.pop()[0] != tag:
+            pass
+
+    def handle_data(self, data):
+        tags = [t for t, _ in self.open]
+        if "article" in tags and not {"script", "style", "nav", "form", "aside", "footer"} & {*tags} and not any(c in ("ad", "comments") for _, c in self.open):
+            self.words.append(data)
+
+
+def test_all_pages(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "html").collect()
+    got = {r["page_id"]: (r["text"], r["n_chars"]) for r in page_main_text(spark, data_dir).collect()}
+    want = {r["page_id"]: "\n".join(Article(r["html"]).blocks) for r in pages}
+    assert got == {k: (t, len(t)) for k, t in want.items()}
+
+
 def test_copies_and_chance_repeats_stay(spark):
     """Copies of one page are no sign of a template, nor is a paragraph on a few of many pages."""
     page = "<body><div>All about our little town</div><div><p>%s is a long story of its own.</p><p>%s</p></div></body>"

@@ -49,3 +49,11 @@ def test_rows_that_repeat_an_id_and_its_text_are_cut_alike(documents):
     docs = documents((0, passage), (0, passage), (3, f"a\n{passage}"), (3, f"a\n{passage}"))
     rows = sorted((r["doc_id"], r["text"], r["n_removed_lines"]) for r in without_repeated_lines(docs).collect())
     assert rows == [(0, passage, 0)] * 2 + [(3, "a", 3)] * 2
+
+
+def test_rows_that_share_an_id_but_not_a_text(documents):
+    """Lines that repeat in one of the rows don't cost the other row its own lines."""
+    passage = "\n".join(" ".join(f"p{k}x{j}" for j in range(20)) for k in range(3))
+    docs = documents((0, passage), (3, f"a\n{passage}"), (3, "own 0\nown 1\nown 2\nown 3")).withColumnRenamed("lang", "_dropped")
+    rows = sorted((r["doc_id"], r["text"], r["n_removed_lines"]) for r in without_repeated_lines(docs).collect())
+    assert rows == [(0, passage, 0), (3, "a", 3), (3, "own 0\nown 1\nown 2\nown 3", 0)]
