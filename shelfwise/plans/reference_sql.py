@@ -16,6 +16,7 @@ from shelfwise.operators import (
     effects,
     gold,
     insights,
+    missing_keywords,
     profiling,
     quality,
     questions,
@@ -243,4 +244,7 @@ def reference_sql() -> dict[str, str]:
         "question_intent_mix": with_relations(LABELS, questions.QUESTION_INTENT_MIX_SQL),
         "intent_rule_review": with_relations(LABELS, questions.INTENT_RULE_REVIEW_SQL),
         "unanswered_questions": with_relations(LABELS, questions.UNANSWERED_QUESTIONS_SQL),
+        "missing_intent_keywords": with_relations(
+            {"classified": f"SELECT DISTINCT question_id, intent FROM ({insights.CLASSIFY_INTENT_SQL})"},
+            missing_keywords.MISSING_INTENT_KEYWORDS_SQL),
     }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for a batch analytics session.  Adaptive execution re-plans at run
 # time: it coalesces small shuffle partitions, splits skewed join partitions
@@ -49,3 +49,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """The same rows over at least as many tasks as can run at once.
+
+    For rows that each give many more: by their size alone, Spark would put them into a few tasks.
+    """
+    spark = rows.sparkSession
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
