@@ -59,20 +59,26 @@ def sweep(urls: pd.DataFrame, rules: pd.DataFrame, default: str) -> pd.DataFrame
     return urls[["page_id", "host", "path"]].join(judged)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", range_rows: int = 100_000) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", range_rows: int = 100_000, most_ranges: int = 1_000) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for each page.
 
     ``rules`` has ``host, path, verdict``.  A rule fits its host and all subdomains
     if the URL's path starts with the rule's.  The longest one decides; if
     two rows are the same rule with both verdicts, it blocks.  Without a rule the
     verdict is ``default``.  Null URLs have an empty host and path.
+
+    A task judges about ``range_rows`` URLs.  Where that takes more than ``most_ranges`` ranges of keys, each range is
+    shared out over several tasks, which all get its rules, so the sample that sets the ranges stays small.
     """
     host, path = host_and_path(F.col("url"))
     urls = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path")).withColumn("key", host_key(F.col("host")))
     # Ranges end where a small sample of the URLs says; rows of one host are told apart by path and id.
     place = F.concat("key", F.lit(" "), "path", F.lit(" "), F.coalesce(F.xxhash64("page_id").cast("string"), F.lit("")))
-    n = max(1, urls.count() // range_rows)
-    share = min(1.0, 50 * n / max(1, n * range_rows))
+    rows = urls.count()
+    tasks = max(1, rows // range_rows)
+    n = min(tasks, most_ranges)
+    shares = -(-tasks // n)
+    share = min(1.0, 50 * n / max(1, rows))
     sample = sorted(r[0] for r in urls.select(place.alias("x")).sample(share, seed=7).collect()) if n > 1 else []
     ends = sorted({sample[len(sample) * k // n] for k in range(1, n)}) if sample else []
 
@@ -83,5 +89,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", range
     rules = rules.where("host is not null and path is not null").select(
         F.concat("host", "path").alias("rule"), "path", "verdict", host_key(F.translate("host", UPPER, LOWER)).alias("key")).distinct()
     dealt = rules.withColumn("range", F.explode(F.sequence(range_of("key"), range_of(F.concat("key", F.lit(END))))))
-    return (urls.withColumn("range", range_of(place)).groupBy("range").cogroup(dealt.groupBy("range"))
+    dealt = dealt.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    own_share = F.pmod(F.hash("page_id", "path"), F.lit(shares))
+    return (urls.withColumns({"range": range_of(place), "share": own_share}).groupBy("range", "share").cogroup(dealt.groupBy("range", "share"))
             .applyInPandas(lambda u, r: sweep(u, r, default), JUDGED))

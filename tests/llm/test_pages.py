@@ -133,8 +133,8 @@ def test_nested_rules_over_many_ranges(spark):
     rules = [*PAGE_RULES, ("net", "/", "block"), ("c.net", "/a/", "allow"), ("b.c.net", "/", "block"), ("b.c.net", "/a/b", "allow"), ("net", "/a/b/c", "allow")]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     table = spark.createDataFrame([*rules, rules[0], (None, "/", "block")], "host string, path string, verdict string")
-    for rows in (10, 10**6):
-        got = {r["page_id"]: tuple(r)[1:] for r in judge_urls(pages, table, range_rows=rows).collect()}
+    for rows, ranges in ((10, 1000), (10, 3), (10**6, 1000)):
+        got = {r["page_id"]: tuple(r)[1:] for r in judge_urls(pages, table, range_rows=rows, most_ranges=ranges).collect()}
         assert got == {k: by_hand(u, rules) for k, u in enumerate(urls)}
     assert judge_urls(pages.limit(0), table).count() == 0
     assert {r["verdict"] for r in judge_urls(pages, table.limit(0), "block").collect()} == {"block"}
