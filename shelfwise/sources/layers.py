@@ -50,6 +50,10 @@ class LayerStore:
         found = [f.getPath() for f in files.listStatus(folder) if f.getPath().getName().startswith("version=")]
         return sorted(p.toString() for p in found if files.exists(hadoop_path(self.spark, f"{p.toString()}/_SUCCESS")))
 
+    def new_version(self, table: str) -> str:
+        """A folder for the next version, which counts once Spark has written it completely."""
+        return f"{self.root}/{table}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
     def exists(self, table: str) -> bool:
         """True when a complete version is stored, by this session or an earlier one."""
         return bool(self.versions(table))
@@ -70,7 +74,7 @@ class LayerStore:
         """
         versions = self.versions(table)
         append = mode == "append" and bool(versions)
-        target = versions[-1] if append else f"{self.root}/{table}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        target = versions[-1] if append else self.new_version(table)
         writer = df.write.mode("append" if append else "errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

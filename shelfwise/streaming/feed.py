@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.functions.numbers import above_mean
 from shelfwise.operators.silver import to_silver
 from shelfwise.schema import POS_SALES_SCHEMA, QUESTIONS_SCHEMA, SILVER_COLUMNS
+from shelfwise.sources.layers import LayerStore
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -72,16 +73,24 @@ def read_streamed_silver(spark: SparkSession, sink_path: str) -> DataFrame:
     return spark.read.parquet(sink_path).select(*SILVER_COLUMNS)
 
 
+def _stored_at(spark: SparkSession, table_path: str) -> tuple[LayerStore, str]:
+    """The store and table name for a table kept in versions under ``table_path``."""
+    root, _, table = table_path.rstrip("/").rpartition("/")
+    return LayerStore(spark, root), table
+
+
 def stream_monthly_revenue(feed: DataFrame, table_path: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Keep monthly Gold current as rows arrive, late rows included.
 
     The streaming state holds one running aggregate per sale day (bounded by
     the calendar, not by the data); every batch emits the complete daily
-    table, which is rolled up to months and replaces the monthly table, so a
-    repeated batch rewrites the same result.
+    table, which is rolled up to months and stored as a new version of the monthly
+    table.  A repeated batch stores the same result again, and open readers keep
+    the version they began with.
     """
     trigger = trigger or DEFAULT_TRIGGER
+    store, table = _stored_at(feed.sparkSession, table_path)
     daily = to_silver(feed).groupBy("year", "month", "sale_date").agg(
         F.sum("revenue").alias("day_revenue"), F.sum("units_sold").alias("day_units")
     )
@@ -92,7 +101,7 @@ def stream_monthly_revenue(feed: DataFrame, table_path: str, checkpoint: str,
             F.sum("day_units").cast("long").alias("total_units"),
             F.count(F.lit(1)).alias("n_days"),
         )
-        monthly.write.mode("overwrite").parquet(table_path)
+        monthly.write.parquet(store.new_version(table))
 
     query = (
         daily.writeStream.outputMode("complete").foreachBatch(publish)
@@ -102,7 +111,9 @@ def stream_monthly_revenue(feed: DataFrame, table_path: str, checkpoint: str,
 
 
 def read_streamed_monthly(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(
+    """The newest complete version of the streamed monthly table."""
+    store, table = _stored_at(spark, table_path)
+    return store.read(table).select(
         "year", "month", "total_revenue", "total_units", "n_days"
     ).orderBy("year", "month")
 

@@ -76,6 +76,21 @@ def test_monthly_revenue_restart(spark, landed_feed, scratch_dir):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_monthly_revenue_can_be_read_during_an_update(spark, landed_feed, scratch_dir):
+    folder, paths = landed_feed
+    table, ck = os.path.join(scratch_dir, "monthly"), os.path.join(scratch_dir, "ck")
+
+    def update(files):
+        _release(files)
+        fs.stream_monthly_revenue(fs.read_feed_stream(spark, folder), table, ck)
+        return fs.read_streamed_monthly(spark, table)
+
+    opened = update(paths[:2])
+    before = update([]).collect()
+    after = update(paths[2:]).collect()
+    assert opened.collect() == before != after
+
+
 def test_store_daily_revenue_restart(spark, landed_feed, scratch_dir):
     folder, paths = landed_feed
     updates, late, ck = (os.path.join(scratch_dir, x) for x in ("updates", "late", "ck"))
