@@ -61,3 +61,15 @@ def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored what-if price and promotion scenarios."""
     return read_table(spark, data_dir, "what_if_scenarios", SCENARIOS_SCHEMA)
+
+
+def within_range(stored: DataFrame, column: str, rows: DataFrame, own: str | None = None) -> DataFrame:
+    """The stored rows whose ``column`` lies between the least and greatest value of ``own`` in ``rows``.
+
+    Narrows a growing table before rows are looked up in it: Parquet skips the row groups outside the range by their
+    statistics, so what earlier loads stored under other values isn't read.
+    """
+    ends = rows.agg(F.min(own or column).alias("low"), F.max(own or column).alias("high")).head()
+    if ends["low"] is None:
+        return stored.limit(0)
+    return stored.where(F.col(column).between(F.lit(ends["low"]), F.lit(ends["high"])))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.intents import BASIC_RULES, FULL_RULES, intent_of
 from shelfwise.operators.insights import HELP_TEXT, HELP_TEXT_BASIC
+from shelfwise.sources.tables import within_range
 from shelfwise.streaming.feed import DEFAULT_TRIGGER, _finish
 
 
@@ -29,7 +30,8 @@ def stream_question_answers(questions: DataFrame, insights: DataFrame, sink_path
         fresh = batch.dropDuplicates(["question_id"])
         if batch_id:
             stored = batch.sparkSession.read.schema("question_id bigint, batch_id bigint").parquet(sink_path)
-            fresh = fresh.join(stored.where(F.col("batch_id") < batch_id).select("question_id"), "question_id", "left_anti")
+            earlier = within_range(stored.where(F.col("batch_id") < batch_id), "question_id", fresh)
+            fresh = fresh.join(earlier.select("question_id"), "question_id", "left_anti")
         labelled = fresh.select("question_id", "question", intent_of("question", rules).alias("intent"))
         answered = labelled.join(F.broadcast(insights), "intent", "left").select(
             "question_id", "question", "intent", F.coalesce("answer", F.lit(help_text)).alias("answer"))

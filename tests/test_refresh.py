@@ -11,7 +11,7 @@ from shelfwise.operators.silver import to_silver
 from shelfwise.plans import current_state, refresh
 from shelfwise.sources import drop_files
 from shelfwise.sources.layers import LayerStore
-from shelfwise.sources.tables import read_drop_lines, read_pos_sales
+from shelfwise.sources.tables import read_drop_lines, read_pos_sales, within_range
 from tests.helpers import dataset
 
 
@@ -51,6 +51,19 @@ def test_ingest_again_adds_nothing(spark, scratch_dir):
     assert fresh.read(schema.BRONZE_TABLE).count() == n
 
 
+def test_loads_read_only_what_could_repeat(spark, scratch_dir):
+    store = _store(spark, scratch_dir, "many_loads")
+    load = lambda day: spark.range(100).select(F.lit(f"sales-{day}.csv").alias("source_file"), F.col("id").alias("source_line")).coalesce(1)
+    for day in range(10, 20):
+        store.write(load(day), "loads", mode="append")
+    found = within_range(store.read("loads"), "source_file", load(14).withColumnRenamed("source_file", "file_name"), "file_name")
+    assert len(found.collect()) == 100
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
+    assert within_range(store.read("loads"), "source_file", load(14).limit(0)).count() == 0
+    assert within_range(store.read("loads"), "source_line", load(30)).count() == 1000
+
+
 def test_validation_reports_missing_tables(spark, scratch_dir):
     store = _store(spark, scratch_dir, "empty_layers")
     report = {(r.table_name, r.check_name): (r.observed, r.passed) for r in refresh.validate_layers(store).collect()}
