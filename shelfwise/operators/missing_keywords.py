@@ -60,7 +60,11 @@ def missing_intent_keywords(questions: DataFrame, rules: IntentRules = FULL_RULE
     totals = [F.sum(name).alias(name) for name in counts]
     found = added.groupBy("phrase").agg(*totals, F.max("asked").alias("asked")).where("asked").drop("asked")
     long = phrases.where(~short).withColumn("begin", F.substring("phrase", 1, key_length))
-    hits = begins.where(_first_at("begin")).join(long, "begin").where(F.contains("text", "phrase"))
+    # Only a hash of the text goes with its beginnings, of which there is one per character.  Equal hashes of other texts do
+    # no harm, as each text is searched for the phrase itself.  Spark's size estimate misses the explode, so it must not broadcast.
+    like_long = begins.where(F.length("begin") == key_length).where(F.rtrim("begin") == like_phrase)
+    maybe = like_long.select(F.xxhash64("text").alias("key"), "begin").join(long.hint("merge"), "begin").select("key", "phrase").distinct()
+    hits = changes.withColumn("key", F.xxhash64("text")).join(maybe.hint("merge"), "key").where(F.contains("text", "phrase"))
     found = found.union(hits.groupBy("phrase").agg(*totals))
     per_intent = F.array([F.struct(F.lit(intent).alias("intent"), F.col(f"fixed_{k}").alias("n_fixed"), F.col(f"broken_{k}").alias("n_broken"))
                           for k, intent in enumerate(intents, 1)])

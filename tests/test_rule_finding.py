@@ -66,3 +66,8 @@ def test_keywords_match_inside_words_and_count_a_question_once(spark, key_length
         ("a rebate?", "PROMO_ANALYSIS"): (1, 0), ("rebate?", "PROMO_ANALYSIS"): (1, 0), ("rebate a", "PROMO_ANALYSIS"): (1, 0), ("a rebate a", "PROMO_ANALYSIS"): (1, 0),
         ("a rebate", "PROMO_ANALYSIS"): (1, 0), ("is a rebate", "PROMO_ANALYSIS"): (1, 0), ("rebate a rebate?", "PROMO_ANALYSIS"): (1, 0), ("rebates", "PROMO_ANALYSIS"): (1, 0),
         ("now", "PROMO_ANALYSIS"): (1, 0), ("x" * 300, "DEFINITION"): (1, 0)}
+
+
+def test_beginnings_of_questions_are_never_broadcast(spark):
+    plan = planning.missing_intent_keywords_report(spark, dataset("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
