@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.functions.numbers import above_mean
 from shelfwise.operators.silver import to_silver
 from shelfwise.schema import POS_SALES_SCHEMA, QUESTIONS_SCHEMA, SILVER_COLUMNS
+from shelfwise.session import unsorted_partitions
 from shelfwise.sources.layers import LayerStore
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -61,12 +62,13 @@ def stream_sales_to_silver(feed: DataFrame, sink_path: str, checkpoint: str,
     whose commit log makes every batch land exactly once.
     """
     trigger = trigger or DEFAULT_TRIGGER
-    query = (
-        to_silver(feed).writeStream.format("parquet")
-        .option("path", sink_path).option("checkpointLocation", checkpoint)
-        .partitionBy("year").outputMode("append").trigger(**trigger).start()
-    )
-    return _finish(query, trigger)
+    with unsorted_partitions(feed.sparkSession):
+        query = (
+            to_silver(feed).writeStream.format("parquet")
+            .option("path", sink_path).option("checkpointLocation", checkpoint)
+            .partitionBy("year").outputMode("append").trigger(**trigger).start()
+        )
+        return _finish(query, trigger)
 
 
 def read_streamed_silver(spark: SparkSession, sink_path: str) -> DataFrame:
