@@ -17,17 +17,26 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.numbers import exact_mean, ratio
 from shelfwise.operators.quantiles import exact_quantiles
+from shelfwise.session import spread
 
 
 def profile_volume(bronze: DataFrame) -> DataFrame:
-    """Rows, distinct records, stores, SKUs and store-SKU-days (the grain)."""
-    return bronze.agg(
+    """Rows, distinct records, stores, SKUs and store-SKU-days (the grain).
+
+    Records and the grain have almost as many values as rows, so their keys are
+    dealt out before they are counted: collecting them where they are read would
+    only fill the memory of those tasks.
+    """
+    def n_distinct(name: str, *keys: str) -> DataFrame:
+        return spread(bronze.select(*keys).dropna(), *keys).agg(F.count_distinct(*keys).alias(name))
+
+    few = bronze.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("record_id").alias("n_records"),
         F.count_distinct("store_id").alias("n_stores"),
         F.count_distinct("sku_id").alias("n_skus"),
-        F.count_distinct("sale_date", "store_id", "sku_id").alias("n_grain"),
     )
+    return few.crossJoin(n_distinct("n_records", "record_id")).crossJoin(
+        n_distinct("n_grain", "sale_date", "store_id", "sku_id")).select("n_rows", "n_records", "n_stores", "n_skus", "n_grain")
 
 
 def profile_dates(bronze: DataFrame) -> DataFrame:

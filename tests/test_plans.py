@@ -7,8 +7,14 @@ import io
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from shelfwise.operators.profiling import profile_volume
 from shelfwise.plans import profiles, reports
+from shelfwise.plans.refresh import build_silver
+from shelfwise.sources.layers import LayerStore
+from shelfwise.sources.tables import read_pos_sales
+from shelfwise.streaming import feed
 from tests.helpers import dataset
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -71,3 +77,19 @@ def test_no_python_evaluation(spark, name):
     plan = plan_of(getattr(reports, name)(spark, dataset("sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_partitioned_writes_keep_files_open_instead_of_sorting(spark, scratch_dir, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write, finish = spark.conf.get(setting), DataFrameWriter.parquet, feed._finish
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(spark.conf.get(setting)), write(*a, **k)))
+    monkeypatch.setattr(feed, "_finish", lambda *a: (seen.append(spark.conf.get(setting)), finish(*a))[1])
+    build_silver(LayerStore(spark, f"{scratch_dir}/silver"), read_pos_sales(spark, dataset("sf0.001")))
+    source = feed.read_feed_stream(spark, dataset("sf0.001"), "pos_sales.parquet")
+    feed.stream_sales_to_silver(source, f"{scratch_dir}/streamed", f"{scratch_dir}/progress")
+    assert seen == ["32", "32"] and spark.conf.get(setting) == before
+
+
+def test_near_unique_keys_are_dealt_out_before_they_are_counted(spark):
+    plan = profile_volume(read_pos_sales(spark, dataset("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2
