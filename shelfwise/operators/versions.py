@@ -15,8 +15,8 @@ from shelfwise.operators.silver import is_kept
 from shelfwise.schema import BUSINESS_COLUMNS
 
 
-def deliveries(feed: DataFrame, **values: Column) -> DataFrame:
-    """Each different delivery of a record once: ``record_id, loaded_at, content, kept`` and the ``values``.
+def as_delivered(feed: DataFrame, **values: Column) -> DataFrame:
+    """The feed's deliveries, copies included: ``record_id, loaded_at, content, kept`` and the ``values``.
 
     ``content`` is a hash of all business columns and ``kept`` tells whether the row
     passes Silver's rules, so that only the columns a caller needs are shuffled.
@@ -25,7 +25,20 @@ def deliveries(feed: DataFrame, **values: Column) -> DataFrame:
     content = F.xxhash64(*BUSINESS_COLUMNS, *[F.col(c).isNull() for c in BUSINESS_COLUMNS])
     return feed.where("record_id is not null and loaded_at is not null").select(
         "record_id", "loaded_at", content.alias("content"), F.coalesce(is_kept(), F.lit(False)).alias("kept"),
-        *[v.alias(k) for k, v in values.items()]).distinct()
+        *[v.alias(k) for k, v in values.items()])
+
+
+def different(delivered: DataFrame) -> DataFrame:
+    """Each different delivery once.
+
+    Rows are dealt out by record, so that comparing a record's deliveries afterwards needs no second shuffle.
+    """
+    return delivered.repartition("record_id").distinct()
+
+
+def deliveries(feed: DataFrame, **values: Column) -> DataFrame:
+    """Each different delivery of a record once, with the columns of ``as_delivered``."""
+    return different(as_delivered(feed, **values))
 
 
 def _own() -> Window:

@@ -4,20 +4,23 @@ Every record counts once, in its latest version, under one spelling of region an
 category.  Each load adds three things to append-only tables: its deliveries,
 the changes that they make to the cube, and last of all an entry in the log.  Rows
 count only once their load is logged, so a stop in between leaves nothing behind
-that readers see, and the load is simply merged again.  Only records that a load
-touches are read again; the cube is the sum of all changes.
+that readers see, and the load is simply merged again.  The cube is the sum of all
+changes.  A load is compared with earlier ones by record id alone; whole deliveries are
+looked up only for records that came before.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import canonical_value
 from shelfwise.operators.quality import CANONICAL_SQL
-from shelfwise.operators.versions import counting, deliveries
+from shelfwise.operators.versions import as_delivered, counting, different
 from shelfwise.plans.current_state import load_batches
 from shelfwise.sources.layers import LayerStore
 from shelfwise.sources.tables import read_pos_sales
@@ -33,9 +36,9 @@ def _logged(store: LayerStore, table: str) -> DataFrame:
     return store.read(table).join(store.read(LOADS_TABLE).select("attempt"), "attempt", "left_semi").drop("attempt")
 
 
-def _cells(found: DataFrame, sign: int) -> DataFrame:
+def _cells(delivered: DataFrame, sign: int) -> DataFrame:
     """What the counting deliveries add to the cube, or take from it."""
-    return counting(found).groupBy(*CUBE_KEYS).agg(
+    return counting(different(delivered)).groupBy(*CUBE_KEYS).agg(
         (sign * F.sum("revenue")).cast("decimal(28,4)").alias("revenue"), (sign * F.sum("units_sold")).alias("units"),
         (sign * F.count("*")).alias("n"))
 
@@ -45,21 +48,35 @@ def _summed(changes: DataFrame) -> DataFrame:
                                            F.sum("units").alias("total_units"), F.sum("n").alias("n_records"))
 
 
+@contextmanager
+def _corrections(earlier: DataFrame, new: DataFrame) -> Iterator[DataFrame]:
+    """What is wrong once ``new`` is added to the cube as though none of its records had come before.
+
+    The ids of those that had are kept meanwhile: knowing how few they are, Spark sends
+    them to the stored deliveries instead of shuffling those.
+    """
+    again = new.select("record_id").join(earlier.select("record_id"), "record_id", "left_semi").distinct().persist()
+    try:
+        again.count()
+        before, now = (rows.join(again, "record_id", "left_semi") for rows in (earlier, new))
+        yield _cells(before, -1).union(_cells(now, -1)).union(_cells(before.unionByName(now), 1))
+    finally:
+        again.unpersist()
+
+
 def merge_load(store: LayerStore, rows: DataFrame, load_id: str) -> bool:
     """Merge one load into the stored records and the cube unless it is logged already; tell whether it was merged now."""
     first = not store.exists(LOADS_TABLE)
     if not first and not store.read(LOADS_TABLE).where(F.col("load_id") == load_id).isEmpty():
         return False
     attempt = uuid.uuid4().hex
-    found = deliveries(rows, year=F.year("sale_date"), month=F.month("sale_date"), region=canonical_value("region"),
-                       category=canonical_value("category"), units_sold=F.col("units_sold"), revenue=F.col("revenue"))
-    stored = store.write(found.withColumn("attempt", F.lit(attempt)), DELIVERIES_TABLE, mode="append")
+    rows = as_delivered(rows, year=F.year("sale_date"), month=F.month("sale_date"), region=canonical_value("region"),
+                        category=canonical_value("category"), units_sold=F.col("units_sold"), revenue=F.col("revenue"))
+    stored = store.write(rows.withColumn("attempt", F.lit(attempt)), DELIVERIES_TABLE, mode="append")
     new = stored.where(F.col("attempt") == attempt).drop("attempt")
-    changes = _cells(new, 1)
-    if not first:
-        before = _logged(store, DELIVERIES_TABLE).join(new.select("record_id"), "record_id", "left_semi").distinct()
-        changes = _cells(before, -1).union(_cells(before.unionByName(new).distinct(), 1))
-    store.write(changes.withColumn("attempt", F.lit(attempt)), CHANGES_TABLE, mode="append")
+    earlier = new.limit(0) if first else _logged(store, DELIVERIES_TABLE)
+    with _corrections(earlier, new) as corrections:
+        store.write(_cells(new, 1).union(corrections).withColumn("attempt", F.lit(attempt)), CHANGES_TABLE, mode="append")
     store.write(store.spark.createDataFrame([(load_id, attempt)], "load_id string, attempt string"), LOADS_TABLE, mode="append")
     return True
 
@@ -71,7 +88,7 @@ def corrected_gold(store: LayerStore) -> DataFrame:
 
 def cube_differences(store: LayerStore) -> DataFrame:
     """Rows of the cube that don't follow from the stored records, and rows that should be there; none if all is well."""
-    expected = _summed(_cells(_logged(store, DELIVERIES_TABLE).distinct(), 1))
+    expected = _summed(_cells(_logged(store, DELIVERIES_TABLE), 1))
     stored = corrected_gold(store)
     return expected.exceptAll(stored).withColumn("side", F.lit("missing")).union(
         stored.exceptAll(expected).withColumn("side", F.lit("unexpected")))

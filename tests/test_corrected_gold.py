@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from shelfwise.operators.versions import counting, deliveries
 from shelfwise.plans import corrected_gold
 from shelfwise.schema import POS_SALES_COLUMNS, POS_SALES_SCHEMA
 from shelfwise.sources.layers import LayerStore
@@ -75,3 +76,10 @@ def test_a_damaged_cube_is_noticed(spark, scratch_dir):
     changes = store.read(corrected_gold.CHANGES_TABLE)
     store.write(changes.where("region <> 'south'"), corrected_gold.CHANGES_TABLE)
     assert [(r["region"], r["side"]) for r in corrected_gold.cube_differences(store).collect()] == [("south", "missing")]
+
+
+def test_a_records_deliveries_are_shuffled_once(spark):
+    """Removing copies and finding the delivery that counts share one shuffle."""
+    found = counting(deliveries(spark.createDataFrame(LOADS[0], POS_SALES_SCHEMA)))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(r["record_id"] for r in found.collect()) == [1, 2, 3]
