@@ -31,13 +31,13 @@ BATCH_LOG_TABLE = "cpg_sales_current_batches"
 def latest_deliveries(rows: DataFrame) -> DataFrame:
     """One row per record_id: its delivery with the greatest loaded_at.
 
-    ``max`` over a struct led by loaded_at is an ordinary aggregate, so
-    records are reduced map-side before the shuffle however often one is
-    delivered.
+    Spark sorts the rows by record for a ``max`` over a struct.  They are dealt out by
+    record first, since most records come once: reducing them where they are read
+    would sort all rows of an input split in memory and leave about as many.
     """
     others = [c for c in POS_SALES_COLUMNS if c not in ("record_id", "loaded_at")]
     best = F.max(F.struct("loaded_at", *others)).alias("_latest")
-    return rows.groupBy("record_id").agg(best).select(
+    return rows.repartition("record_id").groupBy("record_id").agg(best).select(
         "record_id", *[F.col(f"_latest.{c}").alias(c) for c in others], F.col("_latest.loaded_at").alias("loaded_at")
     ).select(*POS_SALES_COLUMNS)
 
@@ -76,8 +76,8 @@ def load_batches(feed: DataFrame) -> list[tuple[str, DataFrame]]:
 def changed_deliveries(feed: DataFrame) -> DataFrame:
     """Earlier deliveries of a record whose business values differ from its current version.
 
-    Only records delivered more than once are compared.  Every delivery meets its record's latest delivery (one row per record_id,
-    reduced map-side), so each row has exactly one partner however often a
+    Only records delivered more than once are compared.  Every delivery meets its record's latest delivery (one row per
+    record_id), so each row has exactly one partner however often a
     record is delivered; the join is keyed on record_id and streams the feed.
     ``changed_columns`` lists, in file order, the business columns whose value
     differs (nulls compare equal to nulls).  A delivery equal to the current

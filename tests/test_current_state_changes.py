@@ -6,7 +6,7 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
-from shelfwise.plans.current_state import changed_deliveries
+from shelfwise.plans.current_state import changed_deliveries, latest_deliveries
 from shelfwise.schema import BUSINESS_COLUMNS, POS_SALES_COLUMNS, POS_SALES_SCHEMA
 
 
@@ -65,3 +65,12 @@ def test_changed_deliveries_match_brute_force(spark):
         (5, dt.datetime(2024, 1, 3, 0, 1), dt.datetime(2024, 1, 3, 0, 2), ("price",)),
     }
     assert got[(1, dt.datetime(2024, 1, 3, 0, 0), dt.datetime(2024, 1, 3, 0, 5), ("region", "units_sold"))] == 2
+
+
+def test_rows_are_not_sorted_where_they_are_read(spark):
+    """Finding the latest deliveries sorts the rows of a few records at a time, not those of an input split."""
+    latest = latest_deliveries(spark.createDataFrame(FEED, POS_SALES_SCHEMA))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange")
+    assert "Sort" in above and "Sort" not in below
+    assert {r["record_id"]: r["units_sold"] for r in latest.collect()} == {1: 6, 2: 5, 3: 5, 4: 7, 5: 5, None: 9}
