@@ -10,17 +10,19 @@ import pyarrow.compute as pc
 
 from shelfwise.llm.chunk_table import ChunkTable, text_bytes
 
-_SPACE, _MARK, _OTHER = 1, 2, 4
+_SPACE, _MARK, _OTHER, _LETTER, _SIGN = 1, 2, 4, 8, 16
 
 
 def _byte_kinds() -> np.ndarray:
     """What each byte says about its character: ASCII white space, another ASCII character, or the first byte of no white space.
 
+    Of ASCII, letters and digits are told from punctuation.
     Bytes that may begin white space beyond ASCII, and the separators that some libraries take for it, say nothing.
     """
     kinds = np.zeros(256, np.uint8)
     kinds[[*range(9, 14), 32]] = _SPACE
     kinds[[*range(9), *range(14, 28), *range(33, 128)]] = _MARK | _OTHER
+    kinds[33:127] |= np.array([_LETTER if chr(k).isalnum() else _SIGN for k in range(33, 127)], np.uint8)
     kinds[[*range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = _OTHER
     return kinds
 
@@ -32,8 +34,10 @@ def word_starts(data: np.ndarray, begins: np.ndarray, whole: np.ndarray) -> np.n
     """Where chunks begin that the tokenizers encode alike alone and within their text.
 
     A word begins with the one space before it.  Other white space is a chunk of its own,
-    and the last character of a longer run is apart from the rest.  Texts marked in
-    ``whole`` stay in one piece.
+    and the last character of a longer run is apart from the rest.  ASCII punctuation is
+    apart from the letters and digits beside it, so that a word is the same chunk before a
+    comma and a full stop; only an apostrophe keeps what follows, as in ``'s``.  Texts marked
+    in ``whole`` stay in one piece.
     """
     kinds = _KINDS[data]
     before = np.concatenate(([0], kinds[:-1]))[: len(kinds)].astype(np.uint8)
@@ -41,6 +45,9 @@ def word_starts(data: np.ndarray, begins: np.ndarray, whole: np.ndarray) -> np.n
     before[first] = 0
     words = np.flatnonzero((before == _SPACE) & (kinds & _OTHER > 0))
     starts = (before & _MARK > 0) & (kinds == _SPACE)
+    starts |= (before & _LETTER > 0) & (kinds & _SIGN > 0)
+    signs = np.flatnonzero((before & _SIGN > 0) & (kinds & _LETTER > 0))
+    starts[signs[data[signs - 1] != ord("'")]] = True
     starts[words - 1] = True
     starts[words[data[words - 1] != 32]] = True
     for k in np.flatnonzero(whole):
@@ -52,8 +59,8 @@ def word_starts(data: np.ndarray, begins: np.ndarray, whole: np.ndarray) -> np.n
 class WordEncoder:
     """Encodes texts by their distinct words.
 
-    Both supported kinds of vocabulary split a text at white space before they
-    merge anything, so the ids of a text are those of its words in a row.
+    Both supported kinds of vocabulary split a text at white space and punctuation before
+    they merge anything, so the ids of a text are those of its words in a row.
     Texts with ``<|``, which may start a special token, are encoded as a whole.
     """
 

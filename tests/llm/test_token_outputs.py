@@ -44,6 +44,23 @@ def random_texts(n):
     return ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(n)]
 
 
+@pytest.mark.parametrize("path", [WORD, BYTE])
+def test_words_beside_punctuation_are_encoded_once(path):
+    coder = WordEncoder(path, 100)
+    coder.encode(pa.array([" word, word. word! word; word? word: word) word"]))
+    assert set(coder.table.known) == {" word", *",.!;?:)"}
+
+
+@pytest.mark.parametrize("path", [WORD, BYTE])
+def test_ids_around_punctuation(path):
+    rng = random.Random(1)
+    parts = [*" \n\x00aSt19.,!'\"(-_<=>|", "'s", "'S", "'ll", "é", "\u0301", "\u0338", "\u0345", "’", "Σ", "²", "İ"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000)]
+    ids, at = WordEncoder(path, 10_000).encode(pa.array(texts), 7)
+    for text, a, b, want in zip(texts, at, at[1:], plain_ids(path, texts, 7)):
+        assert ids[a:b].tolist() == want.tolist(), text
+
+
 def check_pieces(rows, ids, window):
     """Every id lies in one piece, and sequences have no gaps."""
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
