answer_as_of_asked: add up sales that no question tells apart before shuffling

Symptom: The job shuffled over ten times the size of its input and read the sales feed twice.
Evidence: Almost every sale has a load time of its own, so grouping by load time left nearly all rows, and each of the later steps shuffled them again. At 4.5 million sales and 30,000 questions, 1,078 MB were written to shuffles, 9.1 million rows read and 1,043 CPU seconds used per GB.
Fix: Sales loaded in an hour or minute in which nobody asked now count from its start and are added up where they are read. The table of asked minutes sent to all tasks is bounded by the calendar. Both the totals and the revenue of the end months come from that one stored result.
Effect: at 1 GB of input CPU 1512 -> 515 s, shuffle 10.34 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.51 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 6297 -> 2286 s, shuffle 56.36 -> 15.49 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 3.06 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 1476 -> 496 s, shuffle 10.33 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.51 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -13,6 +13,26 @@ from shelfwise.session import checkpoint_root
 _COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
+def _totals(measures: dict[str, str]) -> list[Column]:
+    return [_COMBINE[kind](name).alias(name) for name, kind in measures.items()]
+
+
+def merge_between(facts: DataFrame, moments: DataFrame, measures: dict[str, str], keys: tuple[str, ...] = ()) -> DataFrame:
+    """Fewer facts that give ``totals_as_of`` the same totals at each of ``moments``.
+
+    No moment tells apart the facts of an hour or a minute without one, so these count from its start and are
+    added up per key before they are shuffled.  Which minutes of each hour have a moment is sent to all facts: the
+    calendar bounds that table, about a megabyte a year, however many facts or moments there are.
+    """
+    hour = F.to_date("at").cast("timestamp_ntz") + F.hour("at") * F.expr("INTERVAL '1' HOUR")
+    minute = F.col("hour") + F.minute("at") * F.expr("INTERVAL '1' MINUTE")
+    asked = moments.groupBy(hour.alias("hour")).agg(F.collect_set(F.minute("at").cast("byte")).alias("minutes"))
+    has_moment = F.array_contains("minutes", F.minute("at").cast("byte"))
+    counts_from = F.when(F.col("minutes").isNull(), F.col("hour")).when(has_moment, F.col("at")).otherwise(minute)
+    return (facts.withColumn("hour", hour).join(F.broadcast(asked), "hour", "left").withColumn("at", counts_from)
+            .groupBy(*keys, "at").agg(*_totals(measures)))
+
+
 def totals_as_of(facts: DataFrame, moments: DataFrame, measures: dict[str, str], keys: tuple[str, ...] = ()) -> DataFrame:
     """For each of ``moments``, the totals of all facts with ``at`` at or before its own, per key.
 
@@ -23,14 +43,14 @@ def totals_as_of(facts: DataFrame, moments: DataFrame, measures: dict[str, str],
     a busy day nor a bulk load ends up in one long task.
     """
     checkpoint_root(facts.sparkSession)
-    total = lambda: [_COMBINE[kind](name).alias(name) for name, kind in measures.items()]
-    asked = moments.select(*keys, "at").distinct().withColumn("asked", F.lit(True))
-    known = facts.groupBy(*keys, "at").agg(*total()).withColumn("asked", F.lit(False))
+    total = _totals(measures)
+    asked = moments.select(*keys, "at").withColumn("asked", F.lit(True))
+    known = facts.select(*keys, "at", *measures, F.lit(False).alias("asked"))
     second = F.hour("at") * 3600 + F.minute("at") * 60 + F.second("at")
-    points = (known.unionByName(asked, allowMissingColumns=True).groupBy(*keys, "at").agg(*total(), F.max("asked").alias("asked"))
+    points = (known.unionByName(asked, allowMissingColumns=True).groupBy(*keys, "at").agg(*total, F.max("asked").alias("asked"))
               .withColumns({"day": F.to_date("at"), "second": second}).checkpoint())
-    seconds = points.groupBy(*keys, "day", "second").agg(*total())
-    days = seconds.groupBy(*keys, "day").agg(*total())
+    seconds = points.groupBy(*keys, "day", "second").agg(*total)
+    days = points.groupBy(*keys, "day").agg(*total)
 
     def running(rows: DataFrame, within: tuple[str, ...], order: str, last: int, suffix: str) -> DataFrame:
         before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, last)
@@ -57,21 +77,25 @@ def answer_as_of_asked(questions: DataFrame, silver: DataFrame) -> DataFrame:
 
     ``n_rows_known`` counts those rows and ``figure`` is the number in the answer.  A repeated question is
     answered once.  The first and last month are those known at the time, so their revenue
-    is looked up for the months that each time needs.
+    is looked up for the months that each time needs.  The sales are read once, and what no question
+    tells apart is added up before anything else.
     """
     asked = questions.dropDuplicates(["question_id"]).select("question_id", F.col("asked_at").alias("at"), intent_of("question").alias("intent"))
-    on, period = F.col("is_promo"), (F.col("year") * 100 + F.col("month")).alias("period")
-    one = F.lit(1).cast("long")
-    facts = silver.select(
-        F.col("loaded_at").alias("at"), one.alias("n"), F.when(on, F.col("units_sold")).alias("promo_units"), F.when(on, one).alias("promo_rows"),
+    on, one = F.col("is_promo"), F.lit(1).cast("long")
+    sales = silver.select(
+        F.col("loaded_at").alias("at"), (F.col("year") * 100 + F.col("month")).alias("period"), one.alias("n"),
+        F.when(on, F.col("units_sold")).alias("promo_units"), F.when(on, one).alias("promo_rows"),
         F.when(~on, F.col("units_sold")).alias("other_units"), F.when(~on, one).alias("other_rows"),
-        (F.col("price") * F.col("units_sold")).alias("shelf_value"), period.alias("first"), period.alias("last"))
-    sums = ("n", "promo_units", "promo_rows", "other_units", "other_rows", "shelf_value")
-    known = totals_as_of(facts, asked, dict.fromkeys(sums, "sum") | {"first": "min", "last": "max"}).checkpoint()
+        (F.col("price") * F.col("units_sold")).alias("shelf_value"), "revenue")
+    sums = dict.fromkeys(("n", "promo_units", "promo_rows", "other_units", "other_rows", "shelf_value"), "sum")
+    checkpoint_root(silver.sparkSession)
+    facts = merge_between(sales, asked, sums | {"revenue": "sum"}, ("period",)).checkpoint()
+    known = totals_as_of(facts.withColumns({"first": F.col("period"), "last": F.col("period")}), asked,
+                         sums | {"first": "min", "last": "max"}).checkpoint()
 
     trend_times = known.join(asked.where(F.col("intent") == TREND_ANALYSIS).select("at").distinct(), "at", "left_semi")
     months = trend_times.select("at", F.explode(F.array("first", "last")).alias("period")).where("period is not null")
-    revenue = totals_as_of(silver.select(F.col("loaded_at").alias("at"), period, "revenue"), months, {"revenue": "sum"}, ("period",))
+    revenue = totals_as_of(facts, months, {"revenue": "sum"}, ("period",))
     of = lambda name: revenue.select("at", F.col("period").alias(name), F.col("revenue").alias(f"{name}_revenue"))
     ends = trend_times.select("at", "first", "last").join(of("first"), ["at", "first"]).join(of("last"), ["at", "last"])
 

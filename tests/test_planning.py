@@ -51,6 +51,28 @@ def test_totals_count_facts_of_the_same_moment(spark):
         ("a", at(1, 5)): (7, 1), ("a", at(0)): (None, None), ("a", dt.datetime(2025, 1, 1)): (15, 1), ("c", at(9)): (None, None)}
 
 
+def test_merging_facts_between_moments_keeps_the_totals(spark):
+    at = lambda hour, minute, second=0, micro=0: dt.datetime(2024, 3, 31, hour, minute, second, micro)
+    times = [at(1, 5), at(1, 6), at(1, 59, 59, 999999), at(2, 0), at(2, 9, 59), at(2, 10), at(2, 10, 7), at(2, 10, 7, 1), at(2, 10, 7, 1), at(2, 11), at(2, 40), at(3, 0), None, None]
+    facts = spark.createDataFrame([(k, t, None if i == 4 else 2 ** i) for i, t in enumerate(times) for k in ("a", None)], "k string, at timestamp_ntz, v long")
+    moments = spark.createDataFrame([(k, t) for k in ("a", "b", None) for t in (at(0, 30), at(2, 10), at(2, 10, 7), at(2, 10, 7, 1), at(4, 0))], "k string, at timestamp_ntz")
+    for keys in ((), ("k",)):
+        merged = as_of.merge_between(facts, moments, {"v": "sum"}, keys)
+        # One for hour 1, for minutes 9, 11 and 40 of hour 2 and its start, for each time in its minute 10, for hour 3 and for no time at all.
+        assert merged.count() == 10 * (len(keys) + 1)
+        found = [as_of.totals_as_of(f, moments, {"v": "sum"}, keys).collect() for f in (facts, merged)]
+        assert found[0] and sorted(map(str, found[0])) == sorted(map(str, found[1]))
+
+
+def test_the_sales_are_grouped_by_time_only_where_questions_are_asked(spark, monkeypatch):
+    seen = []
+    totals = as_of.totals_as_of
+    monkeypatch.setattr(as_of, "totals_as_of", lambda facts, *rest: seen.append(facts.count()) or totals(facts, *rest))
+    silver = silver_of(spark, dataset("sf0.001"))
+    as_of.answer_as_of_asked(read_questions(spark, dataset("sf0.001")).limit(1), silver).collect()
+    assert len(seen) == 2 and max(seen) <= silver.select(as_of.F.to_date("loaded_at"), as_of.F.hour("loaded_at"), "year", "month").distinct().count() + 60
+
+
 def test_ranges_equal_those_of_redrawn_records(spark):
     """Redraws whole records one by one, as the fast way approximates."""
     silver = silver_of(spark, dataset("sf0.001"))
