refresh_corrected_gold: read each load and the earlier deliveries of its records once for the cube

Symptom: Merging a load read its own deliveries four times and all stored deliveries three times, and the latter grow with each load.
Evidence: The changes to the cube were put together from four sums, each with scans and joins of its own, and stored deliveries included those of the load just written. At 4.5 million feed rows the job read 74.4 million rows and used 755 CPU seconds per GB.
Fix: The changes are now the sum over the load and its records' earlier deliveries, less the sum over those earlier ones. They are looked up once and kept while the load is merged. Stored deliveries are opened before the load is written.
Effect: at 1 GB of input CPU 1192 -> 994 s, shuffle 5.00 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 14.04 -> 8.80 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4815 -> 4079 s, shuffle 29.98 -> 29.97 GB, spill 0.00 -> 0.00 GB, read 84.19 -> 52.73 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1267 -> 1008 s, shuffle 5.01 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 14.01 -> 8.77 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -49,17 +49,21 @@ def _summed(changes: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _corrections(earlier: DataFrame, new: DataFrame) -> Iterator[DataFrame]:
-    """What is wrong once ``new`` is added to the cube as though none of its records had come before.
+def _delivered_before(earlier: DataFrame, new: DataFrame) -> Iterator[DataFrame]:
+    """The earlier deliveries of the records that come again in ``new``.
 
-    The ids of those that had are kept meanwhile: knowing how few they are, Spark sends
-    them to the stored deliveries instead of shuffling those.
+    Their ids are kept meanwhile: knowing how few they are, Spark sends them to the stored
+    deliveries instead of shuffling those.  What is found is kept too, since the cube needs it twice.
     """
     again = new.select("record_id").join(earlier.select("record_id"), "record_id", "left_semi").distinct().persist()
     try:
         again.count()
-        before, now = (rows.join(again, "record_id", "left_semi") for rows in (earlier, new))
-        yield _cells(before, -1).union(_cells(now, -1)).union(_cells(before.unionByName(now), 1))
+        before = earlier.join(again, "record_id", "left_semi").persist()
+        try:
+            before.count()
+            yield before
+        finally:
+            before.unpersist()
     finally:
         again.unpersist()
 
@@ -72,11 +76,12 @@ def merge_load(store: LayerStore, rows: DataFrame, load_id: str) -> bool:
     attempt = uuid.uuid4().hex
     rows = as_delivered(rows, year=F.year("sale_date"), month=F.month("sale_date"), region=canonical_value("region"),
                         category=canonical_value("category"), units_sold=F.col("units_sold"), revenue=F.col("revenue"))
+    earlier = rows.limit(0) if first else _logged(store, DELIVERIES_TABLE)  # opened before the load is stored, so that its files aren't read
     stored = store.write(rows.withColumn("attempt", F.lit(attempt)), DELIVERIES_TABLE, mode="append")
     new = stored.where(F.col("attempt") == attempt).drop("attempt")
-    earlier = new.limit(0) if first else _logged(store, DELIVERIES_TABLE)
-    with _corrections(earlier, new) as corrections:
-        store.write(_cells(new, 1).union(corrections).withColumn("attempt", F.lit(attempt)), CHANGES_TABLE, mode="append")
+    with _delivered_before(earlier, new) as before:
+        changes = _cells(before, -1).union(_cells(new.unionByName(before), 1))
+        store.write(changes.withColumn("attempt", F.lit(attempt)), CHANGES_TABLE, mode="append")
     store.write(store.spark.createDataFrame([(load_id, attempt)], "load_id string, attempt string"), LOADS_TABLE, mode="append")
     return True
 

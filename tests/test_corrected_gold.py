@@ -70,6 +70,24 @@ def test_a_stopped_load_is_merged_again(spark, scratch_dir, monkeypatch, table):
     assert _cube(store) == EXPECTED[1]
 
 
+def test_a_load_is_compared_with_earlier_ones_in_one_reading(spark, scratch_dir, monkeypatch):
+    """The changes to the cube come from one scan of the load and from the kept deliveries of records that came before."""
+    store = LayerStore(spark, root=os.path.join(scratch_dir, "cube"), database="once_read_cube")
+    sources, write = [], store.write
+
+    def noted(df, name, **options):
+        if name == corrected_gold.CHANGES_TABLE:
+            leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+            sources.append(sorted(leaves.apply(i).getClass().getSimpleName() for i in range(leaves.size())))
+        return write(df, name, **options)
+
+    monkeypatch.setattr(store, "write", noted)
+    for k, rows in enumerate(LOADS):
+        corrected_gold.merge_load(store, spark.createDataFrame(rows, POS_SALES_SCHEMA), str(k))
+    assert sources[1:] == [["InMemoryRelation", "InMemoryRelation", "LogicalRelation"]] * 2
+    assert _cube(store) == EXPECTED[-1]
+
+
 def test_a_damaged_cube_is_noticed(spark, scratch_dir):
     store = LayerStore(spark, root=os.path.join(scratch_dir, "cube"), database="damaged_cube")
     corrected_gold.merge_load(store, spark.createDataFrame(LOADS[0], POS_SALES_SCHEMA), "0")
