@@ -303,12 +303,13 @@ def stream_revenue_anomalies(feed: DataFrame, alerts_path: str, state_path: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         state = previous_state(batch_id)
         silver = batch.persist()
-        alerts, _ = flag_against_prior_mean(silver, state, factor)
-        alerts.write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
+        # Totals come first: they fill the cache in one pass, while both sides of the alerts' join would each begin to fill it.
         totals = silver.agg(
             F.count(F.lit(1)).alias("n"), F.sum("revenue").cast("decimal(38,4)").alias("total"),
             F.max("loaded_at").alias("last_ts"),
         ).first()
+        alerts, _ = flag_against_prior_mean(silver, state, factor)
+        alerts.write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
         n, total = state["n"] + totals["n"], (state["total"] or 0) + (totals["total"] or 0)
         last_ts, n_at_last, total_at_last = state["last_ts"], state["n_at_last"], state["total_at_last"]
         if totals["last_ts"] is not None and (last_ts is None or totals["last_ts"] >= last_ts):

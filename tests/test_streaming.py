@@ -141,6 +141,18 @@ def test_anomaly_ties_across_batches(spark, scratch_dir):
     assert got == {3: 10.0, 4: 40.0}
 
 
+def test_anomalies_are_flagged_in_a_batch_that_is_cached_already(spark, landed_feed, scratch_dir, monkeypatch):
+    """Otherwise the two sides of the join would each clean the batch anew on different machines."""
+    folder, paths = landed_feed
+    _release(paths[:1])
+    cached = lambda: {i.id(): i.numCachedPartitions() == i.numPartitions() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+    before, during, flag = cached(), [], fs.flag_against_prior_mean
+    monkeypatch.setattr(fs, "flag_against_prior_mean", lambda *args: during.append(cached()) or flag(*args))
+    alerts, state, ck = (os.path.join(scratch_dir, x) for x in ("alerts", "state", "ck"))
+    fs.stream_revenue_anomalies(fs.read_feed_stream(spark, folder), alerts, state, ck)
+    assert [[full for k, full in found.items() if k not in before] for found in during] == [[True]]
+
+
 def test_question_answers_once(spark, scratch_dir):
     data = dataset("odd")
     folder = os.path.join(scratch_dir, "questions")
